@@ -33,13 +33,31 @@ def _labelled_join(spark: SparkSession, tables_dir: str, payment_columns: list[s
     return join_identity(payments, identity, flag=True)
 
 
+def _identity_multiplicity(spark: SparkSession, tables_dir: str, by: list[str]) -> DataFrame:
+    """Identity rows counted per key (and ``by``): the left join's row multiplier, without the rows."""
+    identity = read_table(spark, tables_dir, IDENTITY).select(KEY, *by)
+    return identity.groupBy(KEY, *by).agg(F.count(F.lit(1)).alias("_m"))
+
+
+def _weighted_join(spark: SparkSession, tables_dir: str, payment_columns: list[str], by: list[str]) -> DataFrame:
+    """Payments left-joined to identity counts; ``_w`` is how many joined rows each payment row stands for.
+
+    Equal to counting the rows of the plain left join, but identity rows are
+    pre-aggregated per key, so the join never multiplies payment rows.
+    """
+    payments = read_table(spark, tables_dir, PAYMENTS).select(*payment_columns)
+    joined = payments.join(_identity_multiplicity(spark, tables_dir, by), KEY, "left")
+    return joined.withColumns({"_w": F.coalesce(F.col("_m"), F.lit(1)), HAS_IDENTITY: F.col("_m").isNotNull()})
+
+
 def fraud_rate_by_hour_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How the fraud rate varies by hour of day and the high-amount flag."""
-    joined = _labelled_join(spark, tables_dir, [KEY, LABEL, "TransactionDT", "TransactionAmt"], [])
+    joined = _weighted_join(spark, tables_dir, [KEY, LABEL, "TransactionDT", "TransactionAmt"], [])
     hour = F.floor((F.col("TransactionDT") / 3600) % 24).cast("int")
     high = F.when(F.col("TransactionAmt") > 500, 1).otherwise(0)
     grouped = joined.groupBy(hour.alias("TransactionHour"), high.alias("HighAmount")).agg(
-        F.count_if(F.col(LABEL) == 1).alias("fraud"), F.count(F.lit(1)).alias("total")
+        F.sum(F.when(F.col(LABEL) == 1, F.col("_w")).otherwise(0)).cast("bigint").alias("fraud"),
+        F.sum("_w").cast("bigint").alias("total"),
     )
     return grouped.select(
         "TransactionHour", "HighAmount", "fraud",
@@ -108,10 +126,11 @@ FROM payments GROUP BY 1
 
 
 def fraud_rate_by_device_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    joined = _labelled_join(spark, tables_dir, [KEY, LABEL], ["DeviceType"])
+    joined = _weighted_join(spark, tables_dir, [KEY, LABEL], ["DeviceType"])
     grouped = joined.groupBy(
         HAS_IDENTITY, F.coalesce("DeviceType", F.lit(UNKNOWN)).alias("DeviceType")
-    ).agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col(LABEL) == 1).alias("fraud"))
+    ).agg(F.sum("_w").cast("bigint").alias("total"),
+          F.sum(F.when(F.col(LABEL) == 1, F.col("_w")).otherwise(0)).cast("bigint").alias("fraud"))
     return grouped.select(HAS_IDENTITY, "DeviceType", "total", "fraud", _rate("fraud", "total").alias("fraud_rate"))
 
 

@@ -130,26 +130,27 @@ class ModelStore:
         return f"{self.home}/classifiers/{slug(name)}"
 
     def classifiers(self, names: list[str]) -> dict:
-        """Fitted classifiers by name; missing ones are fitted over one persisted train set per layout."""
-        out = {}
-        missing = [n for n in names if not is_complete(self.spark, self.classifier_path(n))]
-        for layout in ("linear", "tree"):
-            todo = [n for n in missing if tr.LAYOUTS[n] == layout and n != tr.TUNED_FOREST]
-            if not todo:
-                continue
-            train = self.train_set(layout).persist()
+        """Fitted classifiers by name; missing ones are fitted over one persisted train set.
+
+        The train rows with both layouts are persisted once; each model reads
+        its own layout from that cache, and the cache is released after fitting.
+        """
+        missing = [n for n in names
+                   if n != tr.TUNED_FOREST and not is_complete(self.spark, self.classifier_path(n))]
+        if missing:
+            train = self.sets().where(F.col(SPLIT) == TRAIN).select(
+                "TransactionID", "isFraud", pp.WEIGHT, pp.TREE_FEATURES, pp.LINEAR_FEATURES).persist()
             try:
-                for n in todo:
-                    model = tr.fit(n, train)
+                for n in missing:
+                    layout = pp.TREE_FEATURES if tr.LAYOUTS[n] == "tree" else pp.LINEAR_FEATURES
+                    model = tr.fit(n, train.select("isFraud", pp.WEIGHT, F.col(layout).alias(tr.FEATURES)))
                     model.write().overwrite().save(self.classifier_path(n))
                     mark_complete(self.spark, self.classifier_path(n))
             finally:
                 train.unpersist()
         if tr.TUNED_FOREST in names:
             self.tuning()
-        for n in names:
-            out[n] = CLASSIFIER_TYPES[n].load(self.classifier_path(n))
-        return out
+        return {n: CLASSIFIER_TYPES[n].load(self.classifier_path(n)) for n in names}
 
     # Tuning ------------------------------------------------------------------------
 
