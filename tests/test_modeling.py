@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation as ev
-from riskloom.plans import cleaning as cj
 from riskloom.plans import modeling as mj
 from riskloom.plans import serving as sj
 from riskloom.plans.model_store import ModelStore, load_pipeline
@@ -23,12 +22,15 @@ def test_prepared_rows_and_weights(spark, sf001):
     assert rows.where("CSum IS NULL OR DMax IS NULL").count() == 0
 
 
-def test_medians_match_exact_report(spark, sf001):
+def test_medians_are_exact_lower_medians_of_joined_train_rows(spark, sf001, duck001):
     state = ModelStore(spark, sf001).state()
-    # The preparation fits on the joined table; the plain report on payments alone agrees on payment columns.
-    report = {r["column_name"]: r["median"] for r in cj.impute_median(spark, sf001).collect()}
-    for column in ("TransactionAmt", "card1", "D1", "C1"):
-        assert state.medians[column] == report[column]
+    for column in ("TransactionAmt", "card1", "D1", "C1", "id_01"):
+        want = duck001.execute(f"""
+            SELECT quantile_disc(CAST(x."{column}" AS DOUBLE), 0.5) FROM (
+              SELECT p.*, i.id_01 FROM payments p LEFT JOIN payment_identity i ON p.TransactionID = i.TransactionID
+              WHERE CAST(concat('0x', substr(md5(concat('42:', CAST(p.TransactionID AS VARCHAR))), 1, 8)) AS BIGINT) % 10000 < 8000
+            ) x WHERE x."{column}" IS NOT NULL AND NOT isnan(CAST(x."{column}" AS DOUBLE))""").fetchone()[0]
+        assert state.medians[column] == want, column
 
 
 def test_index_order_and_unseen_bucket(spark, sf001):
