@@ -28,7 +28,6 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskloom.functions import features as fx
 from riskloom.functions.split import SPLIT, TRAIN, split_label
@@ -107,14 +106,13 @@ class TrainedColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         present = set(dataset.columns)
         exprs = []
         for name, sql_type in st.columns:
-            data_type = T._parse_datatype_string(sql_type)
-            c = F.col(f"`{name}`").try_cast(data_type) if name in present else F.lit(None).cast(data_type)
-            if isinstance(data_type, T.StringType):
+            c = F.col(f"`{name}`").try_cast(sql_type) if name in present else F.lit(None).cast(sql_type)
+            if sql_type == "string":
                 c = F.coalesce(c, F.lit(fx.UNKNOWN))
             elif name in st.medians:
-                median = F.lit(st.medians[name]).cast(data_type)
-                if isinstance(data_type, (T.FloatType, T.DoubleType)):
-                    c = F.nanvl(c, F.lit(None).cast(data_type))
+                median = F.lit(st.medians[name]).cast(sql_type)
+                if sql_type in ("float", "double"):
+                    c = F.nanvl(c, F.lit(None).cast(sql_type))
                 c = F.coalesce(c, median)
             exprs.append(c.alias(name))
         trained = set(st.names)
@@ -194,7 +192,16 @@ def labelled_join(payments: DataFrame, identity: DataFrame) -> DataFrame:
 
 def prepare(payments: DataFrame, identity: DataFrame, exact: bool = True) -> Prepared:
     """Join, clean, split, impute, feature, weight and encode; fit on the train split only."""
-    joined = labelled_join(payments, identity)
+    return prepare_joined(labelled_join(payments, identity), exact=exact)
+
+
+def prepare_joined(joined: DataFrame, exact: bool = True) -> Prepared:
+    """Clean, split, impute, feature, weight and encode an already joined labelled table.
+
+    Fitting reads the table several times (null shares, medians, weights,
+    vocabularies, scales); pass a table read from storage so that each
+    pass prunes to the columns it needs.
+    """
     state = fit_state(joined, exact=exact)
     with_split = joined.withColumn(SPLIT, split_label(KEY))
     model = preparation_pipeline(state).fit(with_split.where(F.col(SPLIT) == TRAIN))

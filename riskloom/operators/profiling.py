@@ -31,22 +31,46 @@ def schema_report(df: DataFrame) -> DataFrame:
     )
 
 
-def _stat_struct(df: DataFrame, i: int, f: T.StructField) -> Column | None:
-    c = F.col(f"`{f.name}`")
-    null_d = F.lit(None).cast("double")
-    null_s = F.lit(None).cast("string")
+def _kind(f: T.StructField) -> str:
     if isinstance(f.dataType, NUMERIC_TYPES):
-        d = c.cast("double")
-        fields = [F.count(c), F.avg(d), F.stddev_samp(d), F.min(d), F.max(d), null_s, null_s]
-    elif isinstance(f.dataType, T.StringType):
-        fields = [F.count(c), null_d, null_d, null_d, null_d, F.min(c), F.max(c)]
-    else:
-        return None
-    names = ["count", "mean", "stddev", "num_min", "num_max", "str_min", "str_max"]
-    return F.struct(
-        F.lit(i + 1).alias("position"),
-        F.lit(f.name).alias("column_name"),
-        *[e.alias(n) for e, n in zip(fields, names)],
+        return "numeric"
+    if isinstance(f.dataType, T.StringType):
+        return "string"
+    return "other"
+
+
+def column_stats(df: DataFrame) -> DataFrame:
+    """Per column: total rows, non-null count and summary statistics, in one pass.
+
+    Each row is unpivoted into one (column, number, text) entry per column
+    and aggregated by column index. Partial aggregation collapses the entries
+    to one row per column in every task, so nothing wide is shuffled and the
+    generated code stays small however many columns the table has.
+    """
+    entries = []
+    for i, f in enumerate(df.schema.fields):
+        c = F.col(f"`{f.name}`")
+        kind = _kind(f)
+        entries.append(F.struct(
+            F.lit(i).alias("i"),
+            (c.cast("double") if kind == "numeric" else F.lit(None).cast("double")).alias("d"),
+            (c if kind == "string" else F.lit(None).cast("string")).alias("s"),
+            c.isNotNull().alias("nn"),
+        ))
+    long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    agg = long.groupBy("i").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("nn").alias("count"),
+        F.avg("d").alias("mean"), F.stddev_samp("d").alias("stddev"),
+        F.min("d").alias("num_min"), F.max("d").alias("num_max"),
+        F.min("s").alias("str_min"), F.max("s").alias("str_max"),
+    )
+    meta = df.sparkSession.createDataFrame(
+        [(i, i + 1, f.name, _kind(f)) for i, f in enumerate(df.schema.fields)],
+        "i int, position int, column_name string, kind string")
+    joined = F.broadcast(meta).join(agg, "i", "left")  # schema-sized side
+    return joined.select(
+        F.coalesce("rows", F.lit(0)).alias("rows"), "position", "column_name", "kind",
+        F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "num_min", "num_max", "str_min", "str_max",
     )
 
 
@@ -56,16 +80,42 @@ def summary_stats(df: DataFrame) -> DataFrame:
     NaN is a value: it counts, ranks above every number, and makes mean and
     stddev NaN. Strings compare in code-point order.
     """
-    structs = [s for i, f in enumerate(df.schema.fields) if (s := _stat_struct(df, i, f)) is not None]
-    return df.agg(F.array(*structs).alias("stats")).select(F.inline("stats"))
+    stats = column_stats(df).where(F.col("kind") != "other")
+    return stats.select("position", "column_name", "count", "mean", "stddev", "num_min", "num_max",
+                        "str_min", "str_max")
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """64-bit hash of a whole row; equal rows (NaN equal to NaN, -0.0 to 0.0) hash equally."""
+    parts = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+        parts.append(c)
+    return F.xxhash64(*parts)
 
 
 def duplicate_count(df: DataFrame, dataset: str) -> DataFrame:
-    """rows, distinct whole rows (null equals null, NaN equals NaN) and their difference."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.agg(
+    """rows, distinct whole rows (null equals null, NaN equals NaN) and their difference.
+
+    Exact, without shuffling whole rows: rows are first grouped by a 64-bit
+    row hash (one narrow shuffle). A row whose hash occurs once cannot equal
+    another row, so only rows with a repeated hash, the copies plus rare
+    collisions, are grouped by their full contents.
+    """
+    hashed = df.withColumn("_h", _row_hash(df))
+    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
+    singles = per_hash.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if(F.col("_n") == 1).alias("single_rows"),
+    )
+    shared = hashed.join(per_hash.where(F.col("_n") > 1).select("_h"), "_h", "left_semi")
+    groups = shared.groupBy("_h", *[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = groups.agg(F.count(F.lit(1)).alias("shared_distinct"))
+    both = singles.withColumn("_one", F.lit(1)).join(repeated.withColumn("_one", F.lit(1)), "_one")
+    return both.select(
+        "rows", (F.col("single_rows") + F.col("shared_distinct")).alias("distinct_rows"),
     ).select(
         F.lit(dataset).alias("dataset"),
         "rows",
@@ -106,36 +156,27 @@ def missing_report(df: DataFrame) -> DataFrame:
 
 
 def profile(df: DataFrame, dataset: str) -> DataFrame:
-    """Shape, duplicate rows, missing counts and summary statistics per column, under a dataset name."""
-    long = _missing_long(df)
-    stats = summary_stats(df).drop("count")
+    """Shape, duplicate rows, missing counts and summary statistics per column, under a dataset name.
+
+    Missing counts and statistics share one aggregation pass; duplicates
+    take the hash-first pass of ``duplicate_count``.
+    """
+    stats = column_stats(df).withColumn("missing", F.col("rows") - F.col("count"))
     dup = duplicate_count(df, dataset).select(F.lit(1).alias("_one"), "duplicates")
     types = schema_report(df).select("position", "data_type")
-    n_columns = len(df.columns)
-    out = (
-        long.withColumn("_one", F.lit(1))
-        .join(types, "position")
-        .join(stats, ["position", "column_name"], "left")
-        .join(F.broadcast(dup), "_one", "left")  # one-row side: a fixed, proven size
-    )
+    out = (stats.withColumn("_one", F.lit(1))
+           .join(types, "position")
+           .join(F.broadcast(dup), "_one", "left"))  # one-row side: a fixed, proven size
     pct = F.when(F.col("rows") > 0, F.round(F.col("missing") * 100 / F.col("rows"), 2))
     return out.select(
         F.lit(dataset).alias("dataset"),
         F.col("position").cast("int").alias("position"),
-        "column_name",
-        "data_type",
-        "rows",
-        F.lit(n_columns).alias("n_columns"),
+        "column_name", "data_type", "rows",
+        F.lit(len(df.columns)).alias("n_columns"),
         F.col("duplicates").alias("duplicate_rows"),
-        "missing",
-        pct.alias("missing_pct"),
-        (F.col("rows") - F.col("missing")).alias("non_null"),
-        "mean",
-        "stddev",
-        "num_min",
-        "num_max",
-        "str_min",
-        "str_max",
+        "missing", pct.alias("missing_pct"),
+        F.col("count").alias("non_null"),
+        "mean", "stddev", "num_min", "num_max", "str_min", "str_max",
     )
 
 

@@ -100,7 +100,9 @@ class ModelStore:
         if not is_complete(self.spark, self.preparation_path):
             payments = read_table(self.spark, self.tables_dir, PAYMENTS)
             identity = read_table(self.spark, self.tables_dir, IDENTITY)
-            prepared = pp.prepare(payments, identity)
+            joined_path = f"{self.home}/joined"
+            pp.labelled_join(payments, identity).write.mode("overwrite").parquet(joined_path)
+            prepared = pp.prepare_joined(self.spark.read.parquet(joined_path))
             prepared.model.write().overwrite().save(self.preparation_path)
             keep = ["TransactionID", SPLIT, "isFraud", pp.WEIGHT, *pp.fx.FEATURE_COLUMNS,
                     pp.TREE_FEATURES, pp.LINEAR_FEATURES]
