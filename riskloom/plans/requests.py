@@ -98,3 +98,71 @@ def override_template(spark: SparkSession, tables_dir: str) -> DataFrame:
         email("R_emaildomain").alias("R_emaildomain"),
         F.col("C1").cast("double").alias("C1"),
     )
+
+
+# DuckDB statements of the request jobs. A body parses when it is a JSON array of objects;
+# integers must be integer text (DuckDB's cast would round '23.5').
+REQUEST_RECORDS_SQL = """
+WITH req AS (
+  SELECT row_number() OVER () AS rid, request_id, source, body,
+    CASE WHEN body IS NULL THEN 'body_null'
+         WHEN NOT coalesce(json_valid(body), false) OR json_type(body) <> 'ARRAY'
+              OR len(list_filter(CAST(json_extract(body, '$[*]') AS VARCHAR[]), lambda x: json_type(x) <> 'OBJECT')) > 0
+           THEN 'body_unparsable'
+         WHEN json_array_length(body) = 0 THEN 'body_empty' END AS problem
+  FROM score_requests
+),
+rec AS (
+  SELECT rid, request_id, CAST(i AS INTEGER) AS record_index, json_extract(body, '$[' || i || ']') AS r
+  FROM (SELECT rid, request_id, body, unnest(range(CAST(json_array_length(body) AS BIGINT))) AS i FROM req WHERE problem IS NULL)
+),
+f AS (
+  SELECT rid, request_id, record_index, r,
+    json_type(r, '$.TransactionAmt') AS a_type, json_extract_string(r, '$.TransactionAmt') AS a_text,
+    json_type(r, '$.TransactionDT') AS d_type, json_extract_string(r, '$.TransactionDT') AS d_text
+  FROM rec
+),
+v AS (
+  SELECT rid, request_id, record_index, r, list_filter([
+    CASE WHEN a_type = 'NULL' THEN 'amount_null' END,
+    CASE WHEN a_type IS NOT NULL AND a_type <> 'NULL' AND TRY_CAST(a_text AS DOUBLE) IS NULL THEN 'amount_not_number' END,
+    CASE WHEN TRY_CAST(a_text AS DOUBLE) <= 0 THEN 'amount_not_positive' END,
+    CASE WHEN d_type = 'NULL' THEN 'time_null' END,
+    CASE WHEN d_type IS NOT NULL AND d_type <> 'NULL' AND (NOT regexp_full_match(trim(d_text), '[+-]?[0-9]+')
+              OR TRY_CAST(trim(d_text) AS BIGINT) IS NULL) THEN 'time_not_integer' END,
+    CASE WHEN regexp_full_match(trim(d_text), '[+-]?[0-9]+') AND TRY_CAST(trim(d_text) AS BIGINT) < 0 THEN 'time_negative' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM f
+)
+"""
+
+VALIDATE_TRANSACTIONS_SQL = REQUEST_RECORDS_SQL + """
+SELECT request_id, record_index, len(reasons) = 0 AS valid, reasons FROM v
+UNION ALL
+SELECT request_id, CAST(NULL AS INTEGER), false, [problem] FROM req WHERE problem IS NOT NULL
+"""
+
+_INT_TEXT = "CASE WHEN regexp_full_match(trim({t}), '[+-]?[0-9]+') THEN TRY_CAST(trim({t}) AS BIGINT) END"
+
+
+def _typed_sql(name: str, kind: str, default: str) -> str:
+    text = f"json_extract_string(r, '$.{name}')"
+    value = {"double": f"TRY_CAST({text} AS DOUBLE)", "bigint": _INT_TEXT.format(t=text), "string": text}[kind]
+    return f"CASE WHEN json_type(r, '$.{name}') IS NULL THEN {default} ELSE {value} END AS {name}"
+
+
+APPLY_REQUEST_DEFAULTS_SQL = REQUEST_RECORDS_SQL + "SELECT request_id, record_index, " + ", ".join([
+    _typed_sql("TransactionID", "bigint", "CAST(NULL AS BIGINT)"),
+    _typed_sql("TransactionAmt", "double", "50.0"),
+    _typed_sql("TransactionDT", "bigint", "CAST(18403200 AS BIGINT)"),
+    _typed_sql("ProductCD", "string", "'W'"),
+    _typed_sql("card1", "double", "CAST(NULL AS DOUBLE)"),
+    _typed_sql("card2", "double", "CAST(NULL AS DOUBLE)"),
+    _typed_sql("card3", "double", "CAST(NULL AS DOUBLE)"),
+    _typed_sql("card4", "string", "'Unknown'"),
+    _typed_sql("card5", "double", "CAST(NULL AS DOUBLE)"),
+    _typed_sql("card6", "string", "'Unknown'"),
+    _typed_sql("P_emaildomain", "string", "'Unknown'"),
+    _typed_sql("R_emaildomain", "string", "'Unknown'"),
+    _typed_sql("DeviceType", "string", "'Unknown'"),
+]) + " FROM rec"

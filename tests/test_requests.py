@@ -61,3 +61,18 @@ def test_generated_ids_count_only_idless_records(requests_df):
     assert valid[(7, 1)] == 9
     assert valid[(7, 2)] == 1000001
     assert valid[(1, 0)] == 5
+
+
+@pytest.mark.parametrize("name", ["validate_transactions", "apply_request_defaults"])
+def test_request_jobs_match_sql(spark, sf001, duck001, name):
+    from riskloom.plans import requests as rj
+    from tests.helpers import assert_same_rows
+
+    assert_same_rows(getattr(rj, name)(spark, sf001), duck001, getattr(rj, f"{name.upper()}_SQL"))
+
+
+def test_request_counts_match_sql(spark, sf001, duck001):
+    from riskloom.plans import streams
+    from tests.helpers import assert_same_rows
+
+    assert_same_rows(streams.stream_request_counts(spark, sf001), duck001, streams.STREAM_REQUEST_COUNTS_SQL)
