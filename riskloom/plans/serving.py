@@ -6,12 +6,13 @@ of the plan: scoring never collects rows, so it scales with the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import UNKNOWN
 from riskloom.operators.cleaning import fill_defaults
 from riskloom.operators.joins import join_identity
+from riskloom.operators.ranking import positions
 from riskloom.operators.scoring import score, serving_inputs, state_of
 from riskloom.plans.model_store import ModelStore
 from riskloom.session import OUTPUT, run_path
@@ -120,11 +121,10 @@ def sample_rows(spark: SparkSession, tables_dir: str, n: int = SAMPLE_SIZE) -> D
 def sample_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sample set with positions by key; position 0 is the scoring template.
 
-    The window numbers at most n times the identity multiplicity rows.
+    n payments can still join to very many identity rows when one key is
+    repeated often, so the numbering checks the size first (see ``positions``).
     """
-    rows = sample_rows(spark, tables_dir)
-    position = F.row_number().over(Window.orderBy(KEY)) - 1
-    numbered = rows.withColumn("position", position.cast("int"))
+    numbered = positions(sample_rows(spark, tables_dir), [F.col(KEY)])
     return numbered.select("position", (F.col("position") == 0).alias("is_template"), KEY, *REQUEST_FIELDS)
 
 

@@ -117,3 +117,14 @@ def test_missing_report_ties_by_position(spark):
     assert rows[0]["percent"] == 100.0 and rows[1]["percent"] == 50.0
     empty = spark.createDataFrame([], "a int")
     assert prof.missing_report(empty).first()["percent"] is None
+
+
+@pytest.mark.parametrize("limit", [100_000, 0])
+def test_positions_both_strategies(spark, limit):
+    from riskloom.operators.ranking import positions
+
+    # One key repeated many times next to a few single keys.
+    df = spark.createDataFrame([(7,)] * 40 + [(3,), (9,), (1,)], "k int")
+    rows = positions(df, [F.col("k")], single_task_rows=limit).orderBy("position").collect()
+    assert [r["position"] for r in rows] == list(range(43))
+    assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
