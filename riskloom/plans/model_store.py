@@ -30,7 +30,7 @@ from riskloom.functions.split import SPLIT, TRAIN
 from riskloom.operators import preparation as pp
 from riskloom.operators import training as tr
 from riskloom.session import MODELS, work_dir
-from riskloom.sources.tables import IDENTITY, PAYMENTS, read_table
+from riskloom.sources.tables import IDENTITY, PAYMENTS, read_table, table_path
 
 MARKER = "_COMPLETE"
 CLASSIFIER_TYPES = {
@@ -79,10 +79,20 @@ class ModelStore:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+        key = hashlib.sha1(self._fingerprint().encode()).hexdigest()[:12]
         self.home = f"{work_dir(spark)}/{MODELS}/{key}"
         self._prep: PipelineModel | None = None
 
+    def _fingerprint(self) -> str:
+        """The table folder plus each training input's size and modification time."""
+        parts = [self.tables_dir.rstrip("/")]
+        for name in (PAYMENTS, IDENTITY):
+            p, fs = _fs(self.spark, table_path(self.tables_dir, name))
+            status = fs.getFileStatus(p)
+            size = fs.getContentSummary(p).getLength()
+            parts.append(f"{name}:{size}:{status.getModificationTime()}")
+        return "|".join(parts)
+
     # Preparation -----------------------------------------------------------------
 
     @property

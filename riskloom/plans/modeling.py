@@ -7,6 +7,7 @@ classifier reuses the one an earlier job saved for the same tables.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
@@ -251,6 +252,14 @@ def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return second.select(KEY, "probability_before", F.col("FraudProbability").alias("probability_after"))
 
 
+def shortest_decimal(value: float) -> str:
+    """The shortest plain decimal text that reads back to the same double (7400.0 gives '7400')."""
+    text = format(Decimal(repr(float(value))), "f")
+    if "." in text:
+        text = text.rstrip("0").rstrip(".")
+    return text
+
+
 def model_input_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's inputs: categoricals (default 'Unknown'), then numerics (default the train median)."""
     state = ModelStore(spark, tables_dir).state()
@@ -259,6 +268,6 @@ def model_input_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.append((c, "categorical", fx.UNKNOWN))
     for c in state.numeric_inputs():
         median = state.medians.get(c) if c not in fx.FEATURE_COLUMNS else None
-        rows.append((c, "numeric", None if median is None else repr(float(median))))
+        rows.append((c, "numeric", None if median is None else shortest_decimal(median)))
     return spark.createDataFrame([(i + 1, *r) for i, r in enumerate(rows)],
                                  "position int, column_name string, role string, default_value string")
