@@ -5,17 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.features import REQUIRED_INPUTS
 from riskloom.functions.split import HOLDOUT, SPLIT, SPLIT_BUCKET_SQL, TRAIN, split_label
 from riskloom.operators import cleaning as cl
 from riskloom.operators.joins import join_identity
+from riskloom.operators.preparation import PROTECTED
 from riskloom.sources.tables import IDENTITY, NEW_PAYMENTS, PAYMENTS, read_table
 
 KEY = "TransactionID"
 LABEL = "isFraud"
-# Columns cleaning never drops: the key, the label and the feature inputs.
-PROTECTED = [KEY, LABEL, *REQUIRED_INPUTS, "C1", "C2", "C3", "C4", "C5", "C6", "C7", "C8", "C9",
-             "D1", "D2", "D4", "D10", "D15"]
 
 
 def labelled_join(spark: SparkSession, tables_dir: str) -> DataFrame:

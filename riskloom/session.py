@@ -35,7 +35,6 @@ def work_dir(spark: SparkSession) -> str:
             )
         base = os.path.join(tempfile.gettempdir(), "riskloom-work")
         os.makedirs(base, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
     return base.rstrip("/")
@@ -44,8 +43,3 @@ def work_dir(spark: SparkSession) -> str:
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder name under the work folder, unique to this call."""
     return "/".join([work_dir(spark), *parts, uuid.uuid4().hex])
-
-
-def sql_type_name(data_type) -> str:
-    """The SQL name of a Spark type, such as 'bigint' or 'string'."""
-    return data_type.simpleString()
