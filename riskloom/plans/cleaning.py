@@ -127,3 +127,43 @@ SELECT column_name,
        count(*) FILTER (WHERE h AND (v IS NULL OR isnan(v))) AS filled_holdout
 FROM u GROUP BY column_name
 """
+
+
+# DuckDB statements over the joined labelled table. Columns keep the joined order:
+# payment columns, then identity columns without the key.
+JOINED_NULL_SHARES_SQL = """
+WITH cols AS (
+  SELECT column_name, column_index AS position, data_type FROM duckdb_columns() WHERE table_name = 'payments'
+  UNION ALL
+  SELECT column_name, column_index - 1 + (SELECT count(*) FROM duckdb_columns() WHERE table_name = 'payments'), data_type
+  FROM duckdb_columns() WHERE table_name = 'payment_identity' AND column_name <> 'TransactionID'
+),
+j AS (SELECT p.*, i.* EXCLUDE (TransactionID)
+      FROM payments p LEFT JOIN payment_identity i ON p.TransactionID = i.TransactionID),
+nn AS (UNPIVOT (SELECT count(COLUMNS(*)) FROM j) ON COLUMNS(*) INTO NAME column_name VALUE non_null),
+n AS (SELECT count(*) AS rows FROM j),
+shares AS (
+  SELECT cols.position, cols.column_name, cols.data_type, n.rows - nn.non_null AS null_count,
+         CASE WHEN n.rows > 0 THEN (n.rows - nn.non_null) / n.rows END AS null_share
+  FROM cols JOIN nn USING (column_name), n
+)
+"""
+
+DROP_SPARSE_COLUMNS_SQL = JOINED_NULL_SHARES_SQL + """
+SELECT CAST(position AS INTEGER) AS position, column_name, null_count, null_share,
+       coalesce(null_share > 0.8, false) AS dropped
+FROM shares
+"""
+
+PROTECTED_SQL_LIST = ", ".join(f"'{c}'" for c in PROTECTED)
+KEPT_COLUMNS_SQL = JOINED_NULL_SHARES_SQL + f"""
+, kept AS (SELECT * FROM shares WHERE NOT coalesce(null_share > 0.8, false) OR column_name IN ({PROTECTED_SQL_LIST}))
+"""
+
+CLEAN_SQL = KEPT_COLUMNS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY position) AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+                      WHEN 'INTEGER' THEN 'int' ELSE lower(data_type) END AS data_type,
+       CASE WHEN data_type = 'VARCHAR' THEN 0 ELSE null_count END AS nulls_after
+FROM kept
+"""

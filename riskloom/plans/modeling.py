@@ -21,7 +21,7 @@ from riskloom.operators import preparation as pp
 from riskloom.operators import training as tr
 from riskloom.operators.profiling import class_balance
 from riskloom.operators.scoring import holdout_scores, score
-from riskloom.plans.cleaning import clean_table
+from riskloom.plans.cleaning import KEPT_COLUMNS_SQL, clean_table
 from riskloom.plans.model_store import ModelStore, load_pipeline
 from riskloom.session import METRICS, work_dir
 from riskloom.sources import metrics_store as ms
@@ -271,3 +271,47 @@ def model_input_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
         rows.append((c, "numeric", None if median is None else shortest_decimal(median)))
     return spark.createDataFrame([(i + 1, *r) for i, r in enumerate(rows)],
                                  "position int, column_name string, role string, default_value string")
+
+
+# DuckDB statements of the categorical inputs and their vocabularies, over the cleaned joined table.
+_ALLOW_SQL = ", ".join(f"('{c}', {i})" for i, c in enumerate(pp.CATEGORICAL_ALLOW_LIST))
+_ALLOW_IN_SQL = ", ".join(f"'{c}'" for c in pp.CATEGORICAL_ALLOW_LIST)
+_CATEGORIES_SQL = KEPT_COLUMNS_SQL + f"""
+, allow AS (SELECT * FROM (VALUES {_ALLOW_SQL}) t(column_name, rank)),
+kept_cats AS (SELECT kept.column_name, allow.rank FROM kept JOIN allow USING (column_name)),
+filled AS (SELECT TransactionID, coalesce(COLUMNS(lambda c: c IN ({_ALLOW_IN_SQL})), 'Unknown') FROM j),
+cells AS (UNPIVOT filled ON COLUMNS(* EXCLUDE (TransactionID)) INTO NAME column_name VALUE value),
+train AS (SELECT * FROM cells
+          WHERE CAST(concat('0x', substr(md5(concat('42:', CAST(TransactionID AS VARCHAR))), 1, 8)) AS BIGINT) % 10000 < 8000
+            AND column_name IN (SELECT column_name FROM kept_cats)),
+vocab AS (SELECT column_name, value, count(*) AS train_rows,
+                 CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) - 1 AS INTEGER) AS idx
+          FROM train GROUP BY column_name, value),
+sizes AS (SELECT column_name, CAST(count(*) AS INTEGER) AS k FROM vocab GROUP BY column_name)
+"""
+
+CATEGORICAL_FEATURES_SQL = _CATEGORIES_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY kept_cats.rank) AS INTEGER) AS position, kept_cats.column_name,
+       (SELECT count(DISTINCT value) FROM cells WHERE cells.column_name = kept_cats.column_name) AS distinct_values
+FROM kept_cats
+"""
+
+INDEX_CATEGORIES_SQL = _CATEGORIES_SQL + """
+SELECT column_name, value, idx, train_rows FROM vocab
+UNION ALL
+SELECT column_name, NULL, k, 0 FROM sizes
+"""
+
+ONE_HOT_SQL = _CATEGORIES_SQL + """
+, holdout AS (SELECT TransactionID, coalesce(ProductCD, 'Unknown') AS p, coalesce(card4, 'Unknown') AS c4,
+                     coalesce(card6, 'Unknown') AS c6 FROM j
+              WHERE CAST(concat('0x', substr(md5(concat('42:', CAST(TransactionID AS VARCHAR))), 1, 8)) AS BIGINT) % 10000 >= 8000)
+SELECT h.TransactionID,
+       coalesce(vp.idx, sp.k) AS ProductCD_idx, vp.idx AS ProductCD_slot, sp.k AS ProductCD_size,
+       coalesce(v4.idx, s4.k) AS card4_idx, v4.idx AS card4_slot, s4.k AS card4_size,
+       coalesce(v6.idx, s6.k) AS card6_idx, v6.idx AS card6_slot, s6.k AS card6_size
+FROM holdout h
+JOIN sizes sp ON sp.column_name = 'ProductCD' LEFT JOIN vocab vp ON vp.column_name = 'ProductCD' AND vp.value = h.p
+JOIN sizes s4 ON s4.column_name = 'card4' LEFT JOIN vocab v4 ON v4.column_name = 'card4' AND v4.value = h.c4
+JOIN sizes s6 ON s6.column_name = 'card6' LEFT JOIN vocab v6 ON v6.column_name = 'card6' AND v6.value = h.c6
+"""

@@ -99,3 +99,10 @@ def test_quality_floors_at_larger_scale(spark):
     floors = {"Logistic Regression": 0.65, "Decision Tree": 0.6, "Random Forest": 0.7, "GBT": 0.7}
     for r in mj.train_all(spark, sf).collect():
         assert r["holdout_roc_auc"] >= floors[r["Model"]], r
+
+
+@pytest.mark.parametrize("name", ["categorical_features", "index_categories", "one_hot"])
+def test_encoding_reports_match_sql(spark, sf001, duck001, name):
+    from tests.helpers import assert_same_rows
+
+    assert_same_rows(getattr(mj, name)(spark, sf001), duck001, getattr(mj, f"{name.upper()}_SQL"))

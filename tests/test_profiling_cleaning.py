@@ -75,3 +75,8 @@ def test_drop_sparse_and_clean(spark, sf001):
     cleaned = {r["column_name"]: r for r in cj.clean(spark, sf001).collect()}
     assert "dist2" not in cleaned and "TransactionID" in cleaned
     assert all(r["nulls_after"] == 0 for r in cleaned.values() if r["data_type"] == "string")
+
+
+@pytest.mark.parametrize("name", ["drop_sparse_columns", "clean"])
+def test_cleaning_reports_match_sql(spark, sf001, duck001, name):
+    assert_same_rows(getattr(cj, name)(spark, sf001), duck001, getattr(cj, f"{name.upper()}_SQL"))
