@@ -315,3 +315,17 @@ JOIN sizes sp ON sp.column_name = 'ProductCD' LEFT JOIN vocab vp ON vp.column_na
 JOIN sizes s4 ON s4.column_name = 'card4' LEFT JOIN vocab v4 ON v4.column_name = 'card4' AND v4.value = h.c4
 JOIN sizes s6 ON s6.column_name = 'card6' LEFT JOIN vocab v6 ON v6.column_name = 'card6' AND v6.value = h.c6
 """
+
+_FEATURE_TYPES_SQL = ", ".join(f"('{c}', '{t}', {i})" for i, (c, t) in enumerate(FEATURE_TYPES.items()))
+NUMERIC_FEATURES_SQL = KEPT_COLUMNS_SQL + f"""
+, nums AS (
+  SELECT 0 AS grp, position AS k, column_name,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int'
+                        WHEN 'FLOAT' THEN 'float' END AS data_type
+  FROM kept WHERE data_type IN ('BIGINT', 'DOUBLE', 'INTEGER', 'FLOAT')
+    AND column_name NOT IN ('TransactionID', 'TransactionDT', 'isFraud', 'classWeight')
+  UNION ALL
+  SELECT 1, k, column_name, data_type FROM (VALUES {_FEATURE_TYPES_SQL}) t(column_name, data_type, k)
+)
+SELECT CAST(row_number() OVER (ORDER BY grp, k) AS INTEGER) AS position, column_name, data_type FROM nums
+"""

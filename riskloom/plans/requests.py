@@ -166,3 +166,32 @@ APPLY_REQUEST_DEFAULTS_SQL = REQUEST_RECORDS_SQL + "SELECT request_id, record_in
     _typed_sql("R_emaildomain", "string", "'Unknown'"),
     _typed_sql("DeviceType", "string", "'Unknown'"),
 ]) + " FROM rec"
+
+_VALID_TYPED_SQL = ", ".join([
+    _typed_sql("TransactionAmt", "double", "50.0"),
+    _typed_sql("TransactionDT", "bigint", "CAST(18403200 AS BIGINT)"),
+    _typed_sql("card1", "double", "CAST(NULL AS DOUBLE)"),
+    _typed_sql("card6", "string", "'Unknown'"),
+    _typed_sql("P_emaildomain", "string", "'Unknown'"),
+    _typed_sql("R_emaildomain", "string", "'Unknown'"),
+    _typed_sql("DeviceType", "string", "'Unknown'"),
+])
+FEATURE_BREAKDOWN_SQL = REQUEST_RECORDS_SQL + f"""
+, typed AS (SELECT request_id, record_index, {_VALID_TYPED_SQL} FROM v WHERE len(reasons) = 0),
+t AS (SELECT request_id, record_index, TransactionAmt AS amt, TransactionDT AS dt, card1,
+             coalesce(card6, 'Unknown') AS card6, coalesce(P_emaildomain, 'Unknown') AS pe,
+             coalesce(R_emaildomain, 'Unknown') AS re, coalesce(DeviceType, 'Unknown') AS DeviceType FROM typed)
+SELECT request_id, record_index,
+       CAST(trunc(fmod(dt / 3600.0, 24)) AS INTEGER) AS TransactionHour,
+       CAST(trunc(dt / 86400.0) AS INTEGER) AS TransactionDay,
+       CASE WHEN CAST(trunc(dt / 86400.0) AS INTEGER) % 7 >= 5 THEN 1 ELSE 0 END AS IsWeekend,
+       CASE WHEN amt > 500 THEN 1 ELSE 0 END AS HighAmount,
+       round(CASE WHEN amt > -1 THEN ln(1 + amt) END, 3) AS AmtLog,
+       round(CASE WHEN card1 > 0 THEN amt / (card1 + 1) ELSE 0.0 END, 4) AS AmtToCard1Ratio,
+       CASE WHEN pe = re THEN 1 ELSE 0 END AS EmailMatch,
+       CASE WHEN regexp_matches(pe, '[0-9]') THEN 1 ELSE 0 END AS PEmailHasDigit,
+       CASE WHEN pe = 'Unknown' THEN 1 ELSE 0 END AS PEmailUnknown,
+       CASE WHEN card6 = 'Unknown' THEN 1 ELSE 0 END AS CardTypeUnknown,
+       DeviceType
+FROM t
+"""

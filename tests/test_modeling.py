@@ -101,7 +101,7 @@ def test_quality_floors_at_larger_scale(spark):
         assert r["holdout_roc_auc"] >= floors[r["Model"]], r
 
 
-@pytest.mark.parametrize("name", ["categorical_features", "index_categories", "one_hot"])
+@pytest.mark.parametrize("name", ["categorical_features", "index_categories", "one_hot", "numeric_features"])
 def test_encoding_reports_match_sql(spark, sf001, duck001, name):
     from tests.helpers import assert_same_rows
 
