@@ -126,3 +126,27 @@ def positions(df: DataFrame, order_by: list[Column], out: str = "position",
     tagged = df.withColumns({"_tie": F.monotonically_increasing_id(), "_one": F.lit(1)})
     numbered = running_totals(tagged, [], [*order_by, F.col("_tie")], ["_one"])
     return numbered.withColumn(out, (F.col("cum__one") - 1).cast("int")).drop("_tie", "_one", "cum__one")
+
+
+def max_before(df: DataFrame, order_by: list[Column], column: str, out: str,
+               num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``column`` over all rows strictly earlier in ``order_by`` order.
+
+    Same block scheme as ``running_totals``: the maximum of every earlier
+    range partition comes from a small window over per-block maxima, and
+    the maximum earlier inside the block from a window within the block.
+    """
+    work_dir(df.sparkSession)
+    n = _partitions(df, num_partitions)
+    ranged = (
+        df.repartitionByRange(n, *order_by)
+        .withColumn(BLOCK, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    blocks = ranged.groupBy(BLOCK).agg(F.max(column).alias("_block_max"))
+    earlier_blocks = Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(BLOCK, F.max("_block_max").over(earlier_blocks).alias("_offset_max"))
+    earlier_rows = Window.partitionBy(BLOCK).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local_max", F.max(column).over(earlier_rows))
+    joined = local.join(offsets, BLOCK, "inner")
+    return joined.select(*df.columns, F.greatest("_offset_max", "_local_max").alias(out))

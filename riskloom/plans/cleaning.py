@@ -9,6 +9,7 @@ from riskloom.functions.split import HOLDOUT, SPLIT, SPLIT_BUCKET_SQL, TRAIN, sp
 from riskloom.operators import cleaning as cl
 from riskloom.operators.joins import join_identity
 from riskloom.operators.preparation import PROTECTED
+from riskloom.session import OUTPUT, run_path
 from riskloom.sources.tables import IDENTITY, NEW_PAYMENTS, PAYMENTS, read_table
 
 KEY = "TransactionID"
@@ -99,8 +100,10 @@ def impute_split(df: DataFrame, exact: bool = True, exclude: tuple[str, ...] = (
 
 
 def _impute(spark: SparkSession, tables_dir: str, exact: bool) -> DataFrame:
+    """Fit train medians, write both filled splits (partitioned by split), and report the fill."""
     payments = read_table(spark, tables_dir, PAYMENTS)
-    _, _, report = impute_split(payments.withColumn(SPLIT, split_label(KEY)), exact=exact)
+    filled, _, report = impute_split(payments.withColumn(SPLIT, split_label(KEY)), exact=exact)
+    filled.write.mode("overwrite").partitionBy(SPLIT).parquet(run_path(spark, OUTPUT, "imputed"))
     return report
 
 

@@ -249,3 +249,25 @@ SELECT dataset, payment_rows, with_identity,
        identity_rows, repeated_keys, orphan_rows, joined_rows
 FROM pairs
 """
+
+
+def fraud_rate_by_amount_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate per amount decade (floor of log10 of the amount; null for amounts <= 0)."""
+    payments = read_table(spark, tables_dir, PAYMENTS).select("TransactionAmt", LABEL)
+    a = F.col("TransactionAmt")
+    band = F.when(a > 0, F.floor(F.log10(a))).cast("int")
+    grouped = payments.groupBy(band.alias("amount_band")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col(LABEL) == 1).alias("fraud"),
+        F.min(a).alias("min_amount"), F.max(a).alias("max_amount"),
+    )
+    return grouped.select("amount_band", "total", "fraud", _rate("fraud", "total").alias("fraud_rate"),
+                          "min_amount", "max_amount")
+
+
+FRAUD_RATE_BY_AMOUNT_BAND_SQL = """
+SELECT CASE WHEN TransactionAmt > 0 THEN CAST(floor(log10(TransactionAmt)) AS INTEGER) END AS amount_band,
+       count(*) AS total, count(*) FILTER (WHERE isFraud = 1) AS fraud,
+       (count(*) FILTER (WHERE isFraud = 1)) / count(*) AS fraud_rate,
+       min(TransactionAmt) AS min_amount, max(TransactionAmt) AS max_amount
+FROM payments GROUP BY 1
+"""

@@ -40,8 +40,11 @@ def prepare_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned, split, imputed, featured and weighted rows; also writes split sizes and class balance."""
     store = ModelStore(spark, tables_dir)
     sets = store.sets()
-    report = class_balance(sets.select(LABEL, SPLIT))
-    report.coalesce(1).write.mode("overwrite").parquet(f"{store.home}/reports/class_balance")
+    balance = class_balance(sets.select(LABEL, SPLIT))
+    n_columns = len(store.state().columns)
+    shape = balance.select("dataset", F.col("total").alias("rows"), F.lit(n_columns).alias("n_columns"))
+    balance.coalesce(1).write.mode("overwrite").parquet(f"{store.home}/reports/class_balance")
+    shape.coalesce(1).write.mode("overwrite").parquet(f"{store.home}/reports/table_shape")
     return sets.select(KEY, SPLIT, LABEL, pp.WEIGHT, *fx.FEATURE_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import features as fx
 from riskloom.operators.cleaning import fill_defaults
+from riskloom.operators.ranking import max_before
 from riskloom.session import OUTPUT, run_path
 from riskloom.sources import requests as rq
 from riskloom.sources.tables import NEW_PAYMENTS, REQUESTS, read_table
@@ -195,3 +196,37 @@ SELECT request_id, record_index,
        DeviceType
 FROM t
 """
+
+
+def delivery_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: delivered requests, distinct requests, repeated deliveries and late arrivals.
+
+    A request is late when it was received before some request with a
+    smaller request_id. Copies of a request are collapsed first; the
+    earlier-arrival maximum comes from block-wise running maxima, so no
+    single task orders the whole stream.
+    """
+    requests = _requests(spark, tables_dir).select(rq.REQUEST_ID, "received_at", "source")
+    delivered = requests.groupBy("source").agg(F.count(F.lit(1)).alias("delivered"))
+    distinct = requests.groupBy(rq.REQUEST_ID, "received_at", "source").agg(F.count(F.lit(1)).alias("_copies"))
+    ordered = max_before(distinct, [F.col(rq.REQUEST_ID)], "received_at", "_latest_before")
+    per_source = ordered.groupBy("source").agg(
+        F.count(F.lit(1)).alias("distinct_requests"),
+        F.count_if(F.col("received_at") < F.col("_latest_before")).alias("late_requests"),
+    )
+    joined = delivered.join(per_source, "source")
+    return joined.select(
+        "source", "delivered", "distinct_requests",
+        (F.col("delivered") - F.col("distinct_requests")).alias("repeated_deliveries"), "late_requests",
+    )
+
+
+DELIVERY_QUALITY_SQL = """
+WITH d AS (SELECT DISTINCT request_id, received_at, source FROM score_requests),
+     o AS (SELECT *, max(received_at) OVER (ORDER BY request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before FROM d),
+     s AS (SELECT source, count(*) AS distinct_requests, count(*) FILTER (WHERE received_at < latest_before) AS late_requests
+           FROM o GROUP BY source),
+     t AS (SELECT source, count(*) AS delivered FROM score_requests GROUP BY source)
+SELECT t.source, t.delivered, s.distinct_requests, t.delivered - s.distinct_requests AS repeated_deliveries, s.late_requests
+FROM t JOIN s USING (source)
+"""

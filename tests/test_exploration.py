@@ -11,6 +11,7 @@ CASES = [
     (ex.top_cards, ex.TOP_CARDS_SQL),
     (ex.join_identity_report, ex.JOIN_IDENTITY_SQL),
     (ex.identity_coverage, ex.IDENTITY_COVERAGE_SQL),
+    (ex.fraud_rate_by_amount_band, ex.FRAUD_RATE_BY_AMOUNT_BAND_SQL),
 ]
 
 

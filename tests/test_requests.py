@@ -63,7 +63,7 @@ def test_generated_ids_count_only_idless_records(requests_df):
     assert valid[(1, 0)] == 5
 
 
-@pytest.mark.parametrize("name", ["validate_transactions", "apply_request_defaults", "feature_breakdown"])
+@pytest.mark.parametrize("name", ["validate_transactions", "apply_request_defaults", "feature_breakdown", "delivery_quality"])
 def test_request_jobs_match_sql(spark, sf001, duck001, name):
     from riskloom.plans import requests as rj
     from tests.helpers import assert_same_rows
