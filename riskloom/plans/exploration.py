@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.features import UNKNOWN
 from riskloom.operators.joins import HAS_IDENTITY, KEY, join_identity
+from riskloom.operators.ranking import max_before
 from riskloom.sources.tables import IDENTITY, NEW_IDENTITY, NEW_PAYMENTS, PAYMENTS, read_table
 
 LABEL = "isFraud"
@@ -271,3 +272,31 @@ SELECT CASE WHEN TransactionAmt > 0 THEN CAST(floor(log10(TransactionAmt)) AS IN
        min(TransactionAmt) AS min_amount, max(TransactionAmt) AS max_amount
 FROM payments GROUP BY 1
 """
+
+
+def late_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day: labelled payments, and those that are late (timed before some payment with a smaller key).
+
+    Copies of a payment are collapsed first and counted back as weights; the
+    latest earlier time comes from block-wise running maxima over key order.
+    """
+    payments = read_table(spark, tables_dir, PAYMENTS).select(KEY, "TransactionDT")
+    distinct = payments.groupBy(KEY, "TransactionDT").agg(F.count(F.lit(1)).alias("_copies"))
+    ordered = max_before(distinct, [F.col(KEY)], "TransactionDT", "_latest_before")
+    day = (F.col("TransactionDT") / 86400).cast("int")
+    late = F.col("TransactionDT") < F.col("_latest_before")
+    grouped = ordered.groupBy(day.alias("TransactionDay")).agg(
+        F.sum("_copies").cast("bigint").alias("payments"),
+        F.coalesce(F.sum(F.when(late, F.col("_copies"))), F.lit(0)).cast("bigint").alias("late_payments"),
+    )
+    return grouped.withColumn("late_share", F.col("late_payments") / F.col("payments"))
+
+
+LATE_PAYMENTS_SQL = """
+WITH d AS (SELECT TransactionID, TransactionDT, count(*) AS copies FROM payments GROUP BY 1, 2),
+     o AS (SELECT *, max(TransactionDT) OVER (ORDER BY TransactionID ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest FROM d)
+SELECT CAST(trunc(TransactionDT / 86400.0) AS INTEGER) AS TransactionDay, CAST(sum(copies) AS BIGINT) AS payments,
+       CAST(coalesce(sum(copies) FILTER (WHERE TransactionDT < latest), 0) AS BIGINT) AS late_payments,
+       coalesce(sum(copies) FILTER (WHERE TransactionDT < latest), 0) / sum(copies) AS late_share
+FROM o GROUP BY 1
+"""

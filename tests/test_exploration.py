@@ -12,6 +12,7 @@ CASES = [
     (ex.join_identity_report, ex.JOIN_IDENTITY_SQL),
     (ex.identity_coverage, ex.IDENTITY_COVERAGE_SQL),
     (ex.fraud_rate_by_amount_band, ex.FRAUD_RATE_BY_AMOUNT_BAND_SQL),
+    (ex.late_payments, ex.LATE_PAYMENTS_SQL),
 ]
 
 
