@@ -97,13 +97,18 @@ def align_numerics(spark: SparkSession, tables_dir: str) -> DataFrame:
                             for c, t in cols])
 
 
+def score_uploads(uploads: DataFrame, model) -> DataFrame:
+    """Score every data line of uploaded CSV files; cells are cast to the model's types, gaps filled."""
+    lines = up.with_row_ids(up.data_lines(uploads))
+    inputs = serving_inputs(lines, state_of(model), up.cell)
+    return score(model, inputs, [up.UPLOAD_ID, up.LINE_NO, up.LINE, KEY])
+
+
 def score_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every uploaded data line and write each file back with two score columns appended."""
     uploads = read_table(spark, tables_dir, UPLOADS)
     model = ModelStore(spark, tables_dir).deployed()
-    lines = up.with_row_ids(up.data_lines(uploads))
-    inputs = serving_inputs(lines, state_of(model), up.cell)
-    scored = score(model, inputs, [up.UPLOAD_ID, up.LINE_NO, up.LINE, KEY])
+    scored = score_uploads(uploads, model)
     path = run_path(spark, OUTPUT, "scored_uploads")
     scored.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)

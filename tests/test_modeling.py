@@ -106,3 +106,31 @@ def test_encoding_reports_match_sql(spark, sf001, duck001, name):
     from tests.helpers import assert_same_rows
 
     assert_same_rows(getattr(mj, name)(spark, sf001), duck001, getattr(mj, f"{name.upper()}_SQL"))
+
+
+def test_uploads_with_gaps_score_every_line(spark, sf001, tmp_path):
+    from riskloom.sources import uploads as up
+
+    # Made-up upload files: an all-empty numeric column, NaN, no ID column, repeated IDs.
+    lines = [
+        (1, 0, "TransactionAmt,card1,dist1,ProductCD,id-12"),
+        (1, 1, "12.5,1000,,W,Found"),
+        (1, 2, "NaN,,,C,"),
+        (1, 3, ""),
+        (2, 0, "TransactionID,TransactionAmt,TransactionDT"),
+        (2, 1, "7,600.0,86400"),
+        (2, 2, "7,600.0,86400"),
+    ]
+    uploads = spark.createDataFrame(lines, "upload_id long, line_no int, line string")
+    model = ModelStore(spark, sf001).deployed()
+    scored = sj.score_uploads(uploads, model).collect()
+    assert len(scored) == 4
+    assert sorted(r["TransactionID"] for r in scored) == [7, 7, 1000000, 1000001]
+    assert all(0.0 <= r["FraudProbability"] <= 1.0 for r in scored)
+    by_line = {(r["upload_id"], r["line_no"]): r for r in scored}
+    assert by_line[(2, 1)]["FraudProbability"] == by_line[(2, 2)]["FraudProbability"]
+    path = str(tmp_path / "files")
+    up.write_scored_uploads(uploads, spark.createDataFrame(scored), path)
+    written = spark.read.text(f"{path}/upload_id=1").collect()
+    assert written[0]["value"].endswith(",FraudProbability,PredictionLabel")
+    assert written[1]["value"].startswith("12.5,1000,,W,Found,")
