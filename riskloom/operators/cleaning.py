@@ -2,7 +2,7 @@
 
 The fitted state these operators learn (dropped columns, medians) is a
 handful of numbers per column, fetched as one aggregated row per fit.
-Row data never passes through the driver.
+Row data never passes through the Spark driver.
 """
 
 from __future__ import annotations
