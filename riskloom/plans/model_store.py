@@ -26,6 +26,7 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom import __version__
 from riskloom.functions.split import SPLIT, TRAIN
 from riskloom.operators import preparation as pp
 from riskloom.operators import training as tr
@@ -84,8 +85,8 @@ class ModelStore:
         self._prep: PipelineModel | None = None
 
     def _fingerprint(self) -> str:
-        """The table folder plus each training input's size and modification time."""
-        parts = [self.tables_dir.rstrip("/")]
+        """The library version, the table folder, and each training input's size and modification time."""
+        parts = [__version__, self.tables_dir.rstrip("/")]
         for name in (PAYMENTS, IDENTITY):
             p, fs = _fs(self.spark, table_path(self.tables_dir, name))
             status = fs.getFileStatus(p)
