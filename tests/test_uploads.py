@@ -43,3 +43,11 @@ def test_row_ids(uploads):
     assert ids[(1, 1)] == (10, False) and ids[(1, 2)] == (10, False)
     assert ids[(2, 1)] == (1000000, True) and ids[(2, 3)] == (1000002, True)
     assert len(ids) == 6
+
+
+@pytest.mark.parametrize("name", ["read_csv", "ensure_row_id"])
+def test_upload_jobs_match_sql(spark, sf001, duck001, name):
+    from riskloom.plans import uploads as uj
+    from tests.helpers import assert_same_rows
+
+    assert_same_rows(getattr(uj, name)(spark, sf001), duck001, getattr(uj, f"{name.upper()}_SQL"))
