@@ -15,8 +15,12 @@ later job reuses it, and an interrupted write is redone rather than read.
 
 from __future__ import annotations
 
+import contextlib
+import fcntl
 import hashlib
 import json
+import os
+import threading
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -65,6 +69,45 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{MARKER}")
 
 
+_THREAD_LOCKS: dict[str, threading.Lock] = {}
+_THREAD_LOCKS_GUARD = threading.Lock()
+_HELD = threading.local()
+
+
+@contextlib.contextmanager
+def artifact_lock(home: str):
+    """Serialise artifact creation for one table folder across threads, and across processes when local.
+
+    Jobs on the same tables may start together; only one of them fits and
+    writes each artifact, the others wait and then reuse it. Re-entering
+    from the thread that already holds the lock does not lock again.
+    """
+    held = getattr(_HELD, "homes", None)
+    if held is None:
+        held = _HELD.homes = set()
+    if home in held:
+        yield
+        return
+    with _THREAD_LOCKS_GUARD:
+        lock = _THREAD_LOCKS.setdefault(home, threading.Lock())
+    with lock:
+        held.add(home)
+        try:
+            if home.startswith("/") or home.startswith("file:"):
+                path = home[len("file:"):] if home.startswith("file:") else home
+                os.makedirs(os.path.dirname(path), exist_ok=True)
+                with open(f"{path}.lock", "a") as handle:
+                    fcntl.flock(handle, fcntl.LOCK_EX)
+                    try:
+                        yield
+                    finally:
+                        fcntl.flock(handle, fcntl.LOCK_UN)
+            else:
+                yield
+        finally:
+            held.discard(home)
+
+
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
     """Load a saved scoring pipeline; a missing or partial folder fails, naming the path."""
     if not exists(spark, path):
@@ -108,20 +151,25 @@ class ModelStore:
         """The fitted preparation; prepares and writes the train and holdout sets on first use."""
         if self._prep is not None:
             return self._prep
-        if not is_complete(self.spark, self.preparation_path):
-            payments = read_table(self.spark, self.tables_dir, PAYMENTS)
-            identity = read_table(self.spark, self.tables_dir, IDENTITY)
-            joined_path = f"{self.home}/joined"
-            pp.labelled_join(payments, identity).write.mode("overwrite").parquet(joined_path)
-            prepared = pp.prepare_joined(self.spark.read.parquet(joined_path))
-            prepared.model.write().overwrite().save(self.preparation_path)
-            keep = ["TransactionID", SPLIT, "isFraud", pp.WEIGHT, *pp.fx.FEATURE_COLUMNS,
-                    pp.TREE_FEATURES, pp.LINEAR_FEATURES]
-            prepared.rows.select(*keep).write.mode("overwrite").parquet(self.sets_path)
-            mark_complete(self.spark, self.preparation_path)
+        with artifact_lock(self.home):
+            if not is_complete(self.spark, self.preparation_path):
+                self._write_preparation()
         self._prep = PipelineModel.load(self.preparation_path)
         return self._prep
 
+    def _write_preparation(self) -> None:
+        """Join once to a written table, fit the preparation on it, and write both prepared splits."""
+        payments = read_table(self.spark, self.tables_dir, PAYMENTS)
+        identity = read_table(self.spark, self.tables_dir, IDENTITY)
+        joined_path = f"{self.home}/joined"
+        pp.labelled_join(payments, identity).write.mode("overwrite").parquet(joined_path)
+        prepared = pp.prepare_joined(self.spark.read.parquet(joined_path))
+        prepared.model.write().overwrite().save(self.preparation_path)
+        keep = ["TransactionID", SPLIT, "isFraud", pp.WEIGHT, *pp.fx.FEATURE_COLUMNS,
+                pp.TREE_FEATURES, pp.LINEAR_FEATURES]
+        prepared.rows.select(*keep).write.mode("overwrite").parquet(self.sets_path)
+        mark_complete(self.spark, self.preparation_path)
+
     def state(self) -> pp.PreparationState:
         return self.preparation().stages[0].get_state()
 
@@ -148,6 +196,14 @@ class ModelStore:
         The train rows with both layouts are persisted once; each model reads
         its own layout from that cache, and the cache is released after fitting.
         """
+        self.preparation()
+        with artifact_lock(self.home):
+            self._fit_missing(names)
+        if tr.TUNED_FOREST in names:
+            self.tuning()
+        return {n: CLASSIFIER_TYPES[n].load(self.classifier_path(n)) for n in names}
+
+    def _fit_missing(self, names: list[str]) -> None:
         missing = [n for n in names
                    if n != tr.TUNED_FOREST and not is_complete(self.spark, self.classifier_path(n))]
         if missing:
@@ -161,9 +217,6 @@ class ModelStore:
                     mark_complete(self.spark, self.classifier_path(n))
             finally:
                 train.unpersist()
-        if tr.TUNED_FOREST in names:
-            self.tuning()
-        return {n: CLASSIFIER_TYPES[n].load(self.classifier_path(n)) for n in names}
 
     # Tuning ------------------------------------------------------------------------
 
@@ -173,26 +226,32 @@ class ModelStore:
 
     def tuning(self) -> DataFrame:
         """The cross-validated grid (one row per point); fits it and the best forest on first use."""
-        if not is_complete(self.spark, self.tuning_path):
-            train = self.train_set("tree").withColumn("fold", tr.fold_column()).persist()
-            try:
-                result = tr.tune_forest(train)
-            finally:
-                train.unpersist()
-            best = result.model.bestModel
-            best.write().overwrite().save(self.classifier_path(tr.TUNED_FOREST))
-            mark_complete(self.spark, self.classifier_path(tr.TUNED_FOREST))
-            rows = [(int(p["numTrees"]), int(p["maxDepth"]), int(p["minInstancesPerNode"]),
-                     float(p["subsamplingRate"]), float(m), i == result.best_index)
-                    for i, (p, m) in enumerate(zip(result.grid, result.avg_metrics))]
-            grid = self.spark.createDataFrame(
-                rows, "numTrees int, maxDepth int, minInstancesPerNode int, subsamplingRate double, "
-                      "avg_pr_auc double, is_best boolean")
-            grid.coalesce(1).write.mode("overwrite").parquet(f"{self.tuning_path}/grid")
-            mark_complete(self.spark, self.tuning_path)
-            self.deploy(tr.TUNED_FOREST)
+        self.preparation()
+        with artifact_lock(self.home):
+            if not is_complete(self.spark, self.tuning_path):
+                self._tune()
         return self.spark.read.parquet(f"{self.tuning_path}/grid")
 
+    def _tune(self) -> None:
+        """Cross-validate the forest grid, save the refitted best forest and the grid, and deploy it."""
+        train = self.train_set("tree").withColumn("fold", tr.fold_column()).persist()
+        try:
+            result = tr.tune_forest(train)
+        finally:
+            train.unpersist()
+        best = result.model.bestModel
+        best.write().overwrite().save(self.classifier_path(tr.TUNED_FOREST))
+        mark_complete(self.spark, self.classifier_path(tr.TUNED_FOREST))
+        rows = [(int(p["numTrees"]), int(p["maxDepth"]), int(p["minInstancesPerNode"]),
+                 float(p["subsamplingRate"]), float(m), i == result.best_index)
+                for i, (p, m) in enumerate(zip(result.grid, result.avg_metrics))]
+        grid = self.spark.createDataFrame(
+            rows, "numTrees int, maxDepth int, minInstancesPerNode int, subsamplingRate double, "
+                  "avg_pr_auc double, is_best boolean")
+        grid.coalesce(1).write.mode("overwrite").parquet(f"{self.tuning_path}/grid")
+        mark_complete(self.spark, self.tuning_path)
+        self.deploy(tr.TUNED_FOREST)
+
     # Scoring pipelines ---------------------------------------------------------------
 
     def scoring_pipeline(self, name: str) -> PipelineModel:
@@ -226,5 +285,8 @@ class ModelStore:
     def deployed(self) -> PipelineModel:
         """The deployed scoring pipeline; the default forest is deployed when none is yet."""
         if not is_complete(self.spark, self.deployed_path):
-            self.deploy(tr.FOREST)
+            self.classifiers([tr.FOREST])
+            with artifact_lock(self.home):
+                if not is_complete(self.spark, self.deployed_path):
+                    self.deploy(tr.FOREST)
         return load_pipeline(self.spark, self.deployed_path)
