@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.features import UNKNOWN
+from riskloom.functions.sql_text import ident, number_literal, string_literal
 from riskloom.operators.ranking import lower_medians
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.FloatType, T.DoubleType)
@@ -59,29 +60,21 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*normalized_names(df.columns))
 
 
-def null_shares(df: DataFrame) -> DataFrame:
-    """One row per column: position, column_name, null_count, null_share (SQL nulls only; NaN is a value)."""
+def null_counts(df: DataFrame) -> DataFrame:
+    """(rows, position, column_name, null_count) per column from one aggregation, unpivoted JVM-side."""
     columns = df.columns
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(columns)],
-    )
-    rows = F.col("_rows")
-    entries = F.array(*[
-        F.struct(
-            F.lit(i + 1).alias("position"),
-            F.lit(c).alias("column_name"),
-            (rows - F.col(f"_nn{i}")).alias("null_count"),
-        )
+    counts = df.selectExpr("count(1) AS _rows", *[f"count({ident(c)}) AS _nn{i}" for i, c in enumerate(columns)])
+    entries = ", ".join(
+        f"named_struct('position', {i + 1}, 'column_name', {string_literal(c)}, 'null_count', _rows - _nn{i})"
         for i, c in enumerate(columns)
-    ])
-    long = counts.select(rows, F.inline(entries))
-    return long.select(
-        "position",
-        "column_name",
-        "null_count",
-        F.when(rows > 0, F.col("null_count") / rows).alias("null_share"),
     )
+    return counts.selectExpr("_rows AS rows", f"inline(array({entries}))")
+
+
+def null_shares(df: DataFrame) -> DataFrame:
+    """One row per column: position, column_name, null_count, null_share (SQL nulls only; NaN is a value)."""
+    return null_counts(df).selectExpr(
+        "position", "column_name", "null_count", "CASE WHEN rows > 0 THEN null_count / rows END AS null_share")
 
 
 @dataclass
@@ -131,20 +124,20 @@ def fill_defaults(df: DataFrame, nan_to_null: bool = False) -> DataFrame:
     """
     out = []
     for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
+        c, t = ident(f.name), f.dataType.simpleString()
         if isinstance(f.dataType, FLOAT_TYPES):
             if nan_to_null:
-                expr = F.when(F.isnan(c), F.lit(None)).otherwise(F.coalesce(c, F.lit(0).cast(f.dataType)))
+                expr = f"CASE WHEN isnan({c}) THEN CAST(NULL AS {t}) ELSE coalesce({c}, CAST(0 AS {t})) END"
             else:
-                expr = F.coalesce(F.nanvl(c, F.lit(None).cast(f.dataType)), F.lit(0).cast(f.dataType))
+                expr = f"coalesce(nanvl({c}, CAST(NULL AS {t})), CAST(0 AS {t}))"
         elif isinstance(f.dataType, NUMERIC_TYPES):
-            expr = F.coalesce(c, F.lit(0).cast(f.dataType))
+            expr = f"coalesce({c}, CAST(0 AS {t}))"
         elif isinstance(f.dataType, T.StringType):
-            expr = F.coalesce(c, F.lit(UNKNOWN))
+            expr = f"coalesce({c}, {string_literal(UNKNOWN)})"
         else:
             expr = c
-        out.append(expr.cast(f.dataType).alias(f.name))
-    return df.select(*out)
+        out.append(f"{expr} AS {c}")
+    return df.selectExpr(*out)
 
 
 @dataclass
@@ -158,17 +151,16 @@ class Medians:
         """Replace null and NaN by the median, keeping each column's type."""
         exprs = []
         for f in df.schema.fields:
-            c = F.col(f"`{f.name}`")
+            c, t = ident(f.name), f.dataType.simpleString()
             if f.name not in self.values:
                 exprs.append(c)
                 continue
-            median = F.lit(self.values[f.name]).cast(f.dataType)
+            median = number_literal(self.values[f.name], t)
             if isinstance(f.dataType, FLOAT_TYPES):
-                filled = F.coalesce(F.nanvl(c, F.lit(None).cast(f.dataType)), median)
+                exprs.append(f"coalesce(nanvl({c}, CAST(NULL AS {t})), {median}) AS {c}")
             else:
-                filled = F.coalesce(c, median)
-            exprs.append(filled.alias(f.name))
-        return df.select(*exprs)
+                exprs.append(f"coalesce({c}, {median}) AS {c}")
+        return df.selectExpr(*exprs)
 
 
 def fit_medians(train: DataFrame, columns: list[str], exact: bool = True,
@@ -203,7 +195,11 @@ def fit_medians(train: DataFrame, columns: list[str], exact: bool = True,
 
 def missing_counts_by(df: DataFrame, columns: list[str], by: str) -> DataFrame:
     """Per value of ``by``: how many rows are null or NaN in each column (one pass)."""
-    return df.groupBy(by).agg(
-        *[F.sum(F.when(is_missing(df, c), 1).otherwise(0)).cast("bigint").alias(f"_f{i}")
-          for i, c in enumerate(columns)]
-    )
+    def missing(c: str) -> str:
+        if isinstance(df.schema[c].dataType, FLOAT_TYPES):
+            return f"({ident(c)} IS NULL OR isnan({ident(c)}))"
+        return f"({ident(c)} IS NULL)"
+
+    flags = df.selectExpr(ident(by), *[f"CAST({missing(c)} AS BIGINT) AS _f{i}" for i, c in enumerate(columns)])
+    sums = flags.groupBy(by).agg({f"_f{i}": "sum" for i in range(len(columns))})
+    return sums.selectExpr(ident(by), *[f"CAST(`sum(_f{i})` AS BIGINT) AS _f{i}" for i in range(len(columns))])

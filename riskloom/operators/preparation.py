@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import features as fx
 from riskloom.functions.split import SPLIT, TRAIN, split_label
+from riskloom.functions.sql_text import ident, number_literal, string_literal
 from riskloom.operators import cleaning as cl
 from riskloom.operators.joins import join_identity
 from riskloom.operators.profiling import fit_class_weights, weight_column
@@ -106,18 +107,17 @@ class TrainedColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         present = set(dataset.columns)
         exprs = []
         for name, sql_type in st.columns:
-            c = F.col(f"`{name}`").try_cast(sql_type) if name in present else F.lit(None).cast(sql_type)
+            c = f"TRY_CAST({ident(name)} AS {sql_type})" if name in present else f"CAST(NULL AS {sql_type})"
             if sql_type == "string":
-                c = F.coalesce(c, F.lit(fx.UNKNOWN))
+                c = f"coalesce({c}, {string_literal(fx.UNKNOWN)})"
             elif name in st.medians:
-                median = F.lit(st.medians[name]).cast(sql_type)
                 if sql_type in ("float", "double"):
-                    c = F.nanvl(c, F.lit(None).cast(sql_type))
-                c = F.coalesce(c, median)
-            exprs.append(c.alias(name))
+                    c = f"nanvl({c}, CAST(NULL AS {sql_type}))"
+                c = f"coalesce({c}, {number_literal(st.medians[name], sql_type)})"
+            exprs.append(f"{c} AS {ident(name)}")
         trained = set(st.names)
-        others = [F.col(f"`{c}`") for c in dataset.columns if c not in trained and c not in st.dropped]
-        return dataset.select(*exprs, *others)
+        others = [ident(c) for c in dataset.columns if c not in trained and c not in st.dropped]
+        return dataset.selectExpr(*exprs, *others)
 
 
 class FraudFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):

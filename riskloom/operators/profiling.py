@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.split import HOLDOUT, SPLIT, TRAIN
-from riskloom.operators.cleaning import NUMERIC_TYPES
+from riskloom.functions.sql_text import ident
+from riskloom.operators.cleaning import NUMERIC_TYPES, null_counts
 
 LABEL = "isFraud"
 
@@ -49,15 +50,11 @@ def column_stats(df: DataFrame) -> DataFrame:
     """
     entries = []
     for i, f in enumerate(df.schema.fields):
-        c = F.col(f"`{f.name}`")
-        kind = _kind(f)
-        entries.append(F.struct(
-            F.lit(i).alias("i"),
-            (c.cast("double") if kind == "numeric" else F.lit(None).cast("double")).alias("d"),
-            (c if kind == "string" else F.lit(None).cast("string")).alias("s"),
-            c.isNotNull().alias("nn"),
-        ))
-    long = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+        c, kind = ident(f.name), _kind(f)
+        d = f"CAST({c} AS DOUBLE)" if kind == "numeric" else "CAST(NULL AS DOUBLE)"
+        t = c if kind == "string" else "CAST(NULL AS STRING)"
+        entries.append(f"named_struct('i', {i}, 'd', {d}, 's', {t}, 'nn', {c} IS NOT NULL)")
+    long = df.selectExpr(f"inline(array({', '.join(entries)}))")
     agg = long.groupBy("i").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("nn").alias("count"),
         F.avg("d").alias("mean"), F.stddev_samp("d").alias("stddev"),
@@ -85,15 +82,15 @@ def summary_stats(df: DataFrame) -> DataFrame:
                         "str_min", "str_max")
 
 
-def _row_hash(df: DataFrame) -> Column:
+def _row_hash(df: DataFrame) -> str:
     """64-bit hash of a whole row; equal rows (NaN equal to NaN, -0.0 to 0.0) hash equally."""
     parts = []
     for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
+        c = ident(f.name)
         if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
-            c = F.when(c == 0, F.lit(0.0).cast(f.dataType)).otherwise(c)
+            c = f"CASE WHEN {c} = 0 THEN CAST(0 AS {f.dataType.simpleString()}) ELSE {c} END"
         parts.append(c)
-    return F.xxhash64(*parts)
+    return f"xxhash64({', '.join(parts)})"
 
 
 def duplicate_count(df: DataFrame, dataset: str) -> DataFrame:
@@ -104,7 +101,7 @@ def duplicate_count(df: DataFrame, dataset: str) -> DataFrame:
     another row, so only rows with a repeated hash, the copies plus rare
     collisions, are grouped by their full contents.
     """
-    hashed = df.withColumn("_h", _row_hash(df))
+    hashed = df.selectExpr("*", f"{_row_hash(df)} AS _h")
     per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n"))
     singles = per_hash.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
@@ -125,17 +122,7 @@ def duplicate_count(df: DataFrame, dataset: str) -> DataFrame:
 
 
 def _missing_long(df: DataFrame) -> DataFrame:
-    columns = df.columns
-    counts = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.col(f"`{c}`")).alias(f"_nn{i}") for i, c in enumerate(columns)],
-    )
-    entries = F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"),
-                 (F.col("_rows") - F.col(f"_nn{i}")).alias("missing"))
-        for i, c in enumerate(columns)
-    ])
-    return counts.select(F.col("_rows").alias("rows"), F.inline(entries))
+    return null_counts(df).withColumnRenamed("null_count", "missing")
 
 
 def missing_report(df: DataFrame) -> DataFrame:

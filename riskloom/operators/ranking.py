@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import ident
 from riskloom.session import work_dir
 
 BLOCK = "_block"
@@ -73,11 +74,9 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
 
     One explode and one partially aggregated shuffle for all columns together.
     """
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("column_index"), F.col(c).cast("double").alias("value"))
-                  for i, c in enumerate(columns)])
-    ).alias("pair")
-    long = df.select(pairs).select("pair.column_index", "pair.value")
+    entries = ", ".join(
+        f"named_struct('column_index', {i}, 'value', CAST({ident(c)} AS DOUBLE))" for i, c in enumerate(columns))
+    long = df.selectExpr(f"inline(array({entries}))")
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
     return long.groupBy("column_index", "value").agg(F.count(F.lit(1)).alias("n"))
 

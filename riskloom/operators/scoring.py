@@ -11,9 +11,10 @@ from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sql_text import ident
 from riskloom.operators.preparation import PreparationState, TrainedColumns
 from riskloom.operators.scored_reports import FRAUD, LEGITIMATE, LABEL_COLUMN, PREDICTION, PROBABILITY
 
@@ -28,24 +29,18 @@ def state_of(model: PipelineModel) -> PreparationState:
     raise ValueError("the pipeline has no trained-columns stage")
 
 
-def serving_inputs(df: DataFrame, state: PreparationState, lookup: Callable[[str], Column],
-                   given: dict[str, Column] | None = None) -> DataFrame:
-    """Add every trained column: ``given`` expressions first, else the text ``lookup(name)``.
+def serving_inputs(df: DataFrame, state: PreparationState, lookup: Callable[[str], str]) -> DataFrame:
+    """Add every trained column the input lacks, as the SQL text ``lookup(name)`` (for example a map lookup).
 
     Time and amount that are absent or null become 0, as the service does;
     every other gap is left for the pipeline to fill from the training state.
+    One ``selectExpr`` builds the whole projection, however wide the model is.
     """
-    given = dict(given or {})
-    cols = {}
-    for name, _ in state.columns:
-        if name in df.columns:
-            continue
-        cols[name] = given.pop(name) if name in given else lookup(name)
-    out = df.withColumns(cols) if cols else df
-    for name in SERVING_ZERO_FILL:
-        if name in out.columns:
-            out = out.withColumn(name, F.coalesce(F.col(name).try_cast("double"), F.lit(0)))
-    return out
+    added = [f"{lookup(name)} AS {ident(name)}" for name, _ in state.columns if name not in df.columns]
+    out = df.selectExpr("*", *added) if added else df
+    zero = {name: F.coalesce(F.col(name).try_cast("double"), F.lit(0)) for name in SERVING_ZERO_FILL
+            if name in out.columns}
+    return out.withColumns(zero) if zero else out
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:

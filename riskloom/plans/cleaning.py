@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.split import HOLDOUT, SPLIT, SPLIT_BUCKET_SQL, TRAIN, split_label
+from riskloom.functions.sql_text import number_literal, string_literal
 from riskloom.operators import cleaning as cl
 from riskloom.operators.joins import join_identity
 from riskloom.operators.preparation import PROTECTED
@@ -86,12 +87,12 @@ def impute_split(df: DataFrame, exact: bool = True, exclude: tuple[str, ...] = (
     train = df.where(F.col(SPLIT) == TRAIN)
     medians = cl.fit_medians(train, columns, exact=exact)
     counts = cl.missing_counts_by(df, columns, SPLIT)
-    entries = F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(c).alias("column_name"), F.lit(medians.values[c]).alias("median"),
-                 F.col(f"_f{i}").alias("filled"))
+    entries = ", ".join(
+        f"named_struct('i', {i}, 'column_name', {string_literal(c)}, "
+        f"'median', {number_literal(medians.values[c], 'double')}, 'filled', _f{i})"
         for i, c in enumerate(columns)
-    ])
-    long = counts.select(SPLIT, F.inline(entries))
+    )
+    long = counts.selectExpr(SPLIT, f"inline(array({entries}))")
     report = long.groupBy("i", "column_name", "median").agg(
         F.coalesce(F.sum(F.when(F.col(SPLIT) == TRAIN, F.col("filled"))), F.lit(0)).cast("bigint").alias("filled_train"),
         F.coalesce(F.sum(F.when(F.col(SPLIT) == HOLDOUT, F.col("filled"))), F.lit(0)).cast("bigint").alias("filled_holdout"),

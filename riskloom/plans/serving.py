@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import UNKNOWN
+from riskloom.functions.sql_text import string_literal
 from riskloom.operators.cleaning import fill_defaults
 from riskloom.operators.joins import join_identity
 from riskloom.operators.ranking import positions
@@ -54,7 +55,7 @@ def prediction_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 def record_inputs(records: DataFrame, state) -> DataFrame:
     """Valid records as model inputs: declared fields typed, extras from the record, ID to score under."""
     inputs = records.withColumn(KEY, F.col("score_id"))
-    return serving_inputs(inputs, state, lambda name: F.col(rq.FIELDS)[name])
+    return serving_inputs(inputs, state, lambda name: f"{rq.FIELDS}[{string_literal(name)}]")
 
 
 def score_request_records(requests: DataFrame, model, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -100,7 +101,7 @@ def align_numerics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_uploads(uploads: DataFrame, model) -> DataFrame:
     """Score every data line of uploaded CSV files; cells are cast to the model's types, gaps filled."""
     lines = up.with_row_ids(up.data_lines(uploads))
-    inputs = serving_inputs(lines, state_of(model), up.cell)
+    inputs = serving_inputs(lines, state_of(model), up.cell_sql)
     return score(model, inputs, [up.UPLOAD_ID, up.LINE_NO, up.LINE, KEY])
 
 
