@@ -193,8 +193,9 @@ class ModelStore:
     def classifiers(self, names: list[str]) -> dict:
         """Fitted classifiers by name; missing ones are fitted over one persisted train set.
 
-        The train rows with both layouts are persisted once; each model reads
-        its own layout from that cache, and the cache is released after fitting.
+        The train rows with the layouts the missing models need are persisted
+        once; each model reads its own layout from that cache, and the cache
+        is released after fitting.
         """
         self.preparation()
         with artifact_lock(self.home):
@@ -207,8 +208,8 @@ class ModelStore:
         missing = [n for n in names
                    if n != tr.TUNED_FOREST and not is_complete(self.spark, self.classifier_path(n))]
         if missing:
-            train = self.sets().where(F.col(SPLIT) == TRAIN).select(
-                "TransactionID", "isFraud", pp.WEIGHT, pp.TREE_FEATURES, pp.LINEAR_FEATURES).persist()
+            layouts = sorted({pp.TREE_FEATURES if tr.LAYOUTS[n] == "tree" else pp.LINEAR_FEATURES for n in missing})
+            train = self.sets().where(F.col(SPLIT) == TRAIN).select("isFraud", pp.WEIGHT, *layouts).persist()
             try:
                 for n in missing:
                     layout = pp.TREE_FEATURES if tr.LAYOUTS[n] == "tree" else pp.LINEAR_FEATURES
