@@ -20,12 +20,15 @@ from riskloom.session import work_dir
 BLOCK = "_block"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _range_partition(df: DataFrame, num_partitions: int | None, *cols: Column) -> DataFrame:
+    """Range-partition on ``cols``; without a count, AQE sizes the partitions to the data.
+
+    AQE only merges neighbouring ranges, so partition numbers stay in range
+    order, which is all the block offsets rely on.
+    """
     if num_partitions:
-        return num_partitions
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
+        return df.repartitionByRange(num_partitions, *cols)
+    return df.repartitionByRange(*cols)
 
 
 def running_totals(
@@ -43,9 +46,8 @@ def running_totals(
     sums and the rows they are added to.
     """
     work_dir(df.sparkSession)
-    n = _partitions(df, num_partitions)
     ranged = (
-        df.repartitionByRange(n, *[F.col(g) for g in group_by], *order_by)
+        _range_partition(df, num_partitions, *[F.col(g) for g in group_by], *order_by)
         .withColumn(BLOCK, F.spark_partition_id())
         .checkpoint(eager=True)
     )
@@ -136,9 +138,8 @@ def max_before(df: DataFrame, order_by: list[Column], column: str, out: str,
     the maximum earlier inside the block from a window within the block.
     """
     work_dir(df.sparkSession)
-    n = _partitions(df, num_partitions)
     ranged = (
-        df.repartitionByRange(n, *order_by)
+        _range_partition(df, num_partitions, *order_by)
         .withColumn(BLOCK, F.spark_partition_id())
         .checkpoint(eager=True)
     )
