@@ -128,3 +128,16 @@ def test_positions_both_strategies(spark, limit):
     rows = positions(df, [F.col("k")], single_task_rows=limit).orderBy("position").collect()
     assert [r["position"] for r in rows] == list(range(43))
     assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
+
+
+@pytest.mark.parametrize("partitions", [None, 1, 4])
+def test_max_before_matches_brute_force(spark, partitions):
+    from riskloom.operators.ranking import max_before
+
+    # Keys in order with values that rise and fall, so some rows are late.
+    rows = [(k, v) for k, v in enumerate([5, 3, 8, 8, 1, 9, 2, 7, 10, 4, 6, 11])]
+    df = spark.createDataFrame(rows, "k int, v int")
+    got = {r["k"]: r["m"] for r in max_before(df, [F.col("k")], "v", "m", partitions).collect()}
+    for k, _ in rows:
+        earlier = [v for j, v in rows if j < k]
+        assert got[k] == (max(earlier) if earlier else None)
