@@ -23,9 +23,9 @@ from riskloom.llm.work import written
 _TOKEN = re.compile(r"[^\W\d_]+|[#*$%&|<>]+")
 FOLDS = 5
 #: Labelled rows used for fitting, at most; taken in the order of a hash of their ids.
-FIT_ROWS = 12_000
+FIT_ROWS = 8_000
 #: Word features for each category.
-FEATURES = 300
+FEATURES = 150
 #: A feature's value reaches 1 if it makes up this share of a text.
 FULL_SHARE = 0.02
 
@@ -67,19 +67,24 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, steps: int = 400) -> np.ndarray:
-    """Weights and, last, the bias of a logistic model with balanced classes, by accelerated gradient descent."""
+def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int = 12) -> np.ndarray:
+    """Weights and, last, the bias of a logistic model with balanced classes, by damped Newton steps."""
     x = np.hstack([x, np.ones((len(x), 1))])
+    weights = np.zeros(x.shape[1])
     if not 0 < y.sum() < len(y):
-        return np.append(np.zeros(x.shape[1] - 1), 30.0 if len(y) and y[0] else -30.0)
+        weights[-1] = 30.0 if len(y) and y[0] else -30.0
+        return weights
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 / (len(y) - y.sum()))
-    # The largest curvature of the loss bounds the step.
-    step = 1 / (0.25 * (share * (x**2).sum(axis=1)).sum() + penalty)
-    weights = ahead = np.zeros(x.shape[1])
-    for k in range(steps):
-        slope = x.T @ (share * (_sigmoid(x @ ahead) - y)) + penalty * ahead
-        weights, before = ahead - step * slope, weights
-        ahead = weights + k / (k + 3) * (weights - before)
+    ridge = penalty * np.eye(x.shape[1])
+    loss = lambda w: share @ np.logaddexp(0, np.where(y == 1, -1, 1) * (x @ w)) + w @ ridge @ w / 2
+    for _ in range(steps):
+        p = _sigmoid(x @ weights)
+        slope = x.T @ (share * (p - y)) + ridge @ weights
+        move = np.linalg.solve((x * (share * p * (1 - p))[:, None]).T @ x + ridge, slope)
+        size = next((k for k in (1, 0.5, 0.25, 0.1, 0.01) if loss(weights - k * move) < loss(weights)), 0)
+        if not size:
+            break
+        weights = weights - size * move
     return weights
 
 
@@ -113,18 +118,20 @@ def fit_chain(x: np.ndarray, labels: np.ndarray, folds: np.ndarray, categories:
 
 def _choose_features(labelled: DataFrame, categories: list[str], features: int) -> list[str]:
     """The features whose share of documents differs most surely between a category's rows and the others."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: dict[str, np.ndarray] = {}
+            counts = [Counter() for _ in range(1 + len(categories))]
             for text, *flags in zip(*(c.to_pylist() for c in batch.columns)):
-                add = np.array([1, *flags])
-                for f in {f for token in _tokens(text) for f in _features(token)}:
-                    counts[f] = counts.get(f, 0) + add
-            columns = np.array(list(counts.values()), np.int64).reshape(-1, 1 + len(categories)).T
-            yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), *map(pa.array, columns)], ["feature", "n", *categories])
+                found = {f for token in _tokens(text) for f in _features(token)}
+                for count, flag in zip(counts, (1, *flags)):
+                    if flag:
+                        count.update(found)
+            columns = [[c[f] for f in counts[0]] for c in counts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(counts[0]), pa.string()), *(pa.array(c, pa.int64()) for c in columns)], ["feature", "n", *categories])
 
     schema = "feature string, n long, " + ", ".join(f"`{c}` long" for c in categories)
-    counts = written(labelled.select("text", *categories).mapInArrow(count, schema).groupBy("feature").agg(
+    counts = written(labelled.select("text", *categories).mapInArrow(counted, schema).groupBy("feature").agg(
         *[F.sum(c).alias(c) for c in ("n", *categories)]).where("n >= 3"), "features")
     rows, *flagged = labelled.agg(F.count(F.lit(1)), *[F.sum(c) for c in categories]).first()
     chosen: dict[str, None] = {}
