@@ -79,7 +79,8 @@ def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's token ids to ORC, and list their places and checksums as read back."""
     path = run_path(spark, "llm", "token_files")
     token_files.write_tokens(read_table(spark, tables_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"))
-    return token_files.checksums(token_files.with_starts(token_files.read_tokens(spark, path)))
+    stored = token_files.read_tokens(spark, path)
+    return token_files.with_starts(token_files.checksums(stored), stored).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ RULES = (
     Rule("mean_word_chars", 2.5, 10.0),
     Rule("symbols_per_word", None, 0.1),
     Rule("letter_word_share", 0.8, None),
-    Rule("stop_word_share", 0.06, None),
+    Rule("stop_word_share", 0.03, None),
     Rule("repeated_line_share", None, 0.5),
 )
 

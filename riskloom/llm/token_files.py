@@ -56,25 +56,30 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMA).orc(path)
 
 
-def with_starts(tokens: DataFrame) -> DataFrame:
-    """Add ``start``: the number of ids of all documents before this one, from one sum for each file."""
-    parts = tokens.groupBy(F.col("part").alias("_part")).agg(F.sum("n_tokens").alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    return tokens.join(offsets, F.col("part") == F.col("_part")).withColumn(
-        "start", F.col("_before") + F.col("part_start")).drop("_part", "_before")
-
-
 def checksums(tokens: DataFrame) -> DataFrame:
-    """(doc_id, start, n_tokens, ids_crc32) of tokens with starts; the CRC is over unsigned little-endian 32-bit ids."""
+    """Replace ``ids`` by ``ids_crc32``, their CRC as unsigned little-endian 32-bit integers, and count them anew."""
+    kept = ["doc_id", "part", "part_start"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(2)
+            lists = batch.column("ids")
             ends = lists.offsets.to_numpy()
             ids = memoryview(np.ascontiguousarray(lists.values.to_numpy(), "<i4")).cast("B")
             crcs = [zlib.crc32(ids[4 * a:4 * b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(np.diff(ends).astype(np.int64)), pa.array(crcs, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"])
+                [*map(batch.column, kept), pa.array(np.diff(ends).astype(np.int64)), pa.array(crcs, pa.int64())],
+                [*kept, "n_tokens", "ids_crc32"])
+
+    return tokens.select(*kept, "ids").mapInArrow(run, "doc_id long, part int, part_start long, n_tokens long, ids_crc32 long")
 
-    return tokens.select("doc_id", "start", "ids").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+def with_starts(tokens: DataFrame, totals: DataFrame) -> DataFrame:
+    """Replace ``part`` and ``part_start`` by ``start``, the number of ids of all documents before this one.
+
+    ``totals`` are the stored tokens, of which one sum for each file is taken.
+    """
+    parts = totals.groupBy(F.col("part").alias("_part")).agg(F.sum("n_tokens").alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    placed = tokens.join(offsets, F.col("part") == F.col("_part"))
+    return placed.withColumn("start", F.col("_before") + F.col("part_start")).drop("_part", "_before", "part", "part_start")

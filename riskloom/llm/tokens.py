@@ -43,6 +43,9 @@ class WordCacheEncoder(dict):
         self.max_words = max_words
         self._letters = _LetterPieces(self._pieces)
         self._leads = {lead: self._lead(lead) for lead in (" ", "\n")}
+        # Punctuation that the tokenizer splits off a word, with its ids.
+        self._ends = {end: np.array(self._ids(last), "<u4").tobytes() for end in ".,;:!?"
+                      for *word, (last, _) in [self._pieces(" x" + end)] if len(word) == 1}
 
     def _pieces(self, text: str) -> list:
         normalizer = self.tokenizer.normalizer
@@ -58,6 +61,8 @@ class WordCacheEncoder(dict):
 
     def __missing__(self, unit: str) -> bytes:
         lead, word = unit[:1], unit[1:]
+        if unit[-1:] in self._ends and word[:-1].isalpha() and max(word) < _LATIN1_END:
+            return self[unit[:-1]] + self._ends[unit[-1]]
         if lead in self._leads and word.isalpha() and max(word) < _LATIN1_END:
             before, prefix = self._leads[lead]
             ids = before + self._ids(prefix + "".join(map(self._letters.__getitem__, word)))
