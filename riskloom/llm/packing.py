@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.tokens import encoder
+from riskloom.llm.tokens import encoder, slices
 from riskloom.llm.work import written
 
 SEQUENCE_TOKENS = 1024
@@ -28,20 +28,22 @@ BLOCK_TOKENS = 1 << 20
 _IN_BLOCK = 24  # bits of a sequence id that number the sequences of a block
 
 
-def tokenized(documents: DataFrame, tokenizer_file: str, id_column: str, text: str, source: str, end_id: int) -> DataFrame:
-    """(id, source, part, queued, tokens, ids): each whole text's ids and ``end_id``, and its place in its part's queue."""
+def tokenized(documents: DataFrame, tokenizer_file: str, id_column: str, text: str, source: str, end_id: int, kind: str) -> DataFrame:
+    """(id, source, part, queued, tokens, ids): each whole text's ids and ``end_id``, and its place in its part's queue.
+
+    ``kind`` is the number type of the stored ids.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, queued = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), {}
-        end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
-            ids = [encode(t.as_py()) + end for t in batch.column(1)]
+        for batch in slices(batches):
+            ids = [np.append(np.frombuffer(encode(t.as_py()), "<u4"), end_id).astype(kind) for t in batch.column(1)]
             places = []
             for name, own in zip(batch.column(2).to_pylist(), ids):
                 places.append(queued.get(name, 0))
-                queued[name] = places[-1] + len(own) // 4
+                queued[name] = places[-1] + len(own)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array([part] * len(ids), pa.int32()), pa.array(places, pa.int64()),
-                 pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],
+                 pa.array(list(map(len, ids)), pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())],
                 ["id", "source", "part", "queued", "tokens", "ids"])
 
     rows = documents.select(
@@ -49,15 +51,15 @@ def tokenized(documents: DataFrame, tokenizer_file: str, id_column: str, text: s
     return rows.mapInArrow(run, "id long, source string, part int, queued long, tokens long, ids binary")
 
 
-def _dealt(blocks: int, piece: int):
+def _dealt(blocks: int, piece: int, width: int):
     """Cut documents into pieces of at most ``piece`` tokens and give each the block that its place in the queue falls into."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out = []
             for row in batch.to_pylist():
                 for start in range(0, row["tokens"], piece):
                     at = row["at"] + start
-                    ids = row["ids"][4 * start:4 * (start + piece)]
+                    ids = row["ids"][width * start:width * (start + piece)]
                     out.append((at * blocks // row["total"], row["queue"], at, row["total"], row["id"], start, row["tokens"], ids))
             names = ["block", "queue", "at", "total", "id", "start", "tokens", "ids"]
             kinds = [*[pa.int64()] * 7, pa.binary()]
@@ -103,7 +105,10 @@ def pack(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", t
     piece. Only the last sequence of a block may be short. A null source is a
     source of its own; repeated rows are packed as often as they come.
     """
-    coded = written(tokenized(documents, tokenizer_file, id_column, text, source, end_id), "tokens")
+    # Two bytes hold the ids of most vocabularies, which halves what is stored and shuffled.
+    kind = "<u2" if max(end_id, encoder(tokenizer_file).tokenizer.get_vocab_size()) < 1 << 16 else "<u4"
+    width = np.dtype(kind).itemsize
+    coded = written(tokenized(documents, tokenizer_file, id_column, text, source, end_id, kind), "tokens")
     parts = coded.groupBy("source", "part").agg(F.sum("tokens").alias("n"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     queues = written(parts.select(
@@ -115,26 +120,26 @@ def pack(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", t
     placed = coded.join(queues, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part"))).select(
         "queue", "id", "tokens", "ids", "total", (F.col("_before") + F.col("queued")).alias("at"))
     pieces = placed.mapInArrow(
-        _dealt(blocks, sequence_tokens),
+        _dealt(blocks, sequence_tokens, width),
         "block long, queue long, at long, total long, id long, start long, tokens long, ids binary")
 
     def fill(table: pa.Table) -> pa.Table:
         table = table.sort_by([("queue", "ascending"), ("at", "ascending")])
-        ids = table["ids"].to_pylist()
+        ids = [np.frombuffer(i, kind).astype("<u4") for i in table["ids"].to_pylist()]
         rows, totals = {}, {}
         for row, (q, at, total) in enumerate(zip(*(table[c].to_pylist() for c in ("queue", "at", "total")))):
-            rows.setdefault(q, []).append((at, len(ids[row]) // 4, row))
+            rows.setdefault(q, []).append((at, len(ids[row]), row))
             totals[q] = total
         block = table["block"][0].as_py()
         doc, start, tokens = (table[c].to_pylist() for c in ("id", "start", "tokens"))
         out, place = [], 0
         for row in _windows(rows, totals, all_tokens, blocks, block, sequence_tokens * window_sequences):
-            done, n = 0, len(ids[row]) // 4
+            done, n = 0, len(ids[row])
             while done < n:
                 sequence, offset = divmod(place, sequence_tokens)
                 length = min(n - done, sequence_tokens - offset)
                 out.append((doc[row], start[row] + done, length, tokens[row], (block << _IN_BLOCK) + sequence, offset,
-                            ids[row][4 * done:4 * (done + length)]))
+                            ids[row][done:done + length].tobytes()))
                 done, place = done + length, place + length
         names = ["id", "start", "length", "tokens", "sequence_id", "offset", "ids"]
         return pa.table([pa.array(c, k) for c, k in zip(zip(*out), [*[pa.int64()] * 6, pa.binary()])], names)

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.tokens import encoder
+from riskloom.llm.tokens import encoder, slices
 
 SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 STRIPE_BYTES = 64 << 20
@@ -33,7 +33,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, id_column
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, at = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for batch in slices(batches):
             ids = [encode(t.as_py()) + end for t in batch.column(1)]
             sizes = np.fromiter((len(i) // 4 for i in ids), np.int64, len(ids))
             ends = np.cumsum(sizes)

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import re
+import string
+import struct
+from collections.abc import Iterator
 
-import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 # Unicode white space, as the tokenizers' split patterns see it.
@@ -12,6 +15,7 @@ _WHITE = "\t-\r \x85\xa0  -     　"
 _UNIT = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 # Runs and kinds of white space that need the pattern above; all other texts split at single characters.
 _IRREGULAR = ("  ", "\n\n", " \n", "\n ", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"))
+_MARKS = "".join(c for c in string.punctuation if c != "'")
 _LATIN1_END = "Ā"
 
 
@@ -43,9 +47,7 @@ class WordCacheEncoder(dict):
         self.max_words = max_words
         self._letters = _LetterPieces(self._pieces)
         self._leads = {lead: self._lead(lead) for lead in (" ", "\n")}
-        # Punctuation that the tokenizer splits off a word, with its ids.
-        self._ends = {end: np.array(self._ids(last), "<u4").tobytes() for end in ".,;:!?"
-                      for *word, (last, _) in [self._pieces(" x" + end)] if len(word) == 1}
+        self._marks = {}
 
     def _pieces(self, text: str) -> list:
         normalizer = self.tokenizer.normalizer
@@ -54,6 +56,10 @@ class WordCacheEncoder(dict):
     def _ids(self, piece: str) -> list[int]:
         return [t.id for t in self.tokenizer.model.tokenize(piece)]
 
+    @staticmethod
+    def _bytes(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _lead(self, lead: str) -> tuple[list[int], str]:
         """Ids that white space before a word gives by itself, and what it adds to the word's own piece."""
         *own, last = [p for p, _ in self._pieces(lead + "x")]
@@ -61,8 +67,13 @@ class WordCacheEncoder(dict):
 
     def __missing__(self, unit: str) -> bytes:
         lead, word = unit[:1], unit[1:]
-        if unit[-1:] in self._ends and word[:-1].isalpha() and max(word) < _LATIN1_END:
-            return self[unit[:-1]] + self._ends[unit[-1]]
+        stem = unit.rstrip(_MARKS)
+        if len(stem) < len(unit) and stem[1:].isalpha() and max(stem) < _LATIN1_END:
+            # Marks after letters are a piece of their own.
+            marks = unit[len(stem):]
+            if marks not in self._marks:
+                self._marks[marks] = self._bytes(self._ids(self._pieces("x" + marks)[-1][0]))
+            return self[stem] + self._marks[marks]
         if lead in self._leads and word.isalpha() and max(word) < _LATIN1_END:
             before, prefix = self._leads[lead]
             ids = before + self._ids(prefix + "".join(map(self._letters.__getitem__, word)))
@@ -70,7 +81,7 @@ class WordCacheEncoder(dict):
             ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
         if len(self) >= self.max_words:
             self.clear()
-        self[unit] = out = np.array(ids, "<u4").tobytes()
+        self[unit] = out = self._bytes(ids)
         return out
 
     def encode(self, text: str | None) -> bytes:
@@ -87,6 +98,13 @@ class WordCacheEncoder(dict):
         return self.tokenizer.decode(list(ids), skip_special_tokens=False)
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, so that only a few texts are held in several forms at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 _ENCODERS: dict[str, WordCacheEncoder] = {}
 
 
