@@ -108,6 +108,9 @@ class TrainedColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         exprs = []
         for name, sql_type in st.columns:
             c = f"TRY_CAST({ident(name)} AS {sql_type})" if name in present else f"CAST(NULL AS {sql_type})"
+            if name in present and sql_type in ("int", "bigint"):
+                # Tools that write gaps as floats turn whole numbers into text such as 12355.0.
+                c = f"coalesce({c}, TRY_CAST(TRY_CAST({ident(name)} AS DOUBLE) AS {sql_type}))"
             if sql_type == "string":
                 c = f"coalesce({c}, {string_literal(fx.UNKNOWN)})"
             elif name in st.medians:

@@ -110,20 +110,12 @@ def lower_medians(df: DataFrame, columns: list[str], num_partitions: int | None
     )
 
 
-# Rows that one task may number with a plain window once a count has proven the size.
-SINGLE_TASK_ROWS = 100_000
-
-
-def positions(df: DataFrame, order_by: list[Column], out: str = "position",
-              single_task_rows: int = SINGLE_TASK_ROWS) -> DataFrame:
+def positions(df: DataFrame, order_by: list[Column], out: str = "position") -> DataFrame:
     """Number rows 0, 1, ... in ``order_by`` order; rows tied on the order take consecutive numbers.
 
-    A count decides the strategy: a proven-small input is numbered by one
-    window, a larger one by ``running_totals`` with a per-row tie-breaker, so
-    that even a heavily repeated order key is spread over many tasks.
+    The numbers are running totals with a per-row tie-breaker, so that even a
+    heavily repeated order key is spread over many tasks.
     """
-    if df.count() <= single_task_rows:
-        return df.withColumn(out, (F.row_number().over(Window.orderBy(*order_by)) - 1).cast("int"))
     tagged = df.withColumns({"_tie": F.monotonically_increasing_id(), "_one": F.lit(1)})
     numbered = running_totals(tagged, [], [*order_by, F.col("_tie")], ["_one"])
     return numbered.withColumn(out, (F.col("cum__one") - 1).cast("int")).drop("_tie", "_one", "cum__one")

@@ -8,15 +8,18 @@ they do not change with partitioning.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
-    DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassifier,
+    DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.tuning import CrossValidator, CrossValidatorModel, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from riskloom.functions.split import split_bucket
 
@@ -81,19 +84,23 @@ def fold_column(key: str = "TransactionID", folds: int = FOLDS, seed: int = SEED
 
 @dataclass
 class Tuning:
-    model: CrossValidatorModel
+    model: RandomForestClassificationModel
     grid: list[dict]
     avg_metrics: list[float]
     best_index: int
 
 
-def tune_forest(train: DataFrame, parallelism: int = PARALLELISM) -> Tuning:
+def tune_forest(train: DataFrame, known: dict[tuple[int, int], float] | None = None,
+                save: Callable[[int, int, float], None] = lambda point, fold, score: None,
+                parallelism: int = PARALLELISM) -> Tuning:
     """5-fold cross-validation of the forest grid on mean unweighted PR-AUC; the best is refitted on all rows.
 
-    ``train`` must carry a ``fold`` column (see ``fold_column``). Ties go to
-    the first grid point in grid order.
+    ``train`` must carry a ``fold`` column (see ``fold_column``). All fits go
+    through one pool, longest first. ``save`` gets each score as soon as it is
+    there; scores passed in ``known``, by grid point and fold, aren't fitted
+    again. Ties go to the first grid point in grid order.
     """
-    forest = _common(RandomForestClassifier(maxBins=MAX_BINS, seed=SEED, maxMemoryInMB=TREE_MEMORY_MB))
+    forest = _common(RandomForestClassifier(maxBins=MAX_BINS, seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True))
     grid = (ParamGridBuilder()
             .addGrid(forest.numTrees, GRID_TREES)
             .addGrid(forest.maxDepth, GRID_DEPTH)
@@ -101,10 +108,19 @@ def tune_forest(train: DataFrame, parallelism: int = PARALLELISM) -> Tuning:
             .addGrid(forest.subsamplingRate, GRID_SUBSAMPLING)
             .build())
     evaluator = BinaryClassificationEvaluator(labelCol=LABEL, metricName="areaUnderPR")
-    cv = CrossValidator(estimator=forest, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=FOLDS, seed=SEED, parallelism=parallelism, foldCol="fold")
-    model = cv.fit(train)
-    metrics = list(model.avgMetrics)
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+    scores = dict(known or {})
+
+    def run(fit_of: tuple[int, int]) -> None:
+        point, fold = fit_of
+        model = forest.fit(train.where(F.col("fold") != fold), grid[point])
+        scores[fit_of] = evaluator.evaluate(model.transform(train.where(F.col("fold") == fold)))
+        save(point, fold, scores[fit_of])
+
+    todo = [(i, k) for i in range(len(grid)) for k in range(FOLDS) if (i, k) not in scores]
+    todo.sort(key=lambda f: -grid[f[0]][forest.numTrees] * 2 ** grid[f[0]][forest.maxDepth])
+    with ThreadPoolExecutor(parallelism) as pool:
+        list(pool.map(inheritable_thread_target(train.sparkSession)(run), todo))
+    means = [sum(scores[i, k] for k in range(FOLDS)) / FOLDS for i in range(len(grid))]
+    best = max(range(len(grid)), key=lambda i: (means[i], -i))
     points = [{p.name: v for p, v in pm.items()} for pm in grid]
-    return Tuning(model=model, grid=points, avg_metrics=metrics, best_index=best)
+    return Tuning(model=forest.fit(train, grid[best]), grid=points, avg_metrics=means, best_index=best)

@@ -21,6 +21,7 @@ import hashlib
 import json
 import os
 import threading
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -69,6 +70,24 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{MARKER}")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Payments dealt over all cores by key, for fits that pass over them many times."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "TransactionID")
+
+
+def save_fit_score(spark: SparkSession, path: str, point: int, fold: int, score: float) -> None:
+    """Note one finished cross-validation fit as an empty file whose name says all, so that it is there as a whole or not at all."""
+    p, fs = _fs(spark, f"{path}/{point}_{fold}_{score!r}")
+    fs.create(p, True).close()
+
+
+def fit_scores(spark: SparkSession, path: str) -> dict[tuple[int, int], float]:
+    """Scores of an interrupted search, by grid point and fold."""
+    p, fs = _fs(spark, path)
+    names = [f.getPath().getName().split("_") for f in fs.listStatus(p)] if fs.exists(p) else []
+    return {(int(point), int(fold)): float(score) for point, fold, score in names}
+
+
 _THREAD_LOCKS: dict[str, threading.Lock] = {}
 _THREAD_LOCKS_GUARD = threading.Lock()
 _HELD = threading.local()
@@ -209,7 +228,7 @@ class ModelStore:
                    if n != tr.TUNED_FOREST and not is_complete(self.spark, self.classifier_path(n))]
         if missing:
             layouts = sorted({pp.TREE_FEATURES if tr.LAYOUTS[n] == "tree" else pp.LINEAR_FEATURES for n in missing})
-            train = self.sets().where(F.col(SPLIT) == TRAIN).select("isFraud", pp.WEIGHT, *layouts).persist()
+            train = spread(self.sets().where(F.col(SPLIT) == TRAIN)).select("isFraud", pp.WEIGHT, *layouts).persist()
             try:
                 for n in missing:
                     layout = pp.TREE_FEATURES if tr.LAYOUTS[n] == "tree" else pp.LINEAR_FEATURES
@@ -235,13 +254,13 @@ class ModelStore:
 
     def _tune(self) -> None:
         """Cross-validate the forest grid, save the refitted best forest and the grid, and deploy it."""
-        train = self.train_set("tree").withColumn("fold", tr.fold_column()).persist()
+        train = spread(self.train_set("tree")).withColumn("fold", tr.fold_column()).persist()
+        fits = f"{self.tuning_path}/fits"
         try:
-            result = tr.tune_forest(train)
+            result = tr.tune_forest(train, fit_scores(self.spark, fits), partial(save_fit_score, self.spark, fits))
         finally:
             train.unpersist()
-        best = result.model.bestModel
-        best.write().overwrite().save(self.classifier_path(tr.TUNED_FOREST))
+        result.model.write().overwrite().save(self.classifier_path(tr.TUNED_FOREST))
         mark_complete(self.spark, self.classifier_path(tr.TUNED_FOREST))
         rows = [(int(p["numTrees"]), int(p["maxDepth"]), int(p["minInstancesPerNode"]),
                  float(p["subsamplingRate"]), float(m), i == result.best_index)

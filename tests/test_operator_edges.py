@@ -119,13 +119,12 @@ def test_missing_report_ties_by_position(spark):
     assert prof.missing_report(empty).first()["percent"] is None
 
 
-@pytest.mark.parametrize("limit", [100_000, 0])
-def test_positions_both_strategies(spark, limit):
+def test_positions_number_repeated_keys(spark):
     from riskloom.operators.ranking import positions
 
     # One key repeated many times next to a few single keys.
     df = spark.createDataFrame([(7,)] * 40 + [(3,), (9,), (1,)], "k int")
-    rows = positions(df, [F.col("k")], single_task_rows=limit).orderBy("position").collect()
+    rows = positions(df, [F.col("k")]).orderBy("position").collect()
     assert [r["position"] for r in rows] == list(range(43))
     assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
 
@@ -141,3 +140,48 @@ def test_max_before_matches_brute_force(spark, partitions):
     for k, _ in rows:
         earlier = [v for j, v in rows if j < k]
         assert got[k] == (max(earlier) if earlier else None)
+
+
+def test_binned_scores_bound_the_points(spark):
+    from riskloom.operators import evaluation as ev
+
+    rows = [(int((i * 7919) % 5003 < i), i / 5000) for i in range(5000)]
+    scored = spark.createDataFrame(rows, "isFraud int, score double")
+    for df in (scored, scored.limit(700)):
+        assert ev.bin_scores(df).select("_score_bin").distinct().count() <= 1000
+        exact, binned = ev.exact_auc(df).first(), ev.binned_auc(df).first()
+        assert abs(exact["ROC_AUC"] - binned["ROC_AUC"]) < 1e-3 and abs(exact["PR_AUC"] - binned["PR_AUC"]) < 1e-3
+
+
+def test_forest_tuning_resumes(spark):
+    from pyspark.ml.linalg import Vectors
+
+    from riskloom.operators import training as tr
+
+    rows = [(i % 2, 1.0, i % tr.FOLDS, Vectors.dense(float(i % 2), float(i % 7))) for i in range(60)]
+    train = spark.createDataFrame(rows, ["isFraud", "classWeight", "fold", "features"])
+    known = {(i, k): 0.5 + i / 100 for i in range(16) for k in range(tr.FOLDS)}
+    del known[3, 2]
+    saved = []
+    found = tr.tune_forest(train, known, lambda *fit: saved.append(fit))
+    assert [fit[:2] for fit in saved] == [(3, 2)]
+    assert found.best_index == 15 and found.model.getNumTrees == found.grid[15]["numTrees"]
+
+
+def test_written_csv_keeps_spaces_and_quotes(spark, tmp_path):
+    from riskloom.sources.csv_io import read_scored_csv, write_scored_csv
+
+    # Made-up values with the spaces and quotes that raw payment text has.
+    df = spark.createDataFrame([(1, " inbox.test"), (2, "visa "), (3, 'say "hi", ok'), (4, None)], "k int, v string")
+    path = write_scored_csv(df, str(tmp_path / "out"), single_file=True)
+    text = next((tmp_path / "out").glob("part-*")).read_text()
+    assert text == 'k,v\n1, inbox.test\n2,visa \n3,"say ""hi"", ok"\n4,\n'
+    assert sorted(read_scored_csv(spark, path, df.schema).collect()) == sorted(df.collect())
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from riskloom.sources.requests import record_reasons
+
+    for text, fine in (("702.59", True), ("1e3", True), ("12d", False), ("0x1p3", False), ("NaN", False), ("Infinity", False)):
+        df = spark.createDataFrame([({"TransactionAmt": text},)], "fields map<string,string>")
+        assert (df.select(record_reasons(F.col("fields"))).first()[0] == []) is fine, text
