@@ -300,3 +300,21 @@ SELECT CAST(trunc(TransactionDT / 86400.0) AS INTEGER) AS TransactionDay, CAST(s
        coalesce(sum(copies) FILTER (WHERE TransactionDT < latest), 0) / sum(copies) AS late_share
 FROM o GROUP BY 1
 """
+
+
+def fraud_rate_by_card_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud rate and share of payments per card network as written, so that case and space variants stay apart."""
+    payments = read_table(spark, tables_dir, PAYMENTS).select("card4", LABEL)
+    networks = payments.groupBy(F.coalesce("card4", F.lit(UNKNOWN)).alias("card4")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col(LABEL) == 1).alias("fraud"))
+    everything = Window.partitionBy(F.lit(1))
+    return networks.select(
+        "card4", "total", "fraud", _rate("fraud", "total").alias("fraud_rate"),
+        (F.col("total") / F.sum("total").over(everything)).alias("share"))
+
+
+FRAUD_RATE_BY_CARD_NETWORK_SQL = """
+SELECT coalesce(card4, 'Unknown') AS card4, count(*) AS total, count(*) FILTER (isFraud = 1) AS fraud,
+       count(*) FILTER (isFraud = 1) / count(*) AS fraud_rate, count(*) / (SELECT count(*) FROM payments) AS share
+FROM payments GROUP BY 1
+"""

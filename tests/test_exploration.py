@@ -13,6 +13,7 @@ CASES = [
     (ex.identity_coverage, ex.IDENTITY_COVERAGE_SQL),
     (ex.fraud_rate_by_amount_band, ex.FRAUD_RATE_BY_AMOUNT_BAND_SQL),
     (ex.late_payments, ex.LATE_PAYMENTS_SQL),
+    (ex.fraud_rate_by_card_network, ex.FRAUD_RATE_BY_CARD_NETWORK_SQL),
 ]
 
 
