@@ -164,9 +164,10 @@ def fit_state(joined: DataFrame, threshold: float = cl.SPARSE_THRESHOLD, exact:
                             fraud_weight=fraud_w, legit_weight=legit_w)
 
 
-def check_bins(indexer_labels: dict[str, list[str]], max_bins: int = MAX_BINS) -> None:
+def check_bins(model: PipelineModel, max_bins: int = MAX_BINS) -> None:
     """Trees need max_bins >= categories + 1 (the unseen bucket); name the column that does not fit."""
-    for column, labels in indexer_labels.items():
+    indexer = model.stages[2]
+    for column, labels in zip(indexer.getInputCols(), indexer.labelsArray):
         if len(labels) + 1 > max_bins:
             raise ValueError(
                 f"categorical {column!r} has {len(labels)} values plus the unseen bucket, more than maxBins={max_bins}"
@@ -208,8 +209,6 @@ def prepare_joined(joined: DataFrame, exact: bool = True) -> Prepared:
     state = fit_state(joined, exact=exact)
     with_split = joined.withColumn(SPLIT, split_label(KEY))
     model = preparation_pipeline(state).fit(with_split.where(F.col(SPLIT) == TRAIN))
-    indexer = model.stages[2]
-    check_bins(dict(zip(indexer.getInputCols(), indexer.labelsArray)))
     rows = model.transform(with_split).withColumn(
         WEIGHT, F.when(F.col(SPLIT) == TRAIN, weight_column(LABEL, state.fraud_weight, state.legit_weight))
     )

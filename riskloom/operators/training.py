@@ -69,12 +69,18 @@ def gbt() -> GBTClassifier:
                                  lossType="logistic", maxMemoryInMB=TREE_MEMORY_MB))
 
 
-ESTIMATORS = {LOGISTIC: logistic, TREE: decision_tree, FOREST: random_forest, GBT: gbt}
+def tunable_forest(**settings) -> RandomForestClassifier:
+    """The forest that tuning fits, with ``settings`` named as its parameters."""
+    return _common(RandomForestClassifier(
+        maxBins=MAX_BINS, seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True, **settings))
 
 
-def fit(name: str, train: DataFrame):
-    """Fit one of the four classifiers on a train set whose ``features`` are in its layout."""
-    return ESTIMATORS[name]().fit(train)
+ESTIMATORS = {LOGISTIC: logistic, TREE: decision_tree, FOREST: random_forest, GBT: gbt, TUNED_FOREST: tunable_forest}
+
+
+def fit(name: str, train: DataFrame, **settings):
+    """Fit a classifier on a train set whose ``features`` are in its layout; only the tuned forest takes settings."""
+    return ESTIMATORS[name](**settings).fit(train)
 
 
 def fold_column(key: str = "TransactionID", folds: int = FOLDS, seed: int = SEED):
@@ -100,7 +106,7 @@ def tune_forest(train: DataFrame, known: dict[tuple[int, int], float] | None = N
     there; scores passed in ``known``, by grid point and fold, aren't fitted
     again. Ties go to the first grid point in grid order.
     """
-    forest = _common(RandomForestClassifier(maxBins=MAX_BINS, seed=SEED, maxMemoryInMB=TREE_MEMORY_MB, cacheNodeIds=True))
+    forest = tunable_forest()
     grid = (ParamGridBuilder()
             .addGrid(forest.numTrees, GRID_TREES)
             .addGrid(forest.maxDepth, GRID_DEPTH)

@@ -7,7 +7,9 @@ Layout under ``<work>/models/<dataset key>/``:
 - ``classifiers/<name>``: each fitted classifier on its layout
 - ``tuning``: the cross-validated grid and the refitted best forest
 - ``runs/<run_id>/<name>`` and ``latest/<name>``: full scoring pipelines
-- ``deployed``: the scoring pipeline that batch and stream scoring load
+- ``scored_holdout/<name>``: each fitted classifier's scores of the holdout rows
+- ``versions/<version>``: deployed scoring pipelines, never changed once written
+- ``deployments``: an empty file for each deployment, named by time and version
 
 Each artifact is written completely before a ``_COMPLETE`` marker, so a
 later job reuses it, and an interrupted write is redone rather than read.
@@ -18,9 +20,11 @@ from __future__ import annotations
 import contextlib
 import fcntl
 import hashlib
-import json
 import os
 import threading
+import time
+import uuid
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -35,6 +39,7 @@ from riskloom import __version__
 from riskloom.functions.split import SPLIT, TRAIN
 from riskloom.operators import preparation as pp
 from riskloom.operators import training as tr
+from riskloom.operators.scoring import holdout_scores
 from riskloom.session import MODELS, work_dir
 from riskloom.sources.tables import IDENTITY, PAYMENTS, read_table, table_path
 
@@ -136,6 +141,10 @@ def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def _layout(name: str) -> str:
+    return pp.TREE_FEATURES if tr.LAYOUTS[name] == "tree" else pp.LINEAR_FEATURES
+
+
 class ModelStore:
     """Artifacts of one table folder; computed on first use and reused afterwards."""
 
@@ -226,17 +235,41 @@ class ModelStore:
     def _fit_missing(self, names: list[str]) -> None:
         missing = [n for n in names
                    if n != tr.TUNED_FOREST and not is_complete(self.spark, self.classifier_path(n))]
-        if missing:
-            layouts = sorted({pp.TREE_FEATURES if tr.LAYOUTS[n] == "tree" else pp.LINEAR_FEATURES for n in missing})
-            train = spread(self.sets().where(F.col(SPLIT) == TRAIN)).select("isFraud", pp.WEIGHT, *layouts).persist()
-            try:
-                for n in missing:
-                    layout = pp.TREE_FEATURES if tr.LAYOUTS[n] == "tree" else pp.LINEAR_FEATURES
-                    model = tr.fit(n, train.select("isFraud", pp.WEIGHT, F.col(layout).alias(tr.FEATURES)))
-                    model.write().overwrite().save(self.classifier_path(n))
-                    mark_complete(self.spark, self.classifier_path(n))
-            finally:
-                train.unpersist()
+        for n, model in self.fit(missing):
+            model.write().overwrite().save(self.classifier_path(n))
+            mark_complete(self.spark, self.classifier_path(n))
+
+    def fit(self, names: list[str]) -> Iterator[tuple[str, object]]:
+        """Fit classifiers anew over one persisted train set, and yield each with its name.
+
+        The tuned forest takes the settings that the grid search chose on the same rows.
+        """
+        if not names:
+            return
+        layouts = sorted({_layout(n) for n in names})
+        if pp.TREE_FEATURES in layouts:
+            pp.check_bins(self.preparation())
+        settings = {}
+        if tr.TUNED_FOREST in names:
+            best = self.tuning().where("is_best").drop("avg_pr_auc", "is_best").first()
+            settings[tr.TUNED_FOREST] = best.asDict()
+        train = spread(self.sets().where(F.col(SPLIT) == TRAIN)).select("isFraud", pp.WEIGHT, *layouts).persist()
+        try:
+            for n in names:
+                rows = train.select("isFraud", pp.WEIGHT, F.col(_layout(n)).alias(tr.FEATURES))
+                yield n, tr.fit(n, rows, **settings.get(n, {}))
+        finally:
+            train.unpersist()
+
+    def scored_holdout(self, names: list[str]) -> DataFrame:
+        """The holdout rows as each named classifier scores them; scored once, then read."""
+        paths = {n: f"{self.home}/scored_holdout/{slug(n)}" for n in names}
+        with artifact_lock(self.home):
+            missing = [n for n in names if not is_complete(self.spark, paths[n])]
+            for n, model in self.classifiers(missing).items():
+                holdout_scores(model, self.holdout_set(), _layout(n), n).write.mode("overwrite").parquet(paths[n])
+                mark_complete(self.spark, paths[n])
+        return self.spark.read.parquet(*paths.values())
 
     # Tuning ------------------------------------------------------------------------
 
@@ -253,7 +286,8 @@ class ModelStore:
         return self.spark.read.parquet(f"{self.tuning_path}/grid")
 
     def _tune(self) -> None:
-        """Cross-validate the forest grid, save the refitted best forest and the grid, and deploy it."""
+        """Cross-validate the forest grid and save the refitted best forest and the grid."""
+        pp.check_bins(self.preparation())
         train = spread(self.train_set("tree")).withColumn("fold", tr.fold_column()).persist()
         fits = f"{self.tuning_path}/fits"
         try:
@@ -270,43 +304,48 @@ class ModelStore:
                   "avg_pr_auc double, is_best boolean")
         grid.coalesce(1).write.mode("overwrite").parquet(f"{self.tuning_path}/grid")
         mark_complete(self.spark, self.tuning_path)
-        self.deploy(tr.TUNED_FOREST)
 
     # Scoring pipelines ---------------------------------------------------------------
 
-    def scoring_pipeline(self, name: str) -> PipelineModel:
-        """Preparation stages plus the named classifier, as one pipeline from raw rows to scores."""
+    def scoring_pipeline(self, name: str, classifier=None) -> PipelineModel:
+        """Preparation stages plus a classifier, by default the saved one of that name, from raw rows to scores."""
         prep = self.preparation()
-        clf = self.classifiers([name])[name]
+        clf = classifier or self.classifiers([name])[name]
         stages = pp.linear_scoring_stages(prep) if tr.LAYOUTS[name] == "linear" else pp.tree_scoring_stages(prep)
         return PipelineModel(stages=[*stages, clf])
 
-    def save(self, name: str, run_id: str) -> dict[str, str]:
+    def save(self, name: str, run_id: str, classifier=None) -> dict[str, str]:
         """Save the named scoring pipeline under the run and overwrite the latest copy."""
-        pipeline = self.scoring_pipeline(name)
+        pipeline = self.scoring_pipeline(name, classifier)
         paths = {"run": f"{self.home}/runs/{run_id}/{slug(name)}", "latest": f"{self.home}/latest/{slug(name)}"}
         for path in paths.values():
             pipeline.write().overwrite().save(path)
         return paths
 
-    @property
-    def deployed_path(self) -> str:
-        return f"{self.home}/deployed"
-
     def deploy(self, name: str) -> str:
-        """Make the named model the one that batch and stream scoring load."""
-        self.scoring_pipeline(name).write().overwrite().save(self.deployed_path)
-        p, fs = _fs(self.spark, f"{self.deployed_path}/{MARKER}")
-        out = fs.create(p, True)
-        out.write(bytearray(json.dumps({"model": name}).encode()))
-        out.close()
-        return self.deployed_path
-
-    def deployed(self) -> PipelineModel:
-        """The deployed scoring pipeline; the default forest is deployed when none is yet."""
-        if not is_complete(self.spark, self.deployed_path):
-            self.classifiers([tr.FOREST])
+        """Make the named model the one that scoring loads by default; return its version.
+
+        Jobs that run meanwhile aren't disturbed: the pipeline goes to a folder
+        of its own, and one new empty file switches to it.
+        """
+        version = f"{slug(name)}-{uuid.uuid4().hex}"
+        self.scoring_pipeline(name).write().save(f"{self.home}/versions/{version}")
+        p, fs = _fs(self.spark, f"{self.home}/deployments/{time.time_ns():020d}-{version}")
+        fs.create(p, False).close()
+        return version
+
+    def deployed_version(self) -> str | None:
+        p, fs = _fs(self.spark, f"{self.home}/deployments")
+        names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
+        return max(names).split("-", 1)[1] if names else None
+
+    def deployed(self, version: str | None = None) -> PipelineModel:
+        """The scoring pipeline of a version, by default the one deployed last; at first that is the default forest.
+
+        Only ``deploy`` changes it: training and tuning don't.
+        """
+        if version is None and self.deployed_version() is None:
             with artifact_lock(self.home):
-                if not is_complete(self.spark, self.deployed_path):
+                if self.deployed_version() is None:
                     self.deploy(tr.FOREST)
-        return load_pipeline(self.spark, self.deployed_path)
+        return load_pipeline(self.spark, f"{self.home}/versions/{version or self.deployed_version()}")

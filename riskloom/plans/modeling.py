@@ -8,7 +8,6 @@ classifier reuses the one an earlier job saved for the same tables.
 from __future__ import annotations
 
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -140,21 +139,12 @@ def linear_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tree_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pp.check_bins(ModelStore(spark, tables_dir).preparation())
     return _layout_rows(spark, tables_dir, pp.TREE_FEATURES)
 
 
-def _scored_holdout(store: ModelStore, names: list[str]) -> DataFrame:
-    models = store.classifiers(names)
-    holdout = store.holdout_set()
-    frames = []
-    for name in names:
-        column = pp.TREE_FEATURES if tr.LAYOUTS[name] == "tree" else pp.LINEAR_FEATURES
-        frames.append(holdout_scores(models[name], holdout, column, name))
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def _train_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    scored = _scored_holdout(ModelStore(spark, tables_dir), [name])
+    scored = ModelStore(spark, tables_dir).scored_holdout([name])
     return scored.select(KEY, LABEL, "probability", "prediction")
 
 
@@ -176,15 +166,12 @@ def train_gbt(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every model's scores on the holdout; written once for evaluation to read."""
-    store = ModelStore(spark, tables_dir)
-    path = f"{store.home}/scored_holdout"
-    _scored_holdout(store, ALL_MODELS).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return ModelStore(spark, tables_dir).scored_holdout(ALL_MODELS)
 
 
 def train_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = ModelStore(spark, tables_dir)
-    scored = _scored_holdout(store, FOUR_MODELS)
+    scored = store.scored_holdout(FOUR_MODELS)
     aucs = ev.exact_auc(scored.withColumnRenamed("probability", "score"), ["Model"])
     sets = store.sets()
     n_tree = len(sets.select(pp.TREE_FEATURES).first()[0])
@@ -206,26 +193,31 @@ def tune_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grid.where("is_best").drop("is_best")
 
 
-def _evaluate(store: ModelStore, names: list[str]) -> DataFrame:
-    scored = _scored_holdout(store, names).withColumnRenamed("probability", "score")
-    return ev.evaluate(scored, ["Model"])
+def _evaluate(scored: DataFrame) -> DataFrame:
+    return ev.evaluate(scored.withColumnRenamed("probability", "score"), ["Model"])
 
 
 def evaluate_tuned_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _evaluate(ModelStore(spark, tables_dir), [tr.TUNED_FOREST])
+    return _evaluate(ModelStore(spark, tables_dir).scored_holdout([tr.TUNED_FOREST]))
 
 
-def run_training(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepare, fit the four models, tune the forest, evaluate all five, save them and append the metrics."""
+def run_training(spark: SparkSession, tables_dir: str, names: list[str] = ALL_MODELS) -> DataFrame:
+    """Fit all models anew, save them with their holdout scores under the run, evaluate those and append the metrics.
+
+    The grid search itself isn't repeated on unchanged tables, as its folds and seeds
+    are fixed; the tuned forest is fitted anew with the settings that it chose.
+    """
     run_id, trained_at = ms.new_run_stamp()
     store = ModelStore(spark, tables_dir)
-    metrics = _evaluate(store, ALL_MODELS).cache()
+    path = f"{store.home}/runs/{run_id}/scored_holdout"
+    for name, model in store.fit(names):
+        store.save(name, run_id, model)
+        column = pp.TREE_FEATURES if tr.LAYOUTS[name] == "tree" else pp.LINEAR_FEATURES
+        holdout_scores(model, store.holdout_set(), column, name).write.mode("append").parquet(path)
+    metrics = _evaluate(spark.read.parquet(path)).cache()
     order = F.array_position(F.array(*[F.lit(n) for n in ALL_MODELS]), F.col("Model")) - 1
     rows = ms.stamp_rows(metrics.withColumn("position", order), run_id, trained_at)
     ms.write_metrics(rows, f"{work_dir(spark)}/{METRICS}/training/table", f"{work_dir(spark)}/{METRICS}/training/export")
-    for name in ALL_MODELS:
-        store.save(name, run_id)
-    store.deploy(tr.TUNED_FOREST)
     return metrics.select(F.lit(run_id).alias("run_id"), F.lit(trained_at).alias("trained_at"), *metrics.columns)
 
 
@@ -237,22 +229,49 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "Model string, run_id string, run_path string, latest_path string")
 
 
-def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of new payments before saving and after loading the forest pipeline; they must be equal.
+def compare_scores(before, after, rows: DataFrame) -> DataFrame:
+    """Fraud probabilities of the same raw rows from two pipelines, side by side.
 
-    Both pipelines score the same rows in one plan: the fitted pipeline
-    first, then the loaded one over its (already filled) inputs, so each
-    row carries both probabilities without any join.
+    Each row carries its raw values along to the second pipeline, which spares a join.
     """
+    held = rows.withColumn("_raw", F.struct(*rows.columns))
+    first = score(before, held, ["_raw"]).select("_raw.*", F.col("FraudProbability").alias("probability_before"))
+    second = score(after, first, [KEY, "probability_before"])
+    return second.select(KEY, "probability_before", F.col("FraudProbability").alias("probability_after"))
+
+
+def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the forest, save and load it, and score new payments with the model in memory and the loaded one."""
     store = ModelStore(spark, tables_dir)
-    pipeline = store.scoring_pipeline(tr.FOREST)
+    (_, forest), = store.fit([tr.FOREST])
     run_id, _ = ms.new_run_stamp()
-    loaded = load_pipeline(spark, store.save(tr.FOREST, run_id)["run"])
-    new = read_table(spark, tables_dir, NEW_PAYMENTS)
-    inputs = [c for c in new.columns if c not in store.state().dropped]
-    first = score(pipeline, new, inputs).withColumnRenamed("FraudProbability", "probability_before")
-    second = score(loaded, first.drop("Prediction", "PredictionLabel"), [KEY, "probability_before"])
-    return second.select(KEY, "probability_before", F.col("FraudProbability").alias("probability_after"))
+    loaded = load_pipeline(spark, store.save(tr.FOREST, run_id, forest)["run"])
+    return compare_scores(store.scoring_pipeline(tr.FOREST, forest), loaded, read_table(spark, tables_dir, NEW_PAYMENTS))
+
+
+def threshold_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each alert threshold from 0 to 100% catches, misses and falsely flags on the holdout, in payments and money."""
+    scored = ModelStore(spark, tables_dir).scored_holdout([tr.FOREST]).select(KEY, LABEL, "probability")
+    amounts = read_table(spark, tables_dir, PAYMENTS).groupBy(KEY).agg(F.first("TransactionAmt").alias("amount"))
+    # A payment is flagged at the thresholds below its probability, so their number says all.
+    flagged_at = F.size(F.filter(F.sequence(F.lit(0), F.lit(100)), lambda t: F.col("probability") > t / 100))
+    groups = scored.join(amounts, KEY).groupBy(flagged_at.alias("_flagged_at")).agg(
+        F.count_if(F.col(LABEL) == 1).alias("_fraud"), F.count_if(F.col(LABEL) == 0).alias("_legit"),
+        F.sum(F.when(F.col(LABEL) == 1, F.nanvl(F.col("amount").cast("double"), F.lit(0.0)))).alias("_amount"))
+    thresholds = spark.range(101).select(F.col("id").cast("int").alias("threshold_pct"))
+    # At most 102 groups by 101 thresholds.
+    each = groups.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
+    flagged = F.col("threshold_pct") < F.col("_flagged_at")
+    total = lambda c, on, zero: F.coalesce(F.sum(F.when(on, F.col(c))), F.lit(zero))
+    counts = thresholds.join(each, "threshold_pct", "left").groupBy("threshold_pct").agg(
+        total("_fraud", flagged, 0).alias("TP"), total("_legit", flagged, 0).alias("FP"),
+        total("_fraud", ~flagged, 0).alias("FN"), total("_legit", ~flagged, 0).alias("TN"),
+        total("_amount", flagged, 0.0).alias("caught_amount"), total("_amount", ~flagged, 0.0).alias("missed_amount"))
+    share = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    tp, fp, fn = F.col("TP").cast("double"), F.col("FP"), F.col("FN")
+    return counts.select(
+        "threshold_pct", "TP", "FP", "FN", "TN", share(tp, tp + fp).alias("FraudPrecision"), share(tp, tp + fn).alias("FraudRecall"),
+        share(2 * tp, 2 * tp + fp + fn).alias("FraudF1"), "caught_amount", "missed_amount")
 
 
 def shortest_decimal(value: float) -> str:

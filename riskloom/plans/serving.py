@@ -6,10 +6,11 @@ of the plan: scoring never collects rows, so it scales with the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.features import UNKNOWN
+from riskloom.functions.split import TRAIN, split_label
 from riskloom.functions.sql_text import string_literal
 from riskloom.operators.cleaning import fill_defaults
 from riskloom.operators.joins import join_identity
@@ -20,7 +21,7 @@ from riskloom.session import OUTPUT, run_path
 from riskloom.sources import requests as rq
 from riskloom.sources import uploads as up
 from riskloom.sources.csv_io import write_scored_csv
-from riskloom.sources.tables import NEW_IDENTITY, NEW_PAYMENTS, REQUESTS, UPLOADS, read_table
+from riskloom.sources.tables import IDENTITY, NEW_IDENTITY, NEW_PAYMENTS, PAYMENTS, REQUESTS, UPLOADS, read_table
 
 KEY = "TransactionID"
 SAMPLE_SIZE = 50
@@ -44,6 +45,26 @@ def score_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def score_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's distribution of fraud probabilities over new payments in ten bins, against the holdout's."""
+    model = ModelStore(spark, tables_dir).deployed()
+    probability_bin = F.least(F.floor(10 * F.col("FraudProbability")), F.lit(9)).cast("int").alias("probability_bin")
+    labelled = join_identity(read_table(spark, tables_dir, PAYMENTS), read_table(spark, tables_dir, IDENTITY))
+    holdout = score(model, labelled.where(split_label(KEY) != TRAIN), []).groupBy(probability_bin).agg(
+        F.count(F.lit(1)).alias("_n"))
+    holdout = holdout.select("probability_bin", (F.col("_n") / F.sum("_n").over(Window.partitionBy())).alias("holdout_share"))
+    scored = score(model, new_payments_joined(spark, tables_dir), ["TransactionDay"])
+    days = scored.groupBy("TransactionDay", probability_bin).agg(F.count(F.lit(1)).alias("payments"))
+    bins = days.select("TransactionDay").distinct().withColumn("probability_bin", F.explode(F.sequence(F.lit(0), F.lit(9))))
+    day = Window.partitionBy("TransactionDay")
+    filled = bins.join(days, ["TransactionDay", "probability_bin"], "left").join(holdout, "probability_bin", "left").fillna(
+        0, ["payments", "holdout_share"]).withColumn("total", F.sum("payments").over(day))
+    shares = filled.withColumn("share", F.col("payments") / F.col("total"))
+    return shares.select(
+        "TransactionDay", "probability_bin", "total", "payments", "share", "holdout_share",
+        (F.sum(F.abs(F.col("share") - F.col("holdout_share"))).over(day) / 2).alias("day_drift"))
+
+
 def fraud_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored_new_payments(spark, tables_dir).select(KEY, "FraudProbability")
 

@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from riskloom.plans import modeling as mj
 from riskloom.plans import serving as sj
 from riskloom.plans.model_store import ModelStore, load_pipeline
 from riskloom.plans.exploration import join_identity_report
+from riskloom.sources.tables import read_table
 
 
 def test_prepared_rows_and_weights(spark, sf001):
@@ -75,6 +77,80 @@ def test_saved_model_scores_equal_and_missing_path_fails(spark, sf001, tmp_path)
         load_pipeline(spark, str(tmp_path / "nothing"))
 
 
+def test_damaged_medians_change_scores_after_loading(spark, sf001):
+    from pyspark.ml import PipelineModel
+
+    store = ModelStore(spark, sf001)
+    model = store.scoring_pipeline("Decision Tree")
+    state = model.stages[0].get_state()
+    state.medians = {c: 1e6 for c in state.medians}
+    damaged = PipelineModel(stages=[type(model.stages[0])(state=state.to_json()), *model.stages[1:]])
+    rows = read_table(spark, sf001, "new_payments")
+    same, other = (mj.compare_scores(model, m, rows).where("probability_before <> probability_after").count() for m in (model, damaged))
+    assert same == 0 and other > 0
+
+
+def test_each_run_fits_anew_and_leaves_the_deployed_model(spark, sf001):
+    store = ModelStore(spark, sf001)
+    before = store.deployed_version() or store.deployed() and store.deployed_version()
+    runs = []
+    for _ in range(2):
+        runs.append(mj.run_training(spark, sf001, ["Decision Tree"]).collect())
+        time.sleep(1)  # run names have seconds
+    (first,), (second,) = runs
+    assert first.run_id != second.run_id and first[2:] == second[2:]
+    uids = {load_pipeline(spark, f"{store.home}/runs/{r.run_id}/decision_tree").stages[-1].uid for r in (first, second)}
+    assert len(uids) == 2
+    assert store.deployed_version() == before
+
+
+def test_pinned_version_outlives_deployments(spark, sf001):
+    store = ModelStore(spark, sf001)
+    store.deployed()
+    old = store.deployed_version()
+    new = store.deploy("Decision Tree")
+    try:
+        assert store.deployed_version() == new != old
+        assert type(store.deployed(old).stages[-1]).__name__ == "RandomForestClassificationModel"
+        assert type(store.deployed().stages[-1]).__name__ == "DecisionTreeClassificationModel"
+    finally:
+        store.deploy("Random Forest")
+
+
+def test_thresholds_add_up(spark, sf001):
+    rows = sorted(mj.threshold_tradeoff(spark, sf001).collect())
+    scored = mj.train_forest(spark, sf001).toPandas()
+    assert [r.threshold_pct for r in rows] == list(range(101))
+    for r in rows:
+        flagged = scored.probability > r.threshold_pct / 100
+        fraud = scored.isFraud == 1
+        assert (r.TP, r.FP, r.FN, r.TN) == tuple(map(sum, (flagged & fraud, flagged & ~fraud, ~flagged & fraud, ~flagged & ~fraud)))
+        assert r.caught_amount + r.missed_amount == pytest.approx(rows[0].caught_amount + rows[0].missed_amount)
+        assert r.FraudF1 == pytest.approx(2 * r.TP / max(1, 2 * r.TP + r.FP + r.FN))
+
+
+def test_daily_drift_adds_up(spark, sf001):
+    rows = sj.score_drift_by_day(spark, sf001).toPandas()
+    days = rows.groupby("TransactionDay")
+    assert (days.size() == 10).all() and (days.payments.sum() == days.total.first()).all()
+    assert rows.payments.sum() == sj.new_payments_joined(spark, sf001).count()
+    assert days.holdout_share.sum().tolist() == pytest.approx([1.0] * len(days)) and rows.day_drift.between(0, 1).all()
+    gaps = (rows.share - rows.holdout_share).abs().groupby(rows.TransactionDay).sum() / 2
+    assert gaps.tolist() == pytest.approx(days.day_drift.first().tolist())
+
+
+def test_only_trees_limit_categories(spark, sf001):
+    from riskloom.operators import preparation as pp
+
+    joined = pp.labelled_join(read_table(spark, sf001, "payments"), read_table(spark, sf001, "payment_identity"))
+    columns = [c for c in pp.PROTECTED if c in joined.columns]
+    many = joined.select(*columns).withColumn("ProductCD", F.concat(F.lit("p"), F.col("TransactionID") % 200))
+    prepared = pp.prepare_joined(many, exact=False)
+    assert prepared.rows.select(pp.LINEAR_FEATURES).first()[0].size > 200
+    with pytest.raises(ValueError, match="ProductCD"):
+        pp.check_bins(prepared.model)
+
+
 def test_score_tables_keeps_rows(spark, sf001):
     scored = sj.score_tables(spark, sf001)
     joined = sj.new_payments_joined(spark, sf001).count()

@@ -63,6 +63,42 @@ def test_generated_ids_count_only_idless_records(requests_df):
     assert valid[(1, 0)] == 5
 
 
+def parsed(spark, *bodies):
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    return rq.explode_requests(rows).orderBy("request_id", "record_index").collect()
+
+
+def test_values_are_kept_as_written(spark):
+    # Made-up bodies with unusual but valid numbers, and digits inside strings and nested values.
+    body = (r'[{"a": 50.10, "b":1e5 , "c": 12345678901234567890123, "d": -0.50, "e": "7, 8\\", "f \" 9": "x\"1,",'
+            r' "g": {"h": [1.50, "2"]}, "i": null, "j": true}]')
+    (row,) = parsed(spark, body)
+    fields = row["fields"]
+    assert [fields[k] for k in "abcd"] == ["50.10", "1e5", "12345678901234567890123", "-0.50"]
+    assert fields["g"] == '{"h":[1.50,"2"]}' and fields["i"] is None and fields["j"] == "true"
+    assert fields['f " 9'] == 'x"1,'
+
+
+def test_bad_bodies_stay_bad(spark):
+    # Made-up malformed bodies.
+    bodies = ["[null]", '[{"a": 1}, null]', '[{"a": 01}]', '[{5: 1}]', '[{"a": 1.}]', "[1, 2]", '[{"a": - 5}]']
+    assert [r["body_reason"] for r in parsed(spark, *bodies)] == ["body_unparsable"] * len(bodies)
+
+
+def test_amounts_must_be_decimal_text(spark):
+    bodies = [f'[{{"TransactionAmt": "{v}"}}]' for v in ("12d", "5f", "0x1p3", "NaN", "Infinity", "12.50", "1e2")]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    got = {r["request_id"]: r["valid"] for r in rq.validate(rq.explode_requests(rows)).collect()}
+    assert [got[i] for i in range(len(bodies))] == [False] * 5 + [True] * 2
+
+
+def test_one_body_of_many_records(spark):
+    body = "[" + ",".join('{"TransactionAmt": 1.0}' if i % 2 else f'{{"TransactionID": {i}}}' for i in range(5000)) + "]"
+    got = parsed(spark, body)
+    assert [r["record_index"] for r in got] == list(range(5000))
+    assert [r["generated_id"] for r in got] == [1000000 + i // 2 if i % 2 else None for i in range(5000)]
+
+
 @pytest.mark.parametrize("name", ["validate_transactions", "apply_request_defaults", "feature_breakdown", "delivery_quality"])
 def test_request_jobs_match_sql(spark, sf001, duck001, name):
     from riskloom.plans import requests as rj
