@@ -54,6 +54,17 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def compare_scores(before: PipelineModel, after: PipelineModel, rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Fraud probabilities of the same raw rows from two pipelines, side by side, with the ``keep`` columns.
+
+    Each row carries its raw values along to the second pipeline, which spares a join.
+    """
+    held = rows.withColumn("_raw", F.struct(*rows.columns))
+    first = score(before, held, ["_raw"]).select("_raw.*", F.col(PROBABILITY).alias("probability_before"))
+    second = score(after, first, ["TransactionID", *keep, "probability_before"])
+    return second.select("TransactionID", *keep, "probability_before", F.col(PROBABILITY).alias("probability_after"))
+
+
 def holdout_scores(model, rows: DataFrame, features: str, name: str) -> DataFrame:
     """Score prepared rows with a bare classifier on one layout: probability, raw score and prediction."""
     scored = model.transform(rows.withColumnRenamed(features, "features"))

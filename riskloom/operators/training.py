@@ -16,6 +16,7 @@ from pyspark.ml.classification import (
     DecisionTreeClassifier, GBTClassifier, LogisticRegression, RandomForestClassificationModel, RandomForestClassifier,
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ GRID_DEPTH = [8, 12]
 GRID_MIN_ROWS = [1, 5]
 GRID_SUBSAMPLING = [0.8, 1.0]
 FOLDS = 5
-PARALLELISM = 4
+PARALLELISM = 8
 
 
 def _common(est):
@@ -83,6 +84,15 @@ def fit(name: str, train: DataFrame, **settings):
     return ESTIMATORS[name](**settings).fit(train)
 
 
+def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
+    """The never-falling map from ``probability`` to fraud rate that fits scored rows best, added as ``calibrated``.
+
+    It takes the probability of fraud as a number or from a classifier's vector.
+    """
+    correction = IsotonicRegression(featuresCol="probability", labelCol=LABEL, predictionCol="calibrated")
+    return correction.fit(scored).setFeatureIndex(1)
+
+
 def fold_column(key: str = "TransactionID", folds: int = FOLDS, seed: int = SEED):
     """Fold number from a seeded hash of the key: stable under repartitioning, copies stay together."""
     return (split_bucket(F.concat(F.lit("fold:"), F.col(key).cast("string")), seed) % folds).cast("int")

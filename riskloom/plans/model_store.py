@@ -8,7 +8,8 @@ Layout under ``<work>/models/<dataset key>/``:
 - ``tuning``: the cross-validated grid and the refitted best forest
 - ``runs/<run_id>/<name>`` and ``latest/<name>``: full scoring pipelines
 - ``scored_holdout/<name>``: each fitted classifier's scores of the holdout rows
-- ``versions/<version>``: deployed scoring pipelines, never changed once written
+- ``calibrated/<name>``: a scoring pipeline with the correction of its probabilities
+- ``versions/<version>``: saved versions of scoring pipelines, never changed once written
 - ``deployments``: an empty file for each deployment, named by time and version
 
 Each artifact is written completely before a ``_COMPLETE`` marker, so a
@@ -288,7 +289,8 @@ class ModelStore:
     def _tune(self) -> None:
         """Cross-validate the forest grid and save the refitted best forest and the grid."""
         pp.check_bins(self.preparation())
-        train = spread(self.train_set("tree")).withColumn("fold", tr.fold_column()).persist()
+        # Many fits run side by side, so the partitions follow the size of the data, not the number of cores.
+        train = self.train_set("tree").withColumn("fold", tr.fold_column()).repartition("TransactionID").persist()
         fits = f"{self.tuning_path}/fits"
         try:
             result = tr.tune_forest(train, fit_scores(self.spark, fits), partial(save_fit_score, self.spark, fits))
@@ -322,14 +324,30 @@ class ModelStore:
             pipeline.write().overwrite().save(path)
         return paths
 
+    def calibrated_forest(self) -> PipelineModel:
+        """The forest's scoring pipeline and, as its last stage, the correction of its probabilities; saved together."""
+        path = f"{self.home}/calibrated/{slug(tr.FOREST)}"
+        with artifact_lock(self.home):
+            if not is_complete(self.spark, path):
+                correction = tr.fit_calibration(self.scored_holdout([tr.FOREST]))
+                pipeline = PipelineModel(stages=[*self.scoring_pipeline(tr.FOREST).stages, correction])
+                pipeline.write().overwrite().save(path)
+                mark_complete(self.spark, path)
+        return load_pipeline(self.spark, path)
+
+    def save_version(self, name: str) -> str:
+        """Save the named model as a version of its own, which ``deployed`` loads by the returned name."""
+        version = f"{slug(name)}-{uuid.uuid4().hex}"
+        self.scoring_pipeline(name).write().save(f"{self.home}/versions/{version}")
+        return version
+
     def deploy(self, name: str) -> str:
         """Make the named model the one that scoring loads by default; return its version.
 
         Jobs that run meanwhile aren't disturbed: the pipeline goes to a folder
         of its own, and one new empty file switches to it.
         """
-        version = f"{slug(name)}-{uuid.uuid4().hex}"
-        self.scoring_pipeline(name).write().save(f"{self.home}/versions/{version}")
+        version = self.save_version(name)
         p, fs = _fs(self.spark, f"{self.home}/deployments/{time.time_ns():020d}-{version}")
         fs.create(p, False).close()
         return version

@@ -19,7 +19,7 @@ from riskloom.operators import evaluation as ev
 from riskloom.operators import preparation as pp
 from riskloom.operators import training as tr
 from riskloom.operators.profiling import class_balance
-from riskloom.operators.scoring import holdout_scores, score
+from riskloom.operators.scoring import compare_scores, holdout_scores
 from riskloom.plans.cleaning import KEPT_COLUMNS_SQL, clean_table
 from riskloom.plans.model_store import ModelStore, load_pipeline
 from riskloom.session import METRICS, work_dir
@@ -229,17 +229,6 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  "Model string, run_id string, run_path string, latest_path string")
 
 
-def compare_scores(before, after, rows: DataFrame) -> DataFrame:
-    """Fraud probabilities of the same raw rows from two pipelines, side by side.
-
-    Each row carries its raw values along to the second pipeline, which spares a join.
-    """
-    held = rows.withColumn("_raw", F.struct(*rows.columns))
-    first = score(before, held, ["_raw"]).select("_raw.*", F.col("FraudProbability").alias("probability_before"))
-    second = score(after, first, [KEY, "probability_before"])
-    return second.select(KEY, "probability_before", F.col("FraudProbability").alias("probability_after"))
-
-
 def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest, save and load it, and score new payments with the model in memory and the loaded one."""
     store = ModelStore(spark, tables_dir)

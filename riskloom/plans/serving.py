@@ -6,16 +6,20 @@ of the plan: scoring never collects rows, so it scales with the cluster.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.features import UNKNOWN
+from riskloom.functions.features import UNKNOWN, add_features
 from riskloom.functions.split import TRAIN, split_label
 from riskloom.functions.sql_text import string_literal
+from riskloom.operators import training as tr
 from riskloom.operators.cleaning import fill_defaults
+from riskloom.operators.drift import column_drift
 from riskloom.operators.joins import join_identity
 from riskloom.operators.ranking import positions
-from riskloom.operators.scoring import score, serving_inputs, state_of
+from riskloom.operators.scored_reports import FRAUD, LEGITIMATE
+from riskloom.operators.scoring import THRESHOLD, compare_scores, score, serving_inputs, state_of
 from riskloom.plans.model_store import ModelStore
 from riskloom.session import OUTPUT, run_path
 from riskloom.sources import requests as rq
@@ -65,6 +69,47 @@ def score_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.sum(F.abs(F.col("share") - F.col("holdout_share"))).over(day) / 2).alias("day_drift"))
 
 
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each model input's gaps and values in the new payments differ from those in the labelled ones."""
+    state = ModelStore(spark, tables_dir).state()
+    labelled = join_identity(read_table(spark, tables_dir, PAYMENTS), read_table(spark, tables_dir, IDENTITY))
+    old, new = add_features(labelled), add_features(new_payments_joined(spark, tables_dir))
+    drift = column_drift(old, new, state.categoricals(), state.numeric_inputs())
+    role = F.when(F.col("column_name").isin(state.categoricals()), "categorical").otherwise("numeric")
+    return drift.select("column_name", role.alias("role"), "missing_old", "missing_new", "drift")
+
+
+def changed_labels(spark: SparkSession, tables_dir: str, versions: tuple[str, str], names: tuple[str, str]) -> DataFrame:
+    """Score new payments with two saved versions, write both scores, and sum up each pair of labels that occurs."""
+    store = ModelStore(spark, tables_dir)
+    rows = new_payments_joined(spark, tables_dir).withColumn("amount", F.col("TransactionAmt").cast("double"))
+    path = run_path(spark, OUTPUT, "shadow_scores")
+    compare_scores(*map(store.deployed, versions), rows, ("amount",)).write.parquet(path)
+    label = lambda p: F.when(F.col(p) > THRESHOLD, FRAUD).otherwise(LEGITIMATE)
+    return spark.read.parquet(path).groupBy(
+        label("probability_before").alias(names[0]), label("probability_after").alias(names[1])).agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("total_amount"),
+        F.avg(F.col("probability_after") - F.col("probability_before")).alias("mean_gap"))
+
+
+def shadow_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What would change if boosted trees replaced the forest: payments and money by both models' labels."""
+    store = ModelStore(spark, tables_dir)
+    versions = store.save_version(tr.FOREST), store.save_version(tr.GBT)
+    return changed_labels(spark, tables_dir, versions, ("forest_label", "gbt_label"))
+
+
+def calibrate_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout and new payments with the forest's probabilities and what they are once corrected to observed fraud rates."""
+    store = ModelStore(spark, tables_dir)
+    model = store.calibrated_forest()
+    holdout = model.stages[-1].transform(store.scored_holdout([tr.FOREST]))
+    new = model.transform(new_payments_joined(spark, tables_dir)).withColumns({
+        "probability": vector_to_array("probability")[1], "isFraud": F.lit(None).cast("int")})
+    columns = KEY, F.col("isFraud").cast("int").alias("isFraud"), "probability", "calibrated"
+    return holdout.select(F.lit("holdout").alias("source"), *columns).unionAll(new.select(F.lit("new").alias("source"), *columns))
+
+
 def fraud_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored_new_payments(spark, tables_dir).select(KEY, "FraudProbability")
 

@@ -139,6 +139,40 @@ def test_daily_drift_adds_up(spark, sf001):
     assert gaps.tolist() == pytest.approx(days.day_drift.first().tolist())
 
 
+def test_calibrated_probabilities_fit_the_holdout_best(spark, sf001):
+    rows = sj.calibrate_probabilities(spark, sf001).toPandas()
+    holdout = rows[rows.source == "holdout"]
+    assert len(holdout) == mj.train_forest(spark, sf001).count()
+    assert len(rows) - len(holdout) == sj.new_payments_joined(spark, sf001).count()
+    assert holdout.calibrated.mean() == pytest.approx(holdout.isFraud.mean())
+    assert rows.calibrated.between(0, 1).all() and rows.sort_values("probability").calibrated.is_monotonic_increasing
+    assert (rows.groupby("probability").calibrated.nunique() == 1).all()
+    # Least squares with ties: merge neighbouring blocks as long as the later one has the lower rate.
+    blocks = []
+    for p, labels in holdout.groupby("probability").isFraud:
+        blocks.append([labels.sum(), len(labels), [p]])
+        while len(blocks) > 1 and blocks[-2][0] * blocks[-1][1] >= blocks[-1][0] * blocks[-2][1]:
+            fraud, n, ps = blocks.pop()
+            blocks[-1] = [blocks[-1][0] + fraud, blocks[-1][1] + n, blocks[-1][2] + ps]
+    rate = {p: fraud / n for fraud, n, ps in blocks for p in ps}
+    assert holdout.calibrated.tolist() == pytest.approx([rate[p] for p in holdout.probability])
+
+
+def test_changed_labels_between_versions(spark, sf001):
+    store = ModelStore(spark, sf001)
+    before = store.deployed() and store.deployed_version()
+    versions = store.save_version("Random Forest"), store.save_version("Decision Tree")
+    first, again = (sorted(sj.changed_labels(spark, sf001, versions, ("forest", "tree")).collect()) for _ in range(2))
+    assert [r[:3] for r in first] == [r[:3] for r in again] and store.deployed_version() == before
+    joined = sj.new_payments_joined(spark, sf001)
+    assert sum(r.payments for r in first) == joined.count()
+    assert sum(r.total_amount for r in first) == pytest.approx(joined.agg(F.sum("TransactionAmt")).first()[0])
+    for r in first:
+        assert r.forest == r.tree or (r.mean_gap > 0) == (r.tree == "Fraud")
+    same = sj.changed_labels(spark, sf001, versions[:1] * 2, ("a", "b")).collect()
+    assert all(r.a == r.b and r.mean_gap == 0 for r in same)
+
+
 def test_only_trees_limit_categories(spark, sf001):
     from riskloom.operators import preparation as pp
 
