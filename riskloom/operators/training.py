@@ -46,6 +46,7 @@ GRID_MIN_ROWS = [1, 5]
 GRID_SUBSAMPLING = [0.8, 1.0]
 FOLDS = 5
 PARALLELISM = 8
+ROWS_PER_TASK = 20_000
 
 
 def _common(est):
