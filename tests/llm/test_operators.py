@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from riskloom.llm import license_scan, toxicity
 from riskloom.llm.licenses import TEMPLATES
 from riskloom.sources.tables import read_table
 from tests.helpers import tables_dir
+from tests.llm.conftest import prose
 
 
 def test_toxicity_on_documents_left_out_of_fitting(spark):
@@ -28,9 +30,23 @@ def test_toxicity_on_documents_left_out_of_fitting(spark):
     assert sum(toxic) >= 0.9 * len(toxic) and sum(clean) <= 0.02 * len(clean)
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
+def bigrams(text: str) -> list[tuple[str, str]]:
     words = re.sub(r"[\W_]+", " ", text.lower()).split()
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def best_stretch(text: list[tuple[str, str]], template: list[tuple[str, str]]) -> float:
+    """Highest Dice coefficient of a template and any stretch of a text, by trying all."""
+    own, best = set(template), 0.0
+    if len(own & set(text)) < 0.6 * len(own):
+        return best
+    for start in range(len(text)):
+        seen, shared = set(), 0
+        for gram in text[start:start + 3 * len(template) // 2]:
+            shared += gram in own and gram not in seen
+            seen.add(gram)
+            best = max(best, 2 * shared / (len(seen) + len(own)))
+    return best
 
 
 def test_licences_against_every_template(spark):
@@ -42,13 +58,36 @@ def test_licences_against_every_template(spark):
             # Licence texts with some words replaced, made up for the test.
             texts.append(" ".join("zz" if draw.random() < share else w for w in words))
         texts.append(" ".join(words + words[:len(words) // 2]).upper())
+    known = [(name, bigrams(t)) for name, t in TEMPLATES]
     want = {}
     for i, text in enumerate(texts):
-        own = bigrams(text or "")
-        scores = [(2 * len(own & bigrams(t)) / (len(own) + len(bigrams(t))), -k, name) for k, (name, t) in enumerate(TEMPLATES)]
-        if max(scores)[0] >= 0.8:
-            want[i] = (max(scores)[2], pytest.approx(max(scores)[0]))
+        scores = [(best_stretch(bigrams(text or ""), t), -k, name, len(set(t))) for k, (name, t) in enumerate(known)]
+        similar = [((s - 0.6) * size, s, k, name) for s, k, name, size in scores if s >= 0.8 - 1e-9]
+        if similar:
+            want[i] = max(similar)[3], max(similar)[1]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = license_scan.scan(documents).collect()
-    assert {r.id: (r.license, r.similarity) for r in got} == want and len(got) == len(want)
+    got = {}
+    for r in license_scan.scan(documents).collect():
+        got.setdefault(r.id, []).append((r.license, pytest.approx(r.similarity)))
+    assert got.keys() == want.keys()
+    assert [i for i in want if want[i] not in got[i]] == []
     assert len(TEMPLATES) < len(want) < len(texts)
+
+
+def test_licences_inside_prose(spark):
+    texts = []
+    for i, (_, template) in enumerate(TEMPLATES):
+        line = " ".join(template.split())
+        for notice in (line, textwrap.fill(line, 40, break_long_words=False), template):
+            texts.append(f"{prose(i, 300)} {notice} {prose(i + 1000, 200)}")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted((r.id, r.license, r.similarity) for r in license_scan.scan(documents).collect())
+    assert got == [(i, TEMPLATES[i // 3][0], 1.0) for i in range(len(texts))]
+
+
+def test_several_licences_in_one_text(spark):
+    # Made-up notices.
+    text = "Copyright (c) 2021 J. D\u0130. Licensed under the MIT\nLicense. " * 3 + "Or: licensed under the Apache License, version 2.0!"
+    got = license_scan.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert [(r.license, r.block) for r in got] == [
+        ("MIT", "Licensed under the MIT\nLicense."), ("Apache-2.0", "licensed under the Apache License, version 2.0!")]
