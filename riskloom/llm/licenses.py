@@ -1,4 +1,7 @@
-"""Licence templates: short notices and full texts in wide use, as their stewards publish them."""
+"""Licence templates: short notices and full texts in wide use, as their stewards publish them.
+
+Relatives that differ in a few words each have their own template, so that none takes another's name.
+"""
 
 from __future__ import annotations
 
@@ -41,7 +44,34 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
-#: (SPDX identifier, template); a licence may have several.
+_PERMISSION = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
+
+def _gnu(name: str, version: str, stop: str) -> str:
+    """The notice that the GNU licences ask for in each source file; those of version 2 have semicolons."""
+    return f"""
+This {"library" if name[0] == "L" else "program"} is free software{stop} you can redistribute it and/or modify it under the terms of the GNU {name} as
+published by the Free Software Foundation{"," if stop == ":" else ";"} either version {version} of the License, or (at
+your option) any later version.
+"""
+
+
+#: (identifier, GNU name, version)
+_GNU = (
+    ("GPL-1.0", "General Public License", "1"),
+    ("LGPL-2.0", "Library General Public License", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "3"),
+    ("AGPL-3.0", "Affero General Public License", "3"),
+)
+_CREATIVE_COMMONS = (
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
+#: (SPDX identifier, template); a licence may have several. Notices without an SPDX identifier have a LicenseRef.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -70,10 +100,7 @@ version.
 """),
     ("BSD-2-Clause", _BSD_GRANT + _BSD_WARRANTY),
     ("BSD-3-Clause", _BSD_GRANT + _BSD_NAMES + _BSD_WARRANTY),
-    ("ISC", """
-Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
-provided that the above copyright notice and this permission notice appear in all copies.
-"""),
+    ("ISC", _PERMISSION + ", provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -84,4 +111,44 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    *((spdx, _gnu(name, version, ":" if version == "3" else ";")) for spdx, name, version in _GNU),
+    *((spdx, f"This work is licensed under the GNU {name}, version {version}.") for spdx, name, version in _GNU),
+    *((f"CC-{code}-4.0", f"Licensed under CC {code} 4.0.") for code, _ in _CREATIVE_COMMONS[1:]),
+    *((f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+      for code, name in _CREATIVE_COMMONS),
+    ("0BSD", _PERMISSION + "."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("EPL-2.0", """
+This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which
+is available at https://www.eclipse.org/legal/epl-2.0/
+"""),
+    ("BSL-1.0", """
+Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at
+https://www.boost.org/LICENSE_1_0.txt)
+"""),
+    ("Unlicense", """
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+"""),
+    ("Zlib", """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable
+for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it
+and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If
+you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not
+required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )

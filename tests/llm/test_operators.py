@@ -91,3 +91,17 @@ def test_several_licences_in_one_text(spark):
     got = license_scan.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
     assert [(r.license, r.block) for r in got] == [
         ("MIT", "Licensed under the MIT\nLicense."), ("Apache-2.0", "licensed under the Apache License, version 2.0!")]
+
+
+@pytest.mark.parametrize("name, notice", [
+    ("LGPL-2.1", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
+     Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or
+     (at your option) any later version."""),
+    ("AGPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+     Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or
+     (at your option) any later version."""),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+])
+def test_close_relatives_have_their_own_names(spark, name, notice):
+    got = license_scan.scan(spark.createDataFrame([(1, f"some words\n{notice}\nmore words")], "doc_id long, text string"))
+    assert [(r.license, r.similarity) for r in got.collect()] == [(name, 1.0)]
