@@ -6,11 +6,16 @@ every choice of 8 - d positions with the bytes it has there; two that share
 a posting have the guaranteed number of equal bytes, and their bit distance
 is then checked. A posting reports which of its members belong together, not
 all their pairs, so its output never exceeds its size.
+
+A posting with too many members to compare is split again in the same way, by
+eight pieces of the bits that its members don't share yet: 32 bits at first,
+then 16, then 8, which at most 256 fingerprints can differ in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -24,6 +29,8 @@ from riskloom.llm.work import written
 
 BYTES = 8
 SEED = 42
+#: Members of a posting that are compared with each other; larger postings are split. At least 256.
+MOST_COMPARED = 4096
 
 
 def fingerprint(text: bytes | None, shingle: int = 4) -> int:
@@ -58,12 +65,37 @@ def fingerprints(documents: DataFrame, id_column: str = "doc_id", text: str = "t
     return rows.mapInArrow(run, "id long, fingerprint long")
 
 
+def _finer(mask: int, same: int) -> list[int]:
+    """``mask`` with every choice of ``same`` of the eight pieces of the bits that it leaves out."""
+    left = [bit for bit in range(64) if not mask >> bit & 1]
+    pieces = [sum(1 << int(bit) for bit in piece) for piece in np.array_split(left, BYTES)]
+    masks = [mask | sum(chosen) for chosen in combinations(pieces, same)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def _posted(rows: DataFrame) -> DataFrame:
+    """(posting, fingerprint, node, mask): rows of equal bits under equal masks share a posting."""
+    return rows.select(F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("posting"), "fingerprint", "node", "mask")
+
+
 def _postings(nodes: DataFrame, same: int) -> DataFrame:
-    """(posting, fingerprint, node): one row for each choice of ``same`` positions and the bytes there."""
-    masks = [sum(0xFF << (8 * p) for p in places) for places in combinations(range(BYTES), same)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    return nodes.select("fingerprint", "node", F.posexplode(F.array(*map(F.lit, signed))).alias("choice", "mask")).select(
-        F.xxhash64("choice", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("posting"), "fingerprint", "node")
+    """One row for each choice of ``same`` byte positions and the bytes there."""
+    return _posted(nodes.select("fingerprint", "node", F.explode(F.array(*map(F.lit, _finer(0, same)))).alias("mask")))
+
+
+def _split(crowded: DataFrame, same: int) -> DataFrame:
+    """Members (a, b, mask) of crowded postings, posted again under every finer mask."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints, nodes, masks = (c.to_numpy() for c in batch.columns)
+            for mask in np.unique(masks):
+                finer = np.array(_finer(int(mask) & (1 << 64) - 1, same), np.int64)
+                own = masks == mask
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(prints[own], len(finer))), pa.array(np.repeat(nodes[own], len(finer))),
+                    pa.array(np.tile(finer, int(own.sum())))], ["fingerprint", "node", "mask"])
+
+    return _posted(crowded.select("b", "a", "mask").mapInArrow(run, "fingerprint long, node long, mask long"))
 
 
 def _linked(prints: np.ndarray, nodes: np.ndarray, same: int, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +118,7 @@ def _linked(prints: np.ndarray, nodes: np.ndarray, same: int, distance: int) ->
     return nodes[linked], nodes[first[linked]]
 
 
-def links(nodes: DataFrame, distance: int = 4) -> DataFrame:
+def links(nodes: DataFrame, distance: int = 4, most: int = MOST_COMPARED) -> DataFrame:
     """(a, b): links that join all fingerprints within ``distance`` bits of each other into their groups.
 
     ``nodes`` has distinct (fingerprint, node). Pairs that only a chain
@@ -94,34 +126,62 @@ def links(nodes: DataFrame, distance: int = 4) -> DataFrame:
     """
     same = BYTES - distance
 
-    def within(postings: np.ndarray, prints: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
+    def pairs(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], ["a", "b", "mask"])
+
+    def passed_on(prints: np.ndarray, nodes: np.ndarray, masks: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(prints), pa.array(masks)], ["a", "b", "mask"])
+
+    def within(postings: np.ndarray, prints: np.ndarray, nodes: np.ndarray, masks: np.ndarray) -> Iterator[pa.RecordBatch]:
         cuts = np.flatnonzero(np.diff(postings)) + 1
         starts, sizes = np.concatenate(([0], cuts)), np.diff(np.concatenate(([0], cuts, [len(postings)])))
+        bits = prints.view(np.uint64)
         two = starts[sizes == 2]
-        two = two[np.bitwise_count(prints[two] ^ prints[two + 1]) <= distance]
+        two = two[np.bitwise_count(bits[two] ^ bits[two + 1]) <= distance]
         found = [(nodes[two], nodes[two + 1])]
         for at, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-            found.append(_linked(prints[at:at + size], nodes[at:at + size], same, distance))
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["a", "b"])
+            own = slice(at, at + size)
+            if size > most:
+                yield passed_on(prints[own], nodes[own], masks[own])
+            else:
+                found.append(_linked(bits[own], nodes[own], same, distance))
+        yield pairs(*(np.concatenate(side) for side in zip(*found)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Rows come sorted by posting; the last one of a batch may go on in the next.
         waiting: list[tuple[np.ndarray, ...]] = []
+        crowded = None
         for batch in batches:
-            if not batch.num_rows:
+            rows = tuple(c.to_numpy() for c in batch.columns)
+            if crowded is not None:
+                more = int(np.searchsorted(rows[0], crowded, "right"))
+                yield passed_on(*(c[:more] for c in rows[1:]))
+                rows = tuple(c[more:] for c in rows)
+            if not len(rows[0]):
                 continue
-            postings, prints, ids = (c.to_numpy() for c in batch.columns)
-            last = int(np.searchsorted(postings, postings[-1]))
-            if last:
-                waiting.append((postings[:last], prints[:last].view(np.uint64), ids[:last]))
-                yield within(*map(np.concatenate, zip(*waiting)))
+            crowded = None
+            last = int(np.searchsorted(rows[0], rows[0][-1]))
+            if last or waiting and waiting[0][0][0] != rows[0][-1]:
+                waiting.append(tuple(c[:last] for c in rows))
+                yield from within(*map(np.concatenate, zip(*waiting)))
+                waiting = []
+            waiting.append(tuple(c[last:] for c in rows))
+            if sum(len(w[0]) for w in waiting) > most:
+                crowded = int(rows[0][-1])
+                yield from (passed_on(*w[1:]) for w in waiting)
                 waiting = []
-            waiting.append((postings[last:], prints[last:].view(np.uint64), ids[last:]))
         if waiting:
-            yield within(*map(np.concatenate, zip(*waiting)))
-
-    dealt = _postings(nodes, same).repartition("posting").sortWithinPartitions("posting")
-    return dealt.mapInArrow(run, "a long, b long")
+            yield from within(*map(np.concatenate, zip(*waiting)))
+
+    postings, found = _postings(nodes, same), []
+    while True:
+        dealt = postings.repartition("posting").sortWithinPartitions("posting")
+        rows = written(dealt.mapInArrow(run, "a long, b long, mask long"), "links")
+        found.append(rows.where("mask IS NULL").select("a", "b"))
+        crowded = rows.where("mask IS NOT NULL")
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        postings = _split(crowded, same)
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str = "text",

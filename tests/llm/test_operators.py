@@ -9,7 +9,8 @@ import textwrap
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm import license_scan, toxicity
+from riskloom.llm import license_scan, simhash, toxicity
+from riskloom.llm.components import connected
 from riskloom.llm.licenses import TEMPLATES
 from riskloom.sources.tables import read_table
 from tests.helpers import tables_dir
@@ -105,3 +106,21 @@ def test_several_licences_in_one_text(spark):
 def test_close_relatives_have_their_own_names(spark, name, notice):
     got = license_scan.scan(spark.createDataFrame([(1, f"some words\n{notice}\nmore words")], "doc_id long, text string"))
     assert [(r.license, r.similarity) for r in got.collect()] == [(name, 1.0)]
+
+
+def test_crowded_postings_are_split_without_losing_links(spark):
+    draw = random.Random(8)
+    # Fingerprints that share four bytes, in chains of near ones.
+    prints = [draw.getrandbits(31) << 32 | 77 for _ in range(300)]
+    for _ in range(900):
+        prints.append(draw.choice(prints) ^ sum(1 << b for b in draw.sample(range(32, 63), draw.randint(1, 4))))
+    prints = sorted(set(prints))
+    groups = list(range(len(prints)))
+    for i, a in enumerate(prints):
+        for j in range(i):
+            if (a ^ prints[j]).bit_count() <= 4 and groups[i] != groups[j]:
+                old, new = max(groups[i], groups[j]), min(groups[i], groups[j])
+                groups = [new if g == old else g for g in groups]
+    nodes = spark.createDataFrame([(p, i) for i, p in enumerate(prints)], "fingerprint long, node long")
+    got = {r.node: r.component for r in connected(simhash.links(nodes, most=256)).collect()}
+    assert [got.get(i, i) for i in range(len(prints))] == groups
