@@ -51,3 +51,22 @@ def test_upload_jobs_match_sql(spark, sf001, duck001, name):
     from tests.helpers import assert_same_rows
 
     assert_same_rows(getattr(uj, name)(spark, sf001), duck001, getattr(uj, f"{name.upper()}_SQL"))
+
+
+def test_large_upload_is_written_in_parts_in_line_order(spark, tmp_path):
+    from riskloom.sources import uploads as up
+
+    lines = [(1, i, f"a{i}" if i else "name") for i in range(3000)]
+    uploads = spark.createDataFrame(lines, "upload_id long, line_no int, line string")
+    scored = uploads.where("line_no > 0").selectExpr("*", "0.5D AS FraudProbability", "'Legit' AS PredictionLabel")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        up.write_scored_uploads(uploads, scored, str(tmp_path / "files"))
+    finally:
+        spark.conf.set(setting, before)
+    parts = sorted((tmp_path / "files" / "upload_id=1").glob("part-*"))
+    assert len(parts) > 1
+    written = [line for part in parts for line in part.read_text().splitlines()]
+    assert written == ["name,FraudProbability,PredictionLabel", *(f"a{i},0.5,Legit" for i in range(1, 3000))]
