@@ -7,13 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import ann, chat, license_scan, mixing, packing, quality, simhash, token_files, toxicity, warc
+from riskloom.llm import (
+    ann, chat, license_scan, mixing, packing, periods, quality, quality_model, simhash, token_files, toxicity, warc, whitening,
+)
 from riskloom.session import run_path
 from riskloom.sources.tables import read_table
 
 #: Toxicity categories in the order of the chain.
 CATEGORIES = ("junk", "toxic")
 TOXIC = 0.5
+#: Documents with at least this probability of being good count as good.
+GOOD = 0.3
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -93,3 +97,33 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         *[rule.measure for rule in quality.RULES])
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Every document's periodic runs: their number, the one that repeats most often, and digests of all runs and the collapsed text."""
+    found = periods.periodic_runs(documents)
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    # Exact order by length over period: the fractions are compared crosswise.
+    more = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    best = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, r: F.when(more(r, best), r).otherwise(best))
+    return found.withColumn("best", best).select(
+        F.col("id").alias("doc_id"), F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 32 whitened components of every vector, from components in 64ths."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return whitening.whiten(embeddings, steps=64, shift=1_000_000, components=32).withColumn(
+        "deviation", F.col("deviation").try_cast("long")).withColumnRenamed("id", "vec_id")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being good, from a model fitted on four fifths of the labelled ones."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = quality_model.score(documents, quality_model.train(documents, labels, "quality"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))

@@ -177,7 +177,7 @@ def test_licenses(spark, odd_dir):
 
 @pytest.mark.parametrize("job", [
     jobs.licenses, jobs.web_archives, jobs.packed_sequences, jobs.source_mixture, jobs.near_duplicates,
-    jobs.toxic_documents, jobs.token_table, jobs.nearest_vectors, jobs.document_quality])
+    jobs.toxic_documents, jobs.token_table, jobs.nearest_vectors, jobs.document_quality, jobs.quality_scores, jobs.whitened_vectors])
 def test_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
