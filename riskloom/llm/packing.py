@@ -25,48 +25,43 @@ from riskloom.llm.work import written
 SEQUENCE_TOKENS = 1024
 WINDOW_SEQUENCES = 64
 BLOCK_TOKENS = 1 << 20
+TASK_BLOCKS = 64
 _IN_BLOCK = 24  # bits of a sequence id that number the sequences of a block
 
 
-def tokenized(documents: DataFrame, tokenizer_file: str, id_column: str, text: str, source: str, end_id: int, kind: str) -> DataFrame:
-    """(id, source, part, queued, tokens, ids): each whole text's ids and ``end_id``, and its place in its part's queue.
+def tokenized(documents: DataFrame, tokenizer_file: str, id_column: str, text: str, source: str, end_id: int, kind: str,
+              piece: int) -> DataFrame:
+    """(id, source, part, queued, start, length, tokens, ids): each whole text's ids and ``end_id``, cut into pieces.
 
-    ``kind`` is the number type of the stored ids.
+    ``queued`` is the piece's place in its part's queue of the source, and
+    ``kind`` the number type of the stored ids.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, queued = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), {}
+        end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
-            ids = [np.append(np.frombuffer(encode(t.as_py()), "<u4"), end_id).astype(kind) for t in batch.column(1)]
-            places = []
-            for name, own in zip(batch.column(2).to_pylist(), ids):
-                places.append(queued.get(name, 0))
-                queued[name] = places[-1] + len(own)
+            coded = [encode(t.as_py()) + end for t in batch.column(1)]
+            sizes = np.array([len(ids) // 4 for ids in coded], np.int64)
+            places = np.empty_like(sizes)
+            for row, (name, n) in enumerate(zip(batch.column(2).to_pylist(), sizes.tolist())):
+                places[row] = queued.get(name, 0)
+                queued[name] = queued.get(name, 0) + n
+            pieces = -(-sizes // piece)
+            row = np.repeat(np.arange(len(sizes)), pieces)
+            start = piece * (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+            length = np.minimum(piece, sizes[row] - start)
+            ids = np.frombuffer(b"".join(coded), "<u4").astype(kind)
+            ends = (np.concatenate(([0], np.cumsum(length))) * ids.itemsize).astype(np.int32)
+            cut = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array([part] * len(ids), pa.int32()), pa.array(places, pa.int64()),
-                 pa.array(list(map(len, ids)), pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())],
-                ["id", "source", "part", "queued", "tokens", "ids"])
+                [batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row)), pa.array(np.full(len(row), part, np.int32)),
+                 pa.array(places[row] + start), pa.array(start), pa.array(length), pa.array(sizes[row]), cut],
+                ["id", "source", "part", "queued", "start", "length", "tokens", "ids"])
 
     rows = documents.select(
         F.col(id_column).cast("long").alias("id"), F.col(text).alias("text"), F.col(source).cast("string").alias("source"))
-    return rows.mapInArrow(run, "id long, source string, part int, queued long, tokens long, ids binary")
-
-
-def _dealt(blocks: int, piece: int, width: int):
-    """Cut documents into pieces of at most ``piece`` tokens and give each the block that its place in the queue falls into."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            out = []
-            for row in batch.to_pylist():
-                for start in range(0, row["tokens"], piece):
-                    at = row["at"] + start
-                    ids = row["ids"][width * start:width * (start + piece)]
-                    out.append((at * blocks // row["total"], row["queue"], at, row["total"], row["id"], start, row["tokens"], ids))
-            names = ["block", "queue", "at", "total", "id", "start", "tokens", "ids"]
-            kinds = [*[pa.int64()] * 7, pa.binary()]
-            columns = list(zip(*out)) or [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
-    return run
+    return rows.mapInArrow(
+        run, "id long, source string, part int, queued long, start long, length long, tokens long, ids binary")
 
 
 def _windows(queues: dict[int, list[tuple[int, int, int]]], totals: dict[int, int], all_tokens: int,
@@ -107,9 +102,8 @@ def pack(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", t
     """
     # Two bytes hold the ids of most vocabularies, which halves what is stored and shuffled.
     kind = "<u2" if max(end_id, encoder(tokenizer_file).tokenizer.get_vocab_size()) < 1 << 16 else "<u4"
-    width = np.dtype(kind).itemsize
-    coded = written(tokenized(documents, tokenizer_file, id_column, text, source, end_id, kind), "tokens")
-    parts = coded.groupBy("source", "part").agg(F.sum("tokens").alias("n"))
+    coded = written(tokenized(documents, tokenizer_file, id_column, text, source, end_id, kind, sequence_tokens), "tokens")
+    parts = coded.groupBy("source", "part").agg(F.sum("length").alias("n"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     queues = written(parts.select(
         F.col("source").alias("_source"), F.col("part").alias("_part"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"),
@@ -118,10 +112,11 @@ def pack(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", t
     all_tokens = queues.agg(F.sum(F.expr("IF(_before = 0, total, 0)"))).first()[0] or 0
     blocks = max(1, round(all_tokens / block_tokens))
     placed = coded.join(queues, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part"))).select(
-        "queue", "id", "tokens", "ids", "total", (F.col("_before") + F.col("queued")).alias("at"))
-    pieces = placed.mapInArrow(
-        _dealt(blocks, sequence_tokens, width),
-        "block long, queue long, at long, total long, id long, start long, tokens long, ids binary")
+        "queue", "id", "start", "tokens", "ids", "total", (F.col("_before") + F.col("queued")).alias("at"))
+    block = F.least(F.floor(F.col("at") / F.col("total") * blocks), F.lit(blocks - 1))
+    # Tasks get a bounded number of blocks, however many there are.
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, blocks // TASK_BLOCKS)
+    pieces = placed.withColumn("block", block).repartition(tasks, "block")
 
     def fill(table: pa.Table) -> pa.Table:
         table = table.sort_by([("queue", "ascending"), ("at", "ascending")])

@@ -20,14 +20,14 @@ _LATIN1_END = "Ā"
 
 
 class _LetterPieces(dict):
-    """How the tokenizer spells one letter for its vocabulary, looked up once per letter."""
+    """How the tokenizer spells each letter for its vocabulary, by code point, as ``str.translate`` takes it."""
 
     def __init__(self, spell):
         super().__init__()
         self._spell = spell
 
-    def __missing__(self, letter: str) -> str:
-        self[letter] = piece = "".join(p for p, _ in self._spell(letter))
+    def __missing__(self, letter: int) -> str:
+        self[letter] = piece = "".join(p for p, _ in self._spell(chr(letter)))
         return piece
 
 
@@ -66,23 +66,24 @@ class WordCacheEncoder(dict):
         return [i for p in own for i in self._ids(p)], last[:-1]
 
     def __missing__(self, unit: str) -> bytes:
-        lead, word = unit[:1], unit[1:]
+        if len(self) >= self.max_words:
+            self.clear()
+        self[unit] = out = self._encoded(unit)
+        return out
+
+    def _encoded(self, unit: str) -> bytes:
+        word = unit[1:]
+        if word.isalpha() and unit[0] in self._leads and (word.isascii() or max(word) < _LATIN1_END):
+            before, prefix = self._leads[unit[0]]
+            return self._bytes(before + self._ids(prefix + word.translate(self._letters)))
         stem = unit.rstrip(_MARKS)
         if len(stem) < len(unit) and stem[1:].isalpha() and max(stem) < _LATIN1_END:
             # Marks after letters are a piece of their own.
             marks = unit[len(stem):]
             if marks not in self._marks:
                 self._marks[marks] = self._bytes(self._ids(self._pieces("x" + marks)[-1][0]))
-            return self[stem] + self._marks[marks]
-        if lead in self._leads and word.isalpha() and max(word) < _LATIN1_END:
-            before, prefix = self._leads[lead]
-            ids = before + self._ids(prefix + "".join(map(self._letters.__getitem__, word)))
-        else:
-            ids = self.tokenizer.encode(unit, add_special_tokens=False).ids
-        if len(self) >= self.max_words:
-            self.clear()
-        self[unit] = out = self._bytes(ids)
-        return out
+            return (self.get(stem) or self._encoded(stem)) + self._marks[marks]
+        return self._bytes(self.tokenizer.encode(unit, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text without special tokens; empty for null."""
