@@ -1,14 +1,18 @@
 """Mix sources to target weights by pivotal dependent rounding of copy counts.
 
 A source's target over its size is the number of copies that each of its
-documents should get on average. Its whole part is given to all; the
-fraction is a probability, and the probabilities of a source are rounded to
-0 or 1 together: the larger document of a pair is settled at random with its
-own probability, and the words gained or lost move to the smaller one. Only a
-document too large for the smaller ones to make up for isn't left to chance. Small
-groups do this in parallel, and each leaves its smallest documents unsettled;
-those residuals meet in new groups, level by level, until a source has one
-group left. So a source's words end within about one small document of its target.
+documents should get on average. Its whole part is given to all; the fraction
+is a document's chance of one copy more. Two documents at a time move words
+between them, at random but so that both keep their chances, until one of them
+has none of its extra copy or all of it. The other one meets the next document.
+Small groups do this in parallel, and the one document that each leaves open
+meets those of other groups, level by level, until one is left for each source.
+
+It is settled together with a few documents held back for this: the source's
+largest ones and a random handful. From the largest to the smallest, each gets
+its share of the words still due, rounded at random unless the smaller ones
+couldn't make up for it. What one of them gains or loses is shared by all that
+follow. So a source's words end within about one small document of its target.
 """
 
 from __future__ import annotations
@@ -19,11 +23,14 @@ from pyspark.sql import functions as F
 from riskloom.llm.words import word_count
 from riskloom.llm.work import written
 
-#: Documents in a group on average, and how many of them stay open for the next level.
+#: Documents in a group on average.
 GROUP = 64
-OPEN = 8
-#: What all documents of a source share.
+#: Held back until the end: documents with over 1 / LARGE of their source's words, and about KEPT others.
+LARGE = 128
+KEPT = 64
+#: What all documents of a source share, and what each has of its own.
 SOURCE = ("source", "source_size", "target", "units", "whole")
+OWN = ("id", "size", "rows", "words")
 
 
 def source_targets(sizes: DataFrame, max_copies: int = 3, weights: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
@@ -60,33 +67,57 @@ def _draw(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 11) / float(1 << 53)
 
 
-def _settle(units: DataFrame, last: bool) -> DataFrame:
-    """Settle every group's documents, largest first; unless ``last``, its smallest stay open, the first of them with the words left over."""
-    due = lambda state, unit: state["carried"] + unit["mass"]
-    # What the smaller documents are still due, and what they could take at most.
-    rest = lambda state, unit: (state["mass"] - unit["mass"], state["words"] - unit["words"])
-
-    def taken(state: Column, unit: Column) -> Column:
-        mass, words = rest(state, unit)
-        chance = unit["u"] * unit["words"] < due(state, unit)
-        return (chance & (unit["words"] - due(state, unit) <= mass)) | (due(state, unit) + mass > words)
-
-    step = lambda state, unit: F.struct(
-        (due(state, unit) - F.when(taken(state, unit), unit["words"]).otherwise(0)).alias("carried"),
-        rest(state, unit)[0].alias("mass"), rest(state, unit)[1].alias("words"),
-        F.concat(state["taken"], F.array(taken(state, unit))).alias("taken"))
-    groups = units.groupBy(*SOURCE, "group").agg(
-        F.sum("mass").alias("mass"), F.sum("words").alias("words"),
-        F.sort_array(F.collect_list(F.struct("words", "id", "size", "rows", "u", "mass")), asc=False).alias("members"))
-    start = F.expr("named_struct('carried', 0D, 'mass', mass, 'words', words, 'taken', cast(array() as array<boolean>))")
-    closed = F.greatest(F.size("members") - (0 if last else OPEN), F.lit(0))
-    settled = groups.withColumn("state", F.aggregate(F.slice("members", F.lit(1), closed), start, step))
-    rows = settled.select(*SOURCE, "state", F.posexplode("members").alias("k", "unit"))
-    first_open = F.size("state.taken")
-    left = F.when(F.col("k") == first_open, F.col("unit.mass") + F.col("state.carried")).when(F.col("k") > first_open, F.col("unit.mass"))
-    return rows.select(
-        *SOURCE, *[F.col(f"unit.{c}").alias(c) for c in ("words", "id", "size", "rows", "u")],
-        left.alias("mass"), F.get("state.taken", F.col("k")).cast("long").alias("extra"))
+def _pair(units: DataFrame) -> DataFrame:
+    """Pair the documents of every group one after the other; all but one get their ``extra`` copy or none."""
+    def meet(state: Column, unit: Column) -> Column:
+        open_ = state["open"]
+        # The open document can gain until it is full or the other one empty, and lose until the reverse.
+        gain = F.least(open_["words"] - open_["mass"], unit["mass"])
+        loss = F.least(open_["mass"], unit["words"] - unit["mass"])
+        gains = unit["u"] * (gain + loss) < loss
+        settled = (gains & (open_["words"] - open_["mass"] <= unit["mass"])) | (~gains & (open_["mass"] <= unit["words"] - unit["mass"]))
+        moved = F.when(gains, gain).otherwise(-loss)
+        left = F.when(settled, unit["mass"] - moved).otherwise(open_["mass"] + moved)
+        done, stays = (F.when(c, open_["unit"]).otherwise(unit["unit"]) for c in (settled, ~settled))
+        return F.struct(
+            F.struct(F.when(settled, unit["words"]).otherwise(open_["words"]).alias("words"), left.alias("mass"), stays.alias("unit")).alias("open"),
+            # A settled open document is full if it gained, a settled newcomer if it didn't.
+            F.concat(state["done"], F.array(F.struct(done.alias("unit"), (gains == settled).cast("long").alias("extra")))).alias("done"))
+
+    unit = F.struct(*OWN)
+    groups = units.groupBy(*SOURCE, "group").agg(F.sort_array(F.collect_list(
+        F.struct("turn", "u", "mass", F.col("words").cast("double").alias("words"), unit.alias("unit")))).alias("members"))
+    first = F.get("members", F.lit(0))
+    start = F.struct(
+        F.struct(first["words"].alias("words"), first["mass"].alias("mass"), first["unit"].alias("unit")).alias("open"),
+        F.filter(F.array(F.struct(first["unit"].alias("unit"), F.lit(0).cast("long").alias("extra"))), lambda _: F.lit(False)).alias("done"))
+    paired = groups.select(*SOURCE, F.aggregate(F.slice("members", F.lit(2), F.size("members") - 1), start, meet).alias("state"))
+    open_ = F.struct(F.col("state.open.unit").alias("unit"), F.lit(None).cast("long").alias("extra"))
+    rows = paired.select(*SOURCE, F.col("state.open.mass").alias("mass"), F.explode(F.concat("state.done", F.array(open_))).alias("row"))
+    return rows.select(*SOURCE, "row.unit.*", "row.extra", F.when(F.col("row.extra").isNull(), F.col("mass")).alias("mass"))
+
+
+def _close(units: DataFrame, max_copies: int) -> DataFrame:
+    """Give every source's last documents the copies that bring its words nearest to what is still due."""
+    def settle(state: Column, unit: Column) -> Column:
+        words, due = unit["words"], state["due"]
+        rest = state["words"] - words
+        share = due / state["words"]
+        drawn = F.floor(share) + (unit["u"] < share - F.floor(share)).cast("long")
+        # The smaller documents must be able to make up for this one.
+        least, most = F.ceil((due - max_copies * rest) / words), F.floor(due / words)
+        wanted = F.when(least <= most, F.greatest(least, F.least(most, drawn))).otherwise(F.round(due / words).cast("long"))
+        copies = F.greatest(F.lit(0), F.least(F.lit(max_copies), wanted)).cast("long")
+        return F.struct(
+            (due - copies * words).alias("due"), rest.alias("words"), F.concat(state["copies"], F.array(copies)).alias("copies"))
+
+    sources = units.groupBy(*SOURCE).agg(
+        F.sum(F.col("whole") * F.col("words") + F.col("mass")).alias("due"), F.sum("words").cast("double").alias("words"),
+        F.sort_array(F.collect_list(F.struct("words", "turn", "u", "id", "size", "rows")), asc=False).alias("members"))
+    start = F.expr("named_struct('due', due, 'words', words, 'copies', cast(array() as array<bigint>))")
+    closed = sources.withColumn("state", F.aggregate("members", start, settle))
+    rows = closed.select(*SOURCE, "state.copies", F.posexplode("members").alias("k", "unit"))
+    return rows.select(*SOURCE, *[f"unit.{c}" for c in OWN], (F.get("copies", F.col("k")) - F.col("whole")).alias("extra"))
 
 
 def copies(documents: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source",
@@ -106,24 +137,26 @@ def copies(documents: DataFrame, id_column: str = "doc_id", text: str = "text",
     joined = units.join(
         targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))
     ).drop("_source").withColumn("whole", F.floor(each + 1e-9)).withColumn("words", F.col("size") * F.col("rows"))
-    empty = joined.where("size = 0").withColumn("extra", F.lit(0).cast("long"))
-    left = joined.where("size > 0").withColumns({
-        "u": _draw(F.col("id"), F.col("size"), F.lit(seed)),
-        "mass": F.greatest(each - F.col("whole"), F.lit(0.0)) * F.col("words")})
-    out = [*SOURCE, "id", "size", "rows", "extra"]
-    settled = empty.select(*out)
+    draw = lambda level: _draw(F.col("id"), F.col("size"), F.lit(seed), F.lit(level))
+    out = [*SOURCE, *OWN, "extra"]
+    settled = joined.where("size = 0").withColumn("extra", F.lit(0).cast("long")).select(*out)
+    filled = joined.where("size > 0").withColumn("mass", F.greatest(each - F.col("whole"), F.lit(0.0)) * F.col("words"))
+    held_back = (F.col("words") * LARGE > F.col("source_size")) | (draw(0) * F.col("units") < KEPT)
+    last, left = filled.where(held_back), filled.where(~held_back)
     most = targets.agg(F.max("units")).first()[0] or 0
-    level = 0
-    while True:
-        # A group leaves OPEN documents, so each level has fewer groups by the factor GROUP / OPEN.
-        to_each = GROUP * (GROUP // OPEN) ** level
-        groups, last = F.ceil(F.col("units") / float(to_each)), most <= to_each
-        grouped = left.withColumn("group", F.pmod(F.xxhash64("id", "size", F.lit(seed + level + 1)), groups))
-        done = written(_settle(grouped, last), f"level{level}")
-        settled = settled.unionByName(done.where("extra IS NOT NULL").select(*out))
-        if last:
+    level = 1
+    while most > KEPT:
+        # Every level leaves one document of a group.
+        groups = F.ceil(F.col("units") / float(GROUP**level))
+        grouped = left.withColumns({"turn": draw(3 * level), "u": draw(3 * level + 1), "group": F.floor(draw(3 * level + 2) * groups)})
+        paired = written(_pair(grouped), f"level{level}")
+        settled = settled.unionByName(paired.where("extra IS NOT NULL").select(*out))
+        left = paired.where("extra IS NULL")
+        if most <= GROUP**level:
+            last = last.unionByName(left, allowMissingColumns=True)
             break
-        left, level = done.where("mass IS NOT NULL"), level + 1
+        level += 1
+    settled = settled.unionByName(_close(last.withColumns({"turn": draw(1), "u": draw(2)}), max_copies))
     return settled.select(
         "id", "source", "size", "source_size", "target", (F.col("whole") + F.col("extra")).alias("copies"),
         F.explode(F.array_repeat(F.lit(True), F.col("rows").cast("int"))).alias("_row")).drop("_row")
@@ -137,4 +170,5 @@ def mix(documents: DataFrame, **options) -> DataFrame:
     id_column = options.get("id_column", "doc_id")
     counts = written(copies(documents, **options).where("copies > 0").groupBy("id").agg(F.max("copies").alias("_n")), "copies")
     matched = documents.alias("d").join(counts.alias("c"), F.col(f"d.{id_column}").eqNullSafe(F.col("c.id")))
-    return matched.select("d.*", F.explode(F.array_repeat(F.lit(True), F.col("c._n").cast("int"))).alias("_copy")).drop("_copy")
+    copies_ = F.explode(F.array_repeat(F.lit(True), F.col("c._n").cast("int")))
+    return matched.select(F.struct("d.*").alias("document"), copies_.alias("copy")).select("document.*")

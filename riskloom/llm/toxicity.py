@@ -150,10 +150,12 @@ def train(documents: DataFrame, labels: DataFrame, categories: Sequence[str], id
     """Fit a chain on labelled documents, at most ``max_rows`` of them.
 
     ``labels`` has the id and a 0/1 column for each category; rows with a
-    null label or id are left out. Without any row of a category, or only
+    null label or id are left out; an id labelled twice has every category
+    that either row names. Without any row of a category, or only
     such rows, its model is constant.
     """
-    known = labels.select(F.col(id_column).alias("_id"), *[F.col(c).cast("int") for c in categories]).dropna().dropDuplicates(["_id"])
+    known = labels.select(F.col(id_column).alias("_id"), *[F.col(c).cast("int") for c in categories]).dropna().groupBy("_id").agg(
+        *[F.max(c).alias(c) for c in categories])
     sample = known.orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
     labelled = written(documents.select(F.col(id_column).alias("_id"), F.col(text).alias("text")).join(sample, "_id"), "labelled")
     chosen = _choose_features(labelled, list(categories), features)
