@@ -6,7 +6,9 @@ result is written before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import jobs, mixing, packing, quality, simhash
@@ -14,15 +16,25 @@ from riskloom.llm.work import written
 from riskloom.sources.tables import read_table
 
 
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: Column) -> DataFrame:
+    """The documents that ``verdict`` keeps after ``judge`` has added its measures.
+
+    Their own columns come out unchanged, even those named like a measure.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    judged = judge(docs.select("doc_id", "text", F.struct("doc_id", *others).alias("_own"))).where(verdict)
+    return judged.select(*[F.col(f"_own.{c}") if c in others else F.col(c) for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity chain doesn't find toxic."""
-    judged = jobs.judged_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return judged.where(~F.col("is_toxic")).select(*docs.columns)
+    labels = read_table(spark, sf_dir, "labels")
+    return _kept(docs, lambda d: jobs.judged_toxicity(d, labels), ~F.col("is_toxic"))
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    return _kept(docs, quality.judge, F.col("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
