@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.split import HOLDOUT, SPLIT, TRAIN
-from riskloom.functions.sql_text import ident
+from riskloom.functions.sql_text import ident, string_literal
+from riskloom.operators.columnwise import per_column
 from riskloom.operators.cleaning import NUMERIC_TYPES, null_counts
 
 LABEL = "isFraud"
@@ -41,34 +42,19 @@ def _kind(f: T.StructField) -> str:
 
 
 def column_stats(df: DataFrame) -> DataFrame:
-    """Per column: total rows, non-null count and summary statistics, in one pass.
-
-    Each row is unpivoted into one (column, number, text) entry per column
-    and aggregated by column index. Partial aggregation collapses the entries
-    to one row per column in every task, so nothing wide is shuffled and the
-    generated code stays small however many columns the table has.
-    """
-    entries = []
-    for i, f in enumerate(df.schema.fields):
+    """Per column: total rows, non-null count and summary statistics, as typed aggregates."""
+    def measures(i: int, f: T.StructField) -> dict[str, str]:
         c, kind = ident(f.name), _kind(f)
-        d = f"CAST({c} AS DOUBLE)" if kind == "numeric" else "CAST(NULL AS DOUBLE)"
-        t = c if kind == "string" else "CAST(NULL AS STRING)"
-        entries.append(f"named_struct('i', {i}, 'd', {d}, 's', {t}, 'nn', {c} IS NOT NULL)")
-    long = df.selectExpr(f"inline(array({', '.join(entries)}))")
-    agg = long.groupBy("i").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if("nn").alias("count"),
-        F.avg("d").alias("mean"), F.stddev_samp("d").alias("stddev"),
-        F.min("d").alias("num_min"), F.max("d").alias("num_max"),
-        F.min("s").alias("str_min"), F.max("s").alias("str_max"),
-    )
-    meta = df.sparkSession.createDataFrame(
-        [(i, i + 1, f.name, _kind(f)) for i, f in enumerate(df.schema.fields)],
-        "i int, position int, column_name string, kind string")
-    joined = F.broadcast(meta).join(agg, "i", "left")  # schema-sized side
-    return joined.select(
-        F.coalesce("rows", F.lit(0)).alias("rows"), "position", "column_name", "kind",
-        F.coalesce("count", F.lit(0)).alias("count"), "mean", "stddev", "num_min", "num_max", "str_min", "str_max",
-    )
+        number = f"CAST({c} AS DOUBLE)" if kind == "numeric" else None
+        of_number = lambda name: f"{name}({number})" if number else "CAST(NULL AS DOUBLE)"
+        of_text = lambda name: f"{name}({c})" if kind == "string" else "CAST(NULL AS STRING)"
+        return {
+            "rows": "count(1)", "position": str(i + 1), "column_name": string_literal(f.name), "kind": f"'{kind}'", "count": f"count({c})",
+            "mean": of_number("avg"), "stddev": of_number("stddev_samp"), "num_min": of_number("min"), "num_max": of_number("max"),
+            "str_min": of_text("min"), "str_max": of_text("max"),
+        }
+
+    return per_column(df, df.columns, measures).drop("column_index")
 
 
 def summary_stats(df: DataFrame) -> DataFrame:

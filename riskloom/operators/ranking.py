@@ -11,13 +11,18 @@ spread over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import ident
+from riskloom.operators.columnwise import BATCH, per_column
 from riskloom.session import work_dir
 
 BLOCK = "_block"
+#: Share of the values on each side of a median that its bracket takes in, four times the sketch's error.
+BRACKET = 0.002
 
 
 def _range_partition(df: DataFrame, num_partitions: int | None, *cols: Column) -> DataFrame:
@@ -71,43 +76,57 @@ def running_totals(
     )
 
 
-def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_index, value, n) for the non-null, non-NaN values of each column, as doubles.
+def _number(column: str) -> str:
+    """A numeric column as a double, with NaN as null."""
+    return f"nanvl(CAST({ident(column)} AS DOUBLE), CAST(NULL AS DOUBLE))"
+
+
+def _literal(value: float) -> str:
+    return f"CAST('{value!r}' AS DOUBLE)"
 
-    One explode and one partially aggregated shuffle for all columns together.
-    """
-    entries = ", ".join(
-        f"named_struct('column_index', {i}, 'value', CAST({ident(c)} AS DOUBLE))" for i, c in enumerate(columns))
-    long = df.selectExpr(f"inline(array({entries}))")
-    long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    return long.groupBy("column_index", "value").agg(F.count(F.lit(1)).alias("n"))
+
+def value_counts(df: DataFrame, brackets: dict[int, tuple[str, float, float]], batch: int = BATCH) -> DataFrame:
+    """(column_index, value, n) of the values within each column's bracket, given as (column, low, high) by index."""
+    parts, items = [], list(brackets.items())
+    for first in range(0, len(items), batch):
+        cells = ", ".join(
+            f"CASE WHEN {_number(c)} BETWEEN {_literal(low)} AND {_literal(high)} "
+            f"THEN named_struct('column_index', {i}, 'value', {_number(c)}) END" for i, (c, low, high) in items[first:first + batch])
+        parts.append(df.selectExpr(f"inline(array_compact(array({cells})))"))
+    return reduce(DataFrame.union, parts).groupBy("column_index", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def lower_medians(df: DataFrame, columns: list[str], num_partitions: int | None = None) -> DataFrame:
     """Exact lower median of each column: the smallest v with at least half of the values <= v.
 
     Nulls and NaN are skipped. Returns (column_index, column_name, median,
-    values); a column without values has no row. Works at any distinct-value
-    count because the ranks come from ``running_totals``.
+    values); a column without values has no row.
+
+    A quantile sketch, whose error is bounded, first brackets every median.
+    If both ends of a bracket are one value, that is the median. Of the other
+    columns, the values below the bracket are counted and the few inside are
+    ranked by ``running_totals``, so any number of distinct values is fine.
     """
+    schema = "column_index int, column_name string, median double, values bigint"
+    spark = df.sparkSession
     if not columns:
-        spark = df.sparkSession
-        return spark.createDataFrame([], "column_index int, column_name string, median double, values bigint")
-    counts = value_counts(df, columns)
-    totals = counts.groupBy("column_index").agg(F.sum("n").alias("values"))
-    ranked = running_totals(counts, ["column_index"], [F.col("value")], ["n"], num_partitions)
-    target = F.ceil(F.col("values") / 2)
-    picked = (
-        ranked.join(totals, "column_index")
-        .where((F.col("cum_n") >= target) & (F.col("cum_n") - F.col("n") < target))
-    )
-    names = F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("column_index") + 1)
-    return picked.select(
-        F.col("column_index").cast("int").alias("column_index"),
-        names.alias("column_name"),
-        F.col("value").alias("median"),
-        F.col("values"),
-    )
+        return spark.createDataFrame([], schema)
+    low, high = 0.5 - BRACKET, 0.5 + BRACKET
+    sketched = per_column(df, columns, lambda i, f: {
+        "ends": f"percentile_approx({_number(f.name)}, array({low}, {high}), {round(4 / BRACKET)})",
+        "values": f"count({_number(f.name)})"}, 2 * BATCH).where("values > 0").collect()  # one row per column
+    closed = [(i, columns[i], a + 0.0, n) for i, (a, b), n in sketched if a == b]
+    medians = spark.createDataFrame(closed, schema)
+    open_ = [(i, columns[i], a, b, n) for i, (a, b), n in sketched if a < b]
+    if not open_:
+        return medians
+    below = per_column(df, [c for _, c, *_ in open_], lambda k, f: {
+        "below": f"count_if({_number(f.name)} < {_literal(open_[k][2])})"}, 2 * BATCH).collect()  # one row per column
+    places = [(i, c, n, (n + 1) // 2 - before) for (i, c, _, _, n), (_, before) in zip(open_, sorted(below))]
+    ranked = running_totals(value_counts(df, {i: (c, a, b) for i, c, a, b, _ in open_}), ["column_index"], [F.col("value")], ["n"], num_partitions)
+    wanted = F.broadcast(spark.createDataFrame(places, "column_index int, column_name string, values bigint, place bigint"))  # one row per column
+    picked = ranked.join(wanted, "column_index").where((F.col("cum_n") >= F.col("place")) & (F.col("cum_n") - F.col("n") < F.col("place")))
+    return medians.unionByName(picked.select("column_index", "column_name", F.col("value").alias("median"), "values"))
 
 
 def positions(df: DataFrame, order_by: list[Column], out: str = "position") -> DataFrame:
