@@ -26,13 +26,14 @@ from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import features as fx
 from riskloom.functions.split import SPLIT, TRAIN, split_label
 from riskloom.functions.sql_text import ident, number_literal, string_literal
 from riskloom.operators import cleaning as cl
+from riskloom.operators.columnwise import per_column
 from riskloom.operators.joins import join_identity
 from riskloom.operators.profiling import fit_class_weights, weight_column
 
@@ -42,6 +43,8 @@ WEIGHT = "classWeight"
 TREE_FEATURES = "tree_features"
 LINEAR_FEATURES = "linear_features"
 MAX_BINS = 128
+#: Values of one categorical input that the driver takes in at most.
+MAX_CATEGORIES = 10_000
 
 # Categorical inputs, in the order they enter the feature vectors.
 CATEGORICAL_ALLOW_LIST = [
@@ -106,7 +109,11 @@ class TrainedColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         st = self.get_state()
         present = set(dataset.columns)
         exprs = []
+        whole = {"int", "bigint", "smallint", "tinyint"}
+        given = {name: sql_type for name, sql_type in dataset.dtypes if name in set(st.numeric_inputs())}
         for name, sql_type in st.columns:
+            if sql_type in whole and given.get(name, sql_type) not in whole:
+                sql_type = "double"  # a supplied 12355.7 stays what it is, although training had whole numbers only
             c = f"TRY_CAST({ident(name)} AS {sql_type})" if name in present else f"CAST(NULL AS {sql_type})"
             if name in present and sql_type in ("int", "bigint"):
                 # Tools that write gaps as floats turn whole numbers into text such as 12355.0.
@@ -151,17 +158,20 @@ def vector_columns(categoricals: list[str]) -> list[str]:
     return [f"{c}_vec" for c in categoricals]
 
 
-def fit_state(joined: DataFrame, threshold: float = cl.SPARSE_THRESHOLD, exact: bool = True) -> PreparationState:
-    """Learn kept columns, train medians and class weights from the joined labelled table."""
+def fit_state(joined: DataFrame, threshold: float = cl.SPARSE_THRESHOLD, exact: bool = True,
+              is_train: Column | None = None) -> PreparationState:
+    """Learn kept columns from the joined labelled table, and medians and class weights from its train rows."""
     found = cl.find_sparse_columns(joined, threshold, keep=PROTECTED)
-    kept = cl.fill_categoricals(joined.drop(*found.dropped)).withColumn(SPLIT, split_label(KEY))
-    train = kept.where(F.col(SPLIT) == TRAIN)
+    kept = cl.fill_categoricals(joined.drop(*found.dropped))
+    train = kept.where(split_label(KEY) == TRAIN if is_train is None else is_train)
     numeric = [c for c in cl.numeric_columns(kept) if c not in (KEY, LABEL)]
     medians = cl.fit_medians(train, numeric, exact=exact)
     fraud_w, legit_w = fit_class_weights(train.select(LABEL))
     columns = [(f.name, f.dataType.simpleString()) for f in joined.drop(*found.dropped).schema.fields]
-    return PreparationState(columns=columns, dropped=found.dropped, medians=medians.values,
-                            fraud_weight=fraud_w, legit_weight=legit_w)
+    state = PreparationState(columns=columns, dropped=found.dropped, medians=medians.values,
+                             fraud_weight=fraud_w, legit_weight=legit_w)
+    check_vocabularies(train, state.categoricals())
+    return state
 
 
 def check_bins(model: PipelineModel, max_bins: int = MAX_BINS) -> None:
@@ -174,16 +184,32 @@ def check_bins(model: PipelineModel, max_bins: int = MAX_BINS) -> None:
             )
 
 
+def check_vocabularies(train: DataFrame, columns: list[str], most: int = MAX_CATEGORIES) -> None:
+    """Fail, naming them, if columns have over ``most`` values, before any value reaches the driver; counts are within 5%."""
+    counted = per_column(train, columns, lambda i, f: {"n": f"approx_count_distinct({ident(f.name)})"})
+    wide = [f"{columns[i]!r} has about {n}" for i, n in counted.collect() if n > most * 1.05]
+    if wide:
+        raise ValueError(f"too many values to index, at most {most} are possible: {', '.join(wide)}")
+
+
+def tree_stages(state: PreparationState) -> list:
+    """The stages up to the tree layout, of which only the vocabularies have to be fitted."""
+    cats = state.categoricals()
+    idx = index_columns(cats)
+    return [
+        TrainedColumns(state=state.to_json()), FraudFeatures(),
+        StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep", stringOrderType="frequencyDesc"),
+        VectorAssembler(inputCols=state.numeric_inputs() + idx, outputCol=TREE_FEATURES, handleInvalid="keep"),
+    ]
+
+
 def preparation_pipeline(state: PreparationState) -> Pipeline:
     cats = state.categoricals()
     idx = index_columns(cats)
     vec = vector_columns(cats)
     numerics = state.numeric_inputs()
     return Pipeline(stages=[
-        TrainedColumns(state=state.to_json()),
-        FraudFeatures(),
-        StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep", stringOrderType="frequencyDesc"),
-        VectorAssembler(inputCols=numerics + idx, outputCol=TREE_FEATURES, handleInvalid="keep"),
+        *tree_stages(state),
         OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
         VectorAssembler(inputCols=numerics + vec, outputCol="_linear_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_linear_raw", outputCol=LINEAR_FEATURES, withMean=False, withStd=True),
@@ -208,7 +234,8 @@ def prepare_joined(joined: DataFrame, exact: bool = True) -> Prepared:
     """
     state = fit_state(joined, exact=exact)
     with_split = joined.withColumn(SPLIT, split_label(KEY))
-    model = preparation_pipeline(state).fit(with_split.where(F.col(SPLIT) == TRAIN))
+    train = with_split.where(F.col(SPLIT) == TRAIN)
+    model = preparation_pipeline(state).fit(train)
     rows = model.transform(with_split).withColumn(
         WEIGHT, F.when(F.col(SPLIT) == TRAIN, weight_column(LABEL, state.fraud_weight, state.legit_weight))
     )

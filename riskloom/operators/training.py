@@ -45,7 +45,7 @@ GRID_DEPTH = [8, 12]
 GRID_MIN_ROWS = [1, 5]
 GRID_SUBSAMPLING = [0.8, 1.0]
 FOLDS = 5
-PARALLELISM = 8
+PARALLELISM = 4
 ROWS_PER_TASK = 20_000
 
 

@@ -6,7 +6,7 @@ Layout under ``<work>/models/<dataset key>/``:
 - ``sets``: the prepared train and holdout rows with both feature layouts
 - ``classifiers/<name>``: each fitted classifier on its layout
 - ``tuning``: the cross-validated grid and the refitted best forest
-- ``runs/<run_id>/<name>`` and ``latest/<name>``: full scoring pipelines
+- ``runs/<run_id>/<name>`` and ``latest/<name>/<run_id>``: full scoring pipelines
 - ``scored_holdout/<name>``: each fitted classifier's scores of the holdout rows
 - ``calibrated/<name>``: a scoring pipeline with the correction of its probabilities
 - ``versions/<version>``: saved versions of scoring pipelines, never changed once written
@@ -26,8 +26,10 @@ import threading
 import time
 import uuid
 from collections.abc import Iterator
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel, GBTClassificationModel, LogisticRegressionModel,
@@ -41,7 +43,8 @@ from riskloom.functions.split import SPLIT, TRAIN
 from riskloom.operators import preparation as pp
 from riskloom.operators import training as tr
 from riskloom.operators.scoring import holdout_scores
-from riskloom.session import MODELS, work_dir
+from riskloom.session import MODELS, file_system, work_dir
+from riskloom.sources.metrics_store import new_run_stamp
 from riskloom.sources.tables import IDENTITY, PAYMENTS, read_table, table_path
 
 MARKER = "_COMPLETE"
@@ -56,19 +59,13 @@ def slug(name: str) -> str:
     return name.lower().replace(" ", "_").replace("(", "").replace(")", "")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     return fs.exists(p)
 
 
 def mark_complete(spark: SparkSession, path: str) -> None:
-    p, fs = _fs(spark, f"{path}/{MARKER}")
+    p, fs = file_system(spark, f"{path}/{MARKER}")
     fs.create(p, True).close()
 
 
@@ -83,13 +80,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def save_fit_score(spark: SparkSession, path: str, point: int, fold: int, score: float) -> None:
     """Note one finished cross-validation fit as an empty file whose name says all, so that it is there as a whole or not at all."""
-    p, fs = _fs(spark, f"{path}/{point}_{fold}_{score!r}")
+    p, fs = file_system(spark, f"{path}/{point}_{fold}_{score!r}")
     fs.create(p, True).close()
 
 
 def fit_scores(spark: SparkSession, path: str) -> dict[tuple[int, int], float]:
     """Scores of an interrupted search, by grid point and fold."""
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     names = [f.getPath().getName().split("_") for f in fs.listStatus(p)] if fs.exists(p) else []
     return {(int(point), int(fold)): float(score) for point, fold, score in names}
 
@@ -160,7 +157,7 @@ class ModelStore:
         """The library version, the table folder, and each training input's size and modification time."""
         parts = [__version__, self.tables_dir.rstrip("/")]
         for name in (PAYMENTS, IDENTITY):
-            p, fs = _fs(self.spark, table_path(self.tables_dir, name))
+            p, fs = file_system(self.spark, table_path(self.tables_dir, name))
             status = fs.getFileStatus(p)
             size = fs.getContentSummary(p).getLength()
             parts.append(f"{name}:{size}:{status.getModificationTime()}")
@@ -318,13 +315,42 @@ class ModelStore:
         return PipelineModel(stages=[*stages, clf])
 
     def save(self, name: str, run_id: str, classifier=None) -> dict[str, str]:
-        """Save the named scoring pipeline under the run and overwrite the latest copy."""
+        """Save the named scoring pipeline under the run, and a copy that becomes the latest once it is complete."""
         pipeline = self.scoring_pipeline(name, classifier)
-        paths = {"run": f"{self.home}/runs/{run_id}/{slug(name)}", "latest": f"{self.home}/latest/{slug(name)}"}
+        paths = {"run": f"{self.home}/runs/{run_id}/{slug(name)}", "latest": f"{self.home}/latest/{slug(name)}/{run_id}"}
         for path in paths.values():
             pipeline.write().overwrite().save(path)
+        mark_complete(self.spark, paths["latest"])
         return paths
 
+    def latest(self, name: str) -> PipelineModel:
+        """The named pipeline as the last run saved it; a copy that is still being written doesn't count."""
+        p, fs = file_system(self.spark, f"{self.home}/latest/{slug(name)}")
+        runs = sorted((f.getPath().getName() for f in fs.listStatus(p)), reverse=True) if fs.exists(p) else []
+        done = next((run for run in runs if is_complete(self.spark, f"{p}/{run}")), None)
+        if done is None:
+            raise FileNotFoundError(f"no run has saved the model {name!r} yet")
+        return load_pipeline(self.spark, f"{p}/{done}")
+
+    def new_run(self) -> tuple[str, str]:
+        """(run_id, trained_at) of a run that no other job has: its marker file is created atomically.
+
+        If the name of this second is taken, the run gets that of the next free one.
+        """
+        now = datetime.now(timezone.utc)
+        while True:
+            run_id, trained_at = new_run_stamp(now)
+            p, fs = file_system(self.spark, f"{self.home}/runs/{run_id}/_RUN")
+            # Distributed stores create a file for one caller only; local folders need the lock.
+            with artifact_lock(f"{self.home}/runs"):
+                try:
+                    fs.create(p, False).close()
+                    return run_id, trained_at
+                except Py4JJavaError:
+                    if not fs.exists(p):
+                        raise
+            now += timedelta(seconds=1)
+
     def calibrated_forest(self) -> PipelineModel:
         """The forest's scoring pipeline and, as its last stage, the correction of its probabilities; saved together."""
         path = f"{self.home}/calibrated/{slug(tr.FOREST)}"
@@ -349,19 +375,19 @@ class ModelStore:
         of its own, and one new empty file switches to it.
         """
         version = self.save_version(name)
-        p, fs = _fs(self.spark, f"{self.home}/deployments/{time.time_ns():020d}-{version}")
+        p, fs = file_system(self.spark, f"{self.home}/deployments/{time.time_ns():020d}-{version}")
         fs.create(p, False).close()
         return version
 
     def deployed_version(self) -> str | None:
-        p, fs = _fs(self.spark, f"{self.home}/deployments")
+        p, fs = file_system(self.spark, f"{self.home}/deployments")
         names = [f.getPath().getName() for f in fs.listStatus(p)] if fs.exists(p) else []
         return max(names).split("-", 1)[1] if names else None
 
     def deployed(self, version: str | None = None) -> PipelineModel:
         """The scoring pipeline of a version, by default the one deployed last; at first that is the default forest.
 
-        Only ``deploy`` changes it: training and tuning don't.
+        Only ``deploy`` changes it. Jobs that must repeat their rows name a version.
         """
         if version is None and self.deployed_version() is None:
             with artifact_lock(self.home):

@@ -7,8 +7,10 @@ classifier reuses the one an earlier job saved for the same tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
+from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,16 +20,17 @@ from riskloom.functions.split import SPLIT, TRAIN, split_label
 from riskloom.operators import evaluation as ev
 from riskloom.operators import preparation as pp
 from riskloom.operators import training as tr
-from riskloom.operators.profiling import class_balance
+from riskloom.operators.profiling import class_balance, weight_column
 from riskloom.operators.scoring import compare_scores, holdout_scores
 from riskloom.plans.cleaning import KEPT_COLUMNS_SQL, clean_table
-from riskloom.plans.model_store import ModelStore, load_pipeline
-from riskloom.session import METRICS, work_dir
+from riskloom.plans.model_store import ModelStore, load_pipeline, spread
+from riskloom.session import METRICS, OUTPUT, run_path, work_dir
 from riskloom.sources import metrics_store as ms
 from riskloom.sources.tables import IDENTITY, NEW_PAYMENTS, PAYMENTS, read_table
 
 KEY = "TransactionID"
 LABEL = "isFraud"
+PERIOD = "period"
 FOUR_MODELS = [tr.LOGISTIC, tr.TREE, tr.FOREST, tr.GBT]
 ALL_MODELS = [*FOUR_MODELS, tr.TUNED_FOREST]
 FEATURE_TYPES = {"TransactionHour": "int", "TransactionDay": "int", "IsWeekend": "int", "AmtLog": "double",
@@ -189,10 +192,67 @@ def cv_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tune_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    grid = ModelStore(spark, tables_dir).tuning()
+    """Search the forest's grid, deploy the best forest as a new version, and return its settings."""
+    store = ModelStore(spark, tables_dir)
+    grid = store.tuning()
+    store.deploy(tr.TUNED_FOREST)
     return grid.where("is_best").drop("is_best")
 
 
+def backtest_forest(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Test the forest as it would be used: for each period, train on all earlier payments and evaluate on that period.
+
+    Everything fitted comes from the earlier payments alone. The joined table
+    is written by period, so that every fit reads just the periods and columns
+    it needs. If the earlier payments are all of one class, that is predicted.
+    """
+    joined = pp.labelled_join(read_table(spark, tables_dir, PAYMENTS), read_table(spark, tables_dir, IDENTITY))
+    path = run_path(spark, OUTPUT, "backtest")
+    dated = joined.withColumn(PERIOD, F.floor(F.col("TransactionDT") / (86400 * days)))
+    dated.write.partitionBy(PERIOD).parquet(f"{path}/joined")
+    rows = spark.read.schema(dated.schema).parquet(f"{path}/joined")
+    sizes = rows.groupBy(PERIOD).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("fraud")).orderBy(PERIOD).collect()
+    reports, before, fraud_before = [], 0, 0
+    for size in sizes:
+        if before:
+            reports.append((size[PERIOD], before, size["n"], size["fraud"], fraud_before))
+        before, fraud_before = before + size["n"], fraud_before + size["fraud"]
+
+    def score_period(report: tuple) -> None:
+        period, earlier, _, _, earlier_fraud = report
+        test = rows.where(F.col(PERIOD) == period).drop(PERIOD)
+        if 0 < earlier_fraud < earlier:
+            scored = _scored_later(rows.where(F.col(PERIOD) < period).drop(PERIOD), test)
+        else:
+            only = int(earlier_fraud > 0)
+            scored = test.select(F.col(LABEL).cast("int").alias(LABEL), F.lit(float(only)).alias("score"), F.lit(only).alias("prediction"))
+        scored.write.parquet(f"{path}/scored/{PERIOD}={period}")
+
+    with ThreadPoolExecutor(tr.PARALLELISM) as pool:
+        list(pool.map(score_period, reports))
+    report = spark.createDataFrame([r[:4] for r in reports], f"{PERIOD} bigint, train_rows bigint, test_rows bigint, test_fraud bigint")
+    scored = spark.read.schema(f"{LABEL} int, score double, prediction int, {PERIOD} bigint").parquet(f"{path}/scored") if reports else (
+        spark.createDataFrame([], f"{LABEL} int, score double, prediction int, {PERIOD} bigint"))
+    counts = ev.confusion_counts(scored, [PERIOD]).select(PERIOD, *[F.col(c).cast("bigint").alias(c) for c in ("TP", "FP", "FN", "TN")])
+    aucs = ev.exact_auc(scored, [PERIOD]).select(PERIOD, "ROC_AUC", "PR_AUC")
+    return report.join(counts, PERIOD).join(aucs, PERIOD, "left")
+
+
+def _scored_later(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``test`` as a forest scores it that was prepared and fitted on ``train``: label, score and prediction."""
+    state = pp.fit_state(train, is_train=F.lit(True))
+    preparation = Pipeline(stages=pp.tree_stages(state)).fit(train)
+    pp.check_bins(preparation)
+    weight = weight_column(LABEL, state.fraud_weight, state.legit_weight).alias(pp.WEIGHT)
+    fitted_on = spread(preparation.transform(train).select(KEY, LABEL, weight, F.col(pp.TREE_FEATURES).alias(tr.FEATURES))).persist()
+    try:
+        forest = tr.fit(tr.FOREST, fitted_on)
+    finally:
+        fitted_on.unpersist()
+    scored = holdout_scores(forest, preparation.transform(test), pp.TREE_FEATURES, tr.FOREST)
+    return scored.select(F.col(LABEL).cast("int").alias(LABEL), F.col("probability").alias("score"), "prediction")
+
+
 def _evaluate(scored: DataFrame) -> DataFrame:
     return ev.evaluate(scored.withColumnRenamed("probability", "score"), ["Model"])
 
@@ -207,8 +267,8 @@ def run_training(spark: SparkSession, tables_dir: str, names: list[str] = ALL_MO
     The grid search itself isn't repeated on unchanged tables, as its folds and seeds
     are fixed; the tuned forest is fitted anew with the settings that it chose.
     """
-    run_id, trained_at = ms.new_run_stamp()
     store = ModelStore(spark, tables_dir)
+    run_id, trained_at = store.new_run()
     path = f"{store.home}/runs/{run_id}/scored_holdout"
     for name, model in store.fit(names):
         store.save(name, run_id, model)
@@ -223,8 +283,9 @@ def run_training(spark: SparkSession, tables_dir: str, names: list[str] = ALL_MO
 
 def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the forest with its preparation under a new run and as the latest copy."""
-    run_id, _ = ms.new_run_stamp()
-    paths = ModelStore(spark, tables_dir).save(tr.FOREST, run_id)
+    store = ModelStore(spark, tables_dir)
+    run_id, _ = store.new_run()
+    paths = store.save(tr.FOREST, run_id)
     return spark.createDataFrame([(tr.FOREST, run_id, paths["run"], paths["latest"])],
                                  "Model string, run_id string, run_path string, latest_path string")
 
@@ -233,7 +294,7 @@ def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the forest, save and load it, and score new payments with the model in memory and the loaded one."""
     store = ModelStore(spark, tables_dir)
     (_, forest), = store.fit([tr.FOREST])
-    run_id, _ = ms.new_run_stamp()
+    run_id, _ = store.new_run()
     loaded = load_pipeline(spark, store.save(tr.FOREST, run_id, forest)["run"])
     return compare_scores(store.scoring_pipeline(tr.FOREST, forest), loaded, read_table(spark, tables_dir, NEW_PAYMENTS))
 

@@ -40,6 +40,12 @@ def work_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system that Spark uses for it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh folder name under the work folder, unique to this call."""
     return "/".join([work_dir(spark), *parts, uuid.uuid4().hex])

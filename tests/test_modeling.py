@@ -1,10 +1,13 @@
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation as ev
+from riskloom.operators import preparation as pp
+from riskloom.operators import training as tr
 from riskloom.plans import modeling as mj
 from riskloom.plans import serving as sj
 from riskloom.plans.model_store import ModelStore, load_pipeline
@@ -174,8 +177,6 @@ def test_changed_labels_between_versions(spark, sf001):
 
 
 def test_only_trees_limit_categories(spark, sf001):
-    from riskloom.operators import preparation as pp
-
     joined = pp.labelled_join(read_table(spark, sf001, "payments"), read_table(spark, sf001, "payment_identity"))
     columns = [c for c in pp.PROTECTED if c in joined.columns]
     many = joined.select(*columns).withColumn("ProductCD", F.concat(F.lit("p"), F.col("TransactionID") % 200))
@@ -244,3 +245,54 @@ def test_uploads_with_gaps_score_every_line(spark, sf001, tmp_path):
     written = spark.read.text(f"{path}/upload_id=1").collect()
     assert written[0]["value"].endswith(",FraudProbability,PredictionLabel")
     assert written[1]["value"].startswith("12.5,1000,,W,Found,")
+
+
+def test_backtest_trains_on_earlier_periods_only(spark, sf001, duck001):
+    got = {r["period"]: r for r in mj.backtest_forest(spark, sf001).collect()}
+    sizes = duck001.execute("""
+        SELECT TransactionDT // 2592000, count(*), count(*) FILTER (WHERE isFraud = 1)
+        FROM payments LEFT JOIN payment_identity USING (TransactionID) GROUP BY 1 ORDER BY 1""").fetchall()
+    assert sorted(got) == [p for p, *_ in sizes[1:]]
+    before = 0
+    for period, n, fraud in sizes:
+        if before:
+            r = got[period]
+            assert (r["train_rows"], r["test_rows"], r["test_fraud"]) == (before, n, fraud)
+            assert r["TP"] + r["FP"] + r["FN"] + r["TN"] == n and r["TP"] + r["FN"] == fraud
+            assert 0 <= r["ROC_AUC"] <= 1 and 0 <= r["PR_AUC"] <= 1
+        before += n
+
+
+def test_column_with_too_many_values_is_named(spark):
+    rows = spark.range(50).selectExpr("CAST(id AS STRING) AS many", "CAST(id % 3 AS STRING) AS few")
+    pp.check_vocabularies(rows, ["few"], most=10)
+    with pytest.raises(ValueError, match="'many' has about"):
+        pp.check_vocabularies(rows, ["few", "many"], most=10)
+
+
+def test_runs_started_together_have_their_own_names(spark, sf001):
+    store = ModelStore(spark, sf001)
+    with ThreadPoolExecutor(4) as pool:
+        names = list(pool.map(lambda _: store.new_run()[0], range(4)))
+    assert len(set(names)) == 4
+
+
+def test_tuned_forest_is_deployed(spark, sf001, monkeypatch):
+    """The search itself is replaced by a small table and forest, as it takes minutes."""
+    store = ModelStore(spark, sf001)
+    before = store.deployed() and store.deployed_version()
+    grid = spark.createDataFrame([(100, 8, 1, 1.0, 0.5, False), (200, 8, 1, 1.0, 0.6, True)],
+                                 "numTrees int, maxDepth int, minInstancesPerNode int, subsamplingRate double, avg_pr_auc double, is_best boolean")
+    monkeypatch.setattr(ModelStore, "tuning", lambda self: grid)
+    deployed = []
+    monkeypatch.setattr(ModelStore, "deploy", lambda self, name: deployed.append(name))
+    assert [tuple(r) for r in mj.tune_forest(spark, sf001).collect()] == [(200, 8, 1, 1.0, 0.6)]
+    assert deployed == [tr.TUNED_FOREST] and store.deployed_version() == before
+
+
+def test_supplied_numbers_reach_the_model_as_they_are(spark):
+    state = pp.PreparationState(columns=[("card1", "int"), ("TransactionDT", "bigint")], medians={"card1": 7.0})
+    rows = spark.createDataFrame([("12355.7", "86400"), ("12.0", "5"), (None, "6"), ("NaN", "7")], "card1 string, TransactionDT string")
+    got = pp.TrainedColumns(state=state.to_json()).transform(rows)
+    assert dict(got.dtypes) == {"card1": "double", "TransactionDT": "bigint"}
+    assert [r.card1 for r in got.collect()] == [12355.7, 12.0, 7.0, 7.0]

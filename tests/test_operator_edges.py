@@ -185,3 +185,14 @@ def test_only_decimal_text_is_a_number(spark):
     for text, fine in (("702.59", True), ("1e3", True), ("12d", False), ("0x1p3", False), ("NaN", False), ("Infinity", False)):
         df = spark.createDataFrame([({"TransactionAmt": text},)], "fields map<string,string>")
         assert (df.select(record_reasons(F.col("fields"))).first()[0] == []) is fine, text
+
+
+def test_joined_csv_parts_are_one_file(spark, tmp_path):
+    from riskloom.sources.csv_io import read_scored_csv, write_scored_csv
+
+    df = spark.range(100, numPartitions=4).select("id", F.when(F.col("id") % 3 > 0, F.concat(F.lit("a, "), F.col("id"))).alias("a,b"))
+    path = write_scored_csv(df, str(tmp_path / "out"))
+    files = sorted(p for p in (tmp_path / "out").iterdir() if p.suffix == ".csv" and p.name[0] != ".")
+    lines = "".join(p.read_text() for p in files).splitlines()
+    assert len(files) == 5 and lines[0] == 'id,"a,b"' and lines[1:3] == ["0,", '1,"a, 1"'] and len(lines) == 101
+    assert sorted(read_scored_csv(spark, path, df.schema).collect()) == sorted(df.collect())

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +72,24 @@ def test_large_upload_is_written_in_parts_in_line_order(spark, tmp_path):
     assert len(parts) > 1
     written = [line for part in parts for line in part.read_text().splitlines()]
     assert written == ["name,FraudProbability,PredictionLabel", *(f"a{i},0.5,Legit" for i in range(1, 3000))]
+
+
+@pytest.mark.parametrize("line, fields", [
+    ('a,"b\r\x85 c",d', ["a", "b\r\x85 c", "d"]),
+    ('"say ""hi"", ok",,""', ['say "hi", ok', None, None]),
+    ('"a"b,x"y,z', ['"a"b', 'x"y', "z"]),
+    (",", [None, None]),
+    ("", [None]),
+])
+def test_fields_of_a_line(spark, line, fields):
+    table = spark.createDataFrame([(line,)], "line string")
+    assert table.select(up.split_fields(F.col("line"))).first()[0] == fields
+
+
+def test_wide_lines_are_split_quickly(spark):
+    """The time for a line grows with its length, not with the square of it."""
+    line = ",".join(f'"v, {i}"' if i % 9 == 0 else str(i) for i in range(400))
+    table = spark.range(20_000, numPartitions=1).select(F.concat(F.lit(line), F.lit(","), F.col("id")).alias("line"))
+    start = time.perf_counter()
+    assert table.agg(F.min(F.size(up.split_fields(F.col("line")))), F.max(F.size(up.split_fields(F.col("line"))))).first()[:] == (401, 401)
+    assert time.perf_counter() - start < 40
