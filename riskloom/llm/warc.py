@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.work import written
+from riskloom.llm.work import qualified, written
 
 ID = "urn:x-page:"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -35,7 +35,9 @@ ROW = ("page_id long, url string, payload_bytes long, payload_digest string, rec
 
 def _at(path: str) -> tuple[fs.FileSystem, str]:
     """The store that holds ``path``, a URI or a plain local path, and the path in it."""
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+    scheme, colon, rest = path.partition("://")
+    uri = f"s3://{rest}" if colon and scheme in ("s3a", "s3n") else path  # Hadoop's names for the same store
+    return fs.FileSystem.from_uri(uri) if ":/" in uri else (fs.LocalFileSystem(), uri)
 
 
 def _digest(payload: bytes) -> str:
@@ -78,7 +80,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
     page without an id always a response. Of pages with equal payloads, those
     with the smallest id are responses and the others revisit it. A task that
     runs again writes new files, and only those of its last run are returned.
+    A folder without a scheme is one of Spark's default file system.
     """
+    folder = qualified(pages.sparkSession, folder)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _at(folder)
         store.create_dir(base)
@@ -105,24 +110,30 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES)
 
 
 class _Inflated:
-    """The bytes of a gzip file of one or more members, inflated piece by piece."""
+    """The bytes of a gzip file of one or more members, inflated piece by piece; a file without any byte has no record."""
 
     def __init__(self, file):
-        self.file, self.inflate, self.ready = file, zlib.decompressobj(GZIP), bytearray()
+        self.file, self.inflate, self.ready = file, None, bytearray()
 
-    def _more(self) -> None:
-        data = self.inflate.unused_data or self.file.read(CHUNK)
+    def _fill(self) -> bool:
+        """Inflate some more; False at the end of the file, which must be that of a whole member with its checksum."""
+        data = (self.inflate and self.inflate.unused_data) or self.file.read(CHUNK)
         if not data:
-            raise EOFError("the archive ends within a record")
-        if self.inflate.eof:
+            if self.inflate and not self.inflate.eof:
+                raise EOFError("the archive is cut off")
+            return False
+        if self.inflate is None or self.inflate.eof:
             self.inflate = zlib.decompressobj(GZIP)
         self.ready += self.inflate.decompress(data)
+        return True
+
+    def _more(self) -> None:
+        if not self._fill():
+            raise EOFError("the archive ends within a record")
 
     def at_end(self) -> bool:
         while not self.ready:
-            try:
-                self._more()
-            except EOFError:
+            if not self._fill():
                 return True
         return False
 
@@ -177,6 +188,8 @@ def _dealt(files: DataFrame) -> DataFrame:
 
 def normalize(archives: DataFrame, folder: str) -> DataFrame:
     """Normalise every archive of ``archives`` (path) into ``folder``; returns the (path) of the new files."""
+    folder = qualified(archives.sparkSession, folder)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = _at(folder)
         store.create_dir(base)

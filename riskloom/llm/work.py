@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import run_path
+from riskloom.session import file_system, run_path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark reads it from."""
+    target, store = file_system(spark, path)
+    return store.makeQualified(target).toString()
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
