@@ -19,11 +19,12 @@ whole-stage codegen, save and load with the pipeline, and work on streams.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from dataclasses import asdict, dataclass, field
 
-from pyspark import keyword_only
+from pyspark import SparkContext, keyword_only
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
@@ -33,9 +34,10 @@ from riskloom.functions import features as fx
 from riskloom.functions.split import SPLIT, TRAIN, split_label
 from riskloom.functions.sql_text import ident, number_literal, string_literal
 from riskloom.operators import cleaning as cl
-from riskloom.operators.columnwise import per_column
+from riskloom.operators.columnwise import BATCH, per_column
 from riskloom.operators.joins import join_identity
-from riskloom.operators.profiling import fit_class_weights, weight_column
+from riskloom.operators.profiling import balanced_weights, fit_class_weights, weight_column
+from riskloom.operators.ranking import earlier_medians
 
 KEY = "TransactionID"
 LABEL = "isFraud"
@@ -192,13 +194,89 @@ def check_vocabularies(train: DataFrame, columns: list[str], most: int = MAX_CAT
         raise ValueError(f"too many values to index, at most {most} are possible: {', '.join(wide)}")
 
 
-def tree_stages(state: PreparationState) -> list:
-    """The stages up to the tree layout, of which only the vocabularies have to be fitted."""
+def earlier_preparations(joined: DataFrame, step: str, steps: int, threshold: float = cl.SPARSE_THRESHOLD) -> dict[int, PipelineModel]:
+    """For every step from 1 on, the preparation up to the tree layout that is fitted on all rows of earlier steps.
+
+    ``step`` numbers the steps from 0. Each is the same as a preparation
+    fitted on those rows alone, but the table is only read once for all of
+    them: missing values, classes, values of categorical inputs and values
+    near the medians are counted by step, and the counts of earlier steps add
+    up. Steps without earlier rows have no preparation.
+    """
+    fields = [f for f in joined.schema.fields if f.name != step]
+    names = [f.name for f in fields]
+    rows, fraud = [0] * steps, [0] * steps
+    for k, n, frauds in joined.groupBy(step).agg(F.count(F.lit(1)), F.count_if(F.col(LABEL) == 1)).collect():  # one row per step
+        rows[k], fraud[k] = n, frauds
+    present = [[0] * steps for _ in names]
+    counted = per_column(joined, names, lambda i, f: {"n": f"count({ident(f.name)})"}, 4 * BATCH, [step])
+    for k, i, n in counted.collect():  # one row per step and column
+        present[i][k] = n
+    fitted = [k for k in range(1, steps) if sum(rows[:k])]
+    dropped = {k: [c for c, held in zip(names, present) if c not in PROTECTED and 1 - sum(held[:k]) / sum(rows[:k]) > threshold] for k in fitted}
+    used = [f for f in fields if any(f.name not in dropped[k] for k in fitted)]
+
+    numeric = [f.name for f in used if isinstance(f.dataType, cl.NUMERIC_TYPES) and f.name not in (KEY, LABEL)]
+    medians = earlier_medians(joined, numeric, step, steps)
+    categoricals = [c for c in CATEGORICAL_ALLOW_LIST if c in {f.name for f in used}]
+    vocabularies = _earlier_vocabularies(joined.where(F.col(step) < steps - 1), categoricals, step, steps)
+    found = {}
+    for k in fitted:
+        kept = [f for f in used if f.name not in dropped[k]]
+        learned = {c: medians.get((k, c)) for c in numeric if c not in dropped[k]}
+        empty = [c for c, median in learned.items() if median is None]
+        if empty:
+            raise ValueError(f"cannot fit a median: column(s) {', '.join(empty)} have no value in the train rows")
+        state = PreparationState([(f.name, f.dataType.simpleString()) for f in kept], dropped[k], learned,
+                                 *balanced_weights(sum(rows[:k]), sum(fraud[:k])))
+        cats = state.categoricals()
+        indexer = fitted_indexer(cats, [vocabularies[k, c] for c in cats])
+        found[k] = PipelineModel(stages=tree_stages(state, indexer))
+    return found
+
+
+def fitted_indexer(columns: list[str], vocabularies: list[list[str]]) -> StringIndexerModel:
+    """An indexer with the given vocabularies.
+
+    ``StringIndexerModel.from_arrays_of_labels`` pads all of them with nulls to
+    one length, which would add categories, so the arrays are built here.
+    """
+    gateway = SparkContext.getOrCreate()._gateway
+    labels = gateway.new_array(gateway.jvm.java.lang.String, len(columns), 0)
+    for i, vocabulary in enumerate(vocabularies):
+        values = gateway.new_array(gateway.jvm.java.lang.String, len(vocabulary))
+        for j, value in enumerate(vocabulary):
+            values[j] = value
+        labels[i] = values
+    model = StringIndexerModel(gateway.jvm.org.apache.spark.ml.feature.StringIndexerModel(labels))
+    return model.setInputCols(columns).setOutputCols(index_columns(columns)).setHandleInvalid("keep")
+
+
+def _earlier_vocabularies(rows: DataFrame, columns: list[str], step: str, steps: int) -> dict[tuple[int, str], list[str]]:
+    """Values of each column before each step, the most frequent first, ties alphabetical."""
+    check_vocabularies(rows, columns)
+    cells = ", ".join(f"named_struct('c', {i}, 'value', coalesce({ident(c)}, {string_literal(fx.UNKNOWN)}))" for i, c in enumerate(columns))
+    counts = rows.selectExpr(step, f"inline(array({cells}))").groupBy("c", "value", step).count()
+    by_step = {(i, k): [] for i in range(len(columns)) for k in range(steps)}
+    for i, value, k, n in counts.collect():  # at most MAX_CATEGORIES per step and column
+        by_step[i, k].append((value, n))
+    found = {}
+    for i, column in enumerate(columns):
+        seen = Counter()
+        for k in range(1, steps):
+            seen.update(dict(by_step[i, k - 1]))
+            # Spark compares strings by their UTF-16 units here.
+            found[k, column] = sorted(seen, key=lambda value: (-seen[value], value.encode("utf-16-be", "surrogatepass")))
+    return found
+
+
+def tree_stages(state: PreparationState, indexer: StringIndexerModel | None = None) -> list:
+    """The stages up to the tree layout, of which only the vocabularies have to be fitted, if no fitted ``indexer`` is given."""
     cats = state.categoricals()
     idx = index_columns(cats)
     return [
         TrainedColumns(state=state.to_json()), FraudFeatures(),
-        StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep", stringOrderType="frequencyDesc"),
+        indexer or StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep", stringOrderType="frequencyDesc"),
         VectorAssembler(inputCols=state.numeric_inputs() + idx, outputCol=TREE_FEATURES, handleInvalid="keep"),
     ]
 

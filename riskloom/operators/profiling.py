@@ -206,5 +206,10 @@ def fit_class_weights(train: DataFrame, label: str = LABEL) -> tuple[float, floa
     return float(rows["fraud"]), float(rows["legitimate"])
 
 
+def balanced_weights(rows: int, fraud: int) -> tuple[float, float]:
+    """(fraud weight, legitimate weight) from counts, as ``class_weights`` gives them."""
+    return (rows / (2 * fraud), rows / (2 * (rows - fraud))) if 0 < fraud < rows else (1.0, 1.0)
+
+
 def weight_column(label: str, fraud_weight: float, legit_weight: float) -> Column:
     return F.when(F.col(label) == 1, F.lit(fraud_weight)).otherwise(F.lit(legit_weight))

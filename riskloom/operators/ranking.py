@@ -85,15 +85,15 @@ def _literal(value: float) -> str:
     return f"CAST('{value!r}' AS DOUBLE)"
 
 
-def value_counts(df: DataFrame, brackets: dict[int, tuple[str, float, float]], batch: int = BATCH) -> DataFrame:
-    """(column_index, value, n) of the values within each column's bracket, given as (column, low, high) by index."""
+def value_counts(df: DataFrame, brackets: dict[int, tuple[str, float, float]], batch: int = BATCH, by: list[str] = ()) -> DataFrame:
+    """(*by, column_index, value, n) of the values within each column's bracket, given as (column, low, high) by index."""
     parts, items = [], list(brackets.items())
     for first in range(0, len(items), batch):
         cells = ", ".join(
             f"CASE WHEN {_number(c)} BETWEEN {_literal(low)} AND {_literal(high)} "
             f"THEN named_struct('column_index', {i}, 'value', {_number(c)}) END" for i, (c, low, high) in items[first:first + batch])
-        parts.append(df.selectExpr(f"inline(array_compact(array({cells})))"))
-    return reduce(DataFrame.union, parts).groupBy("column_index", "value").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(df.selectExpr(*by, f"inline(array_compact(array({cells})))"))
+    return reduce(DataFrame.union, parts).groupBy(*by, "column_index", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def lower_medians(df: DataFrame, columns: list[str], num_partitions: int | None = None) -> DataFrame:
@@ -129,6 +129,52 @@ def lower_medians(df: DataFrame, columns: list[str], num_partitions: int | None
     return medians.unionByName(picked.select("column_index", "column_name", F.col("value").alias("median"), "values"))
 
 
+def earlier_medians(df: DataFrame, columns: list[str], step: str, steps: int) -> dict[tuple[int, str], float]:
+    """Exact lower medians over all rows before each step, by (step, column); ``step`` numbers the rows' steps from 0.
+
+    Rows are counted once for their own step, however many later steps they
+    enter: a median of several steps together lies between the smallest and
+    the largest of their own medians, so one bracket for each column holds
+    the medians of all steps. Values in it are ranked with a running total
+    for every step, and those add up. A column without earlier values has no entry.
+    """
+    if not columns or steps < 2:
+        return {}
+    low, high = 0.5 - BRACKET, 0.5 + BRACKET
+    ends: dict[int, list[float]] = {}
+    sizes = [[0] * steps for _ in columns]
+    sketched = per_column(df, columns, lambda i, f: {
+        "ends": f"percentile_approx({_number(f.name)}, array({low}, {high}), {round(4 / BRACKET)})",
+        "values": f"count({_number(f.name)})"}, 2 * BATCH, [step]).where("values > 0")
+    for k, i, found, n in sketched.collect():  # one row per step and column
+        ends.setdefault(i, []).extend(found)
+        sizes[i][k] = n
+    if not ends:
+        return {}
+    brackets = {i: (columns[i], min(found), max(found)) for i, found in ends.items()}
+    below = [[0] * steps for _ in columns]
+    held = sorted(brackets)
+    counted = per_column(df, [columns[i] for i in held], lambda j, f: {
+        "below": f"count_if({_number(f.name)} < {_literal(brackets[held[j]][1])})"}, 2 * BATCH, [step])
+    for k, j, n in counted.collect():  # one row per step and column
+        below[held[j]][k] = n
+    places = []
+    for i in held:
+        values = [sum(sizes[i][:k]) for k in range(steps)]
+        places.append((i, [(n + 1) // 2 - sum(below[i][:k]) if n else None for k, n in enumerate(values)]))
+
+    weights = [f"_n{k}" for k in range(steps - 1)]
+    by_value = value_counts(df, brackets, by=[step]).groupBy("column_index", "value").agg(
+        *[F.sum(F.when(F.col(step) == k, F.col("n")).otherwise(0)).alias(w) for k, w in enumerate(weights)])
+    ranked = running_totals(by_value, ["column_index"], [F.col("value")], weights)
+    wanted = F.broadcast(df.sparkSession.createDataFrame(places, "column_index int, places array<bigint>"))  # one row per column
+    total = lambda prefix, k: reduce(Column.__add__, [F.col(prefix + w) for w in weights[:k]])
+    reached = F.array(*[F.when((total("cum_", k) >= F.col("places")[k]) & (total("cum_", k) - total("", k) < F.col("places")[k]), F.lit(k))
+                        for k in range(1, steps)])
+    picked = ranked.join(wanted, "column_index").select("column_index", "value", F.explode(F.array_compact(reached)).alias("k"))
+    return {(r["k"], columns[r["column_index"]]): r["value"] + 0.0 for r in picked.collect()}  # one row per step and column
+
+
 def positions(df: DataFrame, order_by: list[Column], out: str = "position") -> DataFrame:
     """Number rows 0, 1, ... in ``order_by`` order; rows tied on the order take consecutive numbers.
 

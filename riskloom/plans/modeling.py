@@ -10,7 +10,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,7 @@ from riskloom.sources.tables import IDENTITY, NEW_PAYMENTS, PAYMENTS, read_table
 KEY = "TransactionID"
 LABEL = "isFraud"
 PERIOD = "period"
+STEP = "_step"
 FOUR_MODELS = [tr.LOGISTIC, tr.TREE, tr.FOREST, tr.GBT]
 ALL_MODELS = [*FOUR_MODELS, tr.TUNED_FOREST]
 FEATURE_TYPES = {"TransactionHour": "int", "TransactionDay": "int", "IsWeekend": "int", "AmtLog": "double",
@@ -202,35 +203,36 @@ def tune_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backtest_forest(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
     """Test the forest as it would be used: for each period, train on all earlier payments and evaluate on that period.
 
-    Everything fitted comes from the earlier payments alone. The joined table
-    is written by period, so that every fit reads just the periods and columns
-    it needs. If the earlier payments are all of one class, that is predicted.
+    Everything fitted comes from the earlier payments alone. The preparations
+    of all periods come from counts by period, so that the table isn't
+    prepared anew for each. It is written by period, so that every fit reads
+    just the periods and columns it needs. If the earlier payments are all of
+    one class, that is predicted.
     """
     joined = pp.labelled_join(read_table(spark, tables_dir, PAYMENTS), read_table(spark, tables_dir, IDENTITY))
     path = run_path(spark, OUTPUT, "backtest")
     dated = joined.withColumn(PERIOD, F.floor(F.col("TransactionDT") / (86400 * days)))
     dated.write.partitionBy(PERIOD).parquet(f"{path}/joined")
-    rows = spark.read.schema(dated.schema).parquet(f"{path}/joined")
+    rows = spark.read.schema(dated.schema).parquet(f"{path}/joined").where(F.col(PERIOD).isNotNull())
     sizes = rows.groupBy(PERIOD).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(LABEL) == 1).alias("fraud")).orderBy(PERIOD).collect()
-    reports, before, fraud_before = [], 0, 0
-    for size in sizes:
-        if before:
-            reports.append((size[PERIOD], before, size["n"], size["fraud"], fraud_before))
-        before, fraud_before = before + size["n"], fraud_before + size["fraud"]
-
-    def score_period(report: tuple) -> None:
-        period, earlier, _, _, earlier_fraud = report
-        test = rows.where(F.col(PERIOD) == period).drop(PERIOD)
+    periods = [size[PERIOD] for size in sizes]
+    numbered = rows.withColumn(STEP, F.array_position(F.array(*map(F.lit, periods)).cast("array<bigint>"), F.col(PERIOD)).cast("int") - 1).drop(PERIOD)
+    preparations = pp.earlier_preparations(numbered, STEP, len(periods))
+    reports = [(size[PERIOD], sum(s["n"] for s in sizes[:k]), size["n"], size["fraud"]) for k, size in enumerate(sizes) if k]
+
+    def score_period(k: int) -> None:
+        test = rows.where(F.col(PERIOD) == periods[k]).drop(PERIOD)
+        earlier, earlier_fraud = (sum(s[c] for s in sizes[:k]) for c in ("n", "fraud"))
         if 0 < earlier_fraud < earlier:
-            scored = _scored_later(rows.where(F.col(PERIOD) < period).drop(PERIOD), test)
+            scored = _scored_later(preparations[k], rows.where(F.col(PERIOD) < periods[k]).drop(PERIOD), test)
         else:
             only = int(earlier_fraud > 0)
             scored = test.select(F.col(LABEL).cast("int").alias(LABEL), F.lit(float(only)).alias("score"), F.lit(only).alias("prediction"))
-        scored.write.parquet(f"{path}/scored/{PERIOD}={period}")
+        scored.write.parquet(f"{path}/scored/{PERIOD}={periods[k]}")
 
     with ThreadPoolExecutor(tr.PARALLELISM) as pool:
-        list(pool.map(score_period, reports))
-    report = spark.createDataFrame([r[:4] for r in reports], f"{PERIOD} bigint, train_rows bigint, test_rows bigint, test_fraud bigint")
+        list(pool.map(score_period, range(1, len(periods))))
+    report = spark.createDataFrame(reports, f"{PERIOD} bigint, train_rows bigint, test_rows bigint, test_fraud bigint")
     scored = spark.read.schema(f"{LABEL} int, score double, prediction int, {PERIOD} bigint").parquet(f"{path}/scored") if reports else (
         spark.createDataFrame([], f"{LABEL} int, score double, prediction int, {PERIOD} bigint"))
     counts = ev.confusion_counts(scored, [PERIOD]).select(PERIOD, *[F.col(c).cast("bigint").alias(c) for c in ("TP", "FP", "FN", "TN")])
@@ -238,11 +240,10 @@ def backtest_forest(spark: SparkSession, tables_dir: str, days: int = 30) -> Dat
     return report.join(counts, PERIOD).join(aucs, PERIOD, "left")
 
 
-def _scored_later(train: DataFrame, test: DataFrame) -> DataFrame:
-    """``test`` as a forest scores it that was prepared and fitted on ``train``: label, score and prediction."""
-    state = pp.fit_state(train, is_train=F.lit(True))
-    preparation = Pipeline(stages=pp.tree_stages(state)).fit(train)
+def _scored_later(preparation: PipelineModel, train: DataFrame, test: DataFrame) -> DataFrame:
+    """``test`` as a forest scores it that was fitted on ``train``: label, score and prediction."""
     pp.check_bins(preparation)
+    state = preparation.stages[0].get_state()
     weight = weight_column(LABEL, state.fraud_weight, state.legit_weight).alias(pp.WEIGHT)
     fitted_on = spread(preparation.transform(train).select(KEY, LABEL, weight, F.col(pp.TREE_FEATURES).alias(tr.FEATURES))).persist()
     try:

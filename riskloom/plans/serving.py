@@ -26,6 +26,7 @@ from riskloom.sources import requests as rq
 from riskloom.sources import uploads as up
 from riskloom.sources.csv_io import write_scored_csv
 from riskloom.sources.tables import IDENTITY, NEW_IDENTITY, NEW_PAYMENTS, PAYMENTS, REQUESTS, UPLOADS, read_table
+from riskloom.streaming import requests_stream as rs
 
 KEY = "TransactionID"
 SAMPLE_SIZE = 50
@@ -131,6 +132,25 @@ def score_request_records(requests: DataFrame, model, keep: tuple[str, ...] = ()
     return scored.withColumn("FraudProbability", F.round("FraudProbability", 4))
 
 
+def score_all_records(requests: DataFrame, model) -> DataFrame:
+    """Every record and bad body of requests: the valid ones scored, the others with their reasons and without a score.
+
+    Both come from one pass, so each body is parsed once. ``outcome`` tells them apart.
+    """
+    about = ["received_at", "source", "reasons", "valid"]
+    checked = rq.validate(rq.explode_requests(requests, keep=about[:2]))
+    inputs = record_inputs(rq.typed_records(checked, about), state_of(model))
+    scored = score(model, inputs, [*about, rq.REQUEST_ID, rq.RECORD_INDEX, KEY, rq.FIELDS])
+    valid = F.col("valid")
+    return scored.select(
+        rq.REQUEST_ID, rq.RECORD_INDEX, F.when(valid, F.col(KEY)).alias(KEY),
+        F.when(valid, F.round("FraudProbability", 4)).alias("FraudProbability"),
+        *[F.when(valid, F.col(c)).alias(c) for c in ("Prediction", "PredictionLabel")],
+        "received_at", "source", F.when(~valid, F.col("reasons")).alias("reasons"),
+        F.when(~valid, F.to_json(rq.FIELDS)).alias("record"),
+        F.when(valid, F.lit(rs.SCORED)).otherwise(F.lit(rs.QUARANTINED)).alias(rs.OUTCOME))
+
+
 def score_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score each valid request record; invalid records and bodies go to a quarantine table."""
     requests = read_table(spark, tables_dir, REQUESTS)

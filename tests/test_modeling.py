@@ -1,18 +1,21 @@
 import os
+import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation as ev
 from riskloom.operators import preparation as pp
 from riskloom.operators import training as tr
+from riskloom.operators.ranking import earlier_medians
 from riskloom.plans import modeling as mj
 from riskloom.plans import serving as sj
 from riskloom.plans.model_store import ModelStore, load_pipeline
 from riskloom.plans.exploration import join_identity_report
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import IDENTITY, PAYMENTS, read_table
 
 
 def test_prepared_rows_and_weights(spark, sf001):
@@ -296,3 +299,32 @@ def test_supplied_numbers_reach_the_model_as_they_are(spark):
     got = pp.TrainedColumns(state=state.to_json()).transform(rows)
     assert dict(got.dtypes) == {"card1": "double", "TransactionDT": "bigint"}
     assert [r.card1 for r in got.collect()] == [12355.7, 12.0, 7.0, 7.0]
+
+
+def test_preparations_from_merged_counts_equal_those_of_the_rows(spark, sf001):
+    """Each step's preparation is the one fitted on its earlier rows alone: columns, medians, weights and vocabularies."""
+    joined = pp.labelled_join(read_table(spark, sf001, PAYMENTS), read_table(spark, sf001, IDENTITY))
+    rows = joined.withColumn("step", F.least(F.lit(2), F.floor(F.col("TransactionDT") / 5_000_000)).cast("int"))
+    merged = pp.earlier_preparations(rows, "step", 3)
+    assert sorted(merged) == [1, 2]
+    for step, preparation in merged.items():
+        earlier = rows.where(F.col("step") < step).drop("step")
+        state = pp.fit_state(earlier, is_train=F.lit(True))
+        assert preparation.stages[0].get_state() == state
+        fitted = Pipeline(stages=pp.tree_stages(state)).fit(earlier)
+        assert preparation.stages[2].labelsArray == fitted.stages[2].labelsArray
+
+
+def test_medians_of_earlier_steps(spark):
+    draw = random.Random(3)
+    rows = [(k, draw.choice([None, float("nan"), draw.gauss(k, 2)]), draw.choice([1, 1, 2, k]), None, float(k) if k > 1 else None)
+            for k in (0, 1, 1, 3) for _ in range(300)]
+    got = earlier_medians(spark.createDataFrame(rows, "k int, moving double, tied long, empty double, late double"),
+                          ["moving", "tied", "empty", "late"], "k", 5)
+    want = {}
+    for step in range(1, 5):
+        for i, name in enumerate(["moving", "tied", "empty", "late"], 1):
+            values = sorted(r[i] for r in rows if r[0] < step and r[i] is not None and r[i] == r[i])
+            if values:
+                want[step, name] = values[(len(values) - 1) // 2]
+    assert got == want
