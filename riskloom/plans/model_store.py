@@ -91,6 +91,15 @@ def fit_scores(spark: SparkSession, path: str) -> dict[tuple[int, int], float]:
     return {(int(point), int(fold)): float(score) for point, fold, score in names}
 
 
+def fingerprint(spark: SparkSession, tables_dir: str, tables: list[str]) -> str:
+    """The library version, the table folder, and each table's size and modification time."""
+    parts = [__version__, tables_dir.rstrip("/")]
+    for name in tables:
+        p, fs = file_system(spark, table_path(tables_dir, name))
+        parts.append(f"{name}:{fs.getContentSummary(p).getLength()}:{fs.getFileStatus(p).getModificationTime()}")
+    return "|".join(parts)
+
+
 _THREAD_LOCKS: dict[str, threading.Lock] = {}
 _THREAD_LOCKS_GUARD = threading.Lock()
 _HELD = threading.local()
@@ -149,20 +158,10 @@ class ModelStore:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
-        key = hashlib.sha1(self._fingerprint().encode()).hexdigest()[:12]
+        key = hashlib.sha1(fingerprint(spark, tables_dir, [PAYMENTS, IDENTITY]).encode()).hexdigest()[:12]
         self.home = f"{work_dir(spark)}/{MODELS}/{key}"
         self._prep: PipelineModel | None = None
 
-    def _fingerprint(self) -> str:
-        """The library version, the table folder, and each training input's size and modification time."""
-        parts = [__version__, self.tables_dir.rstrip("/")]
-        for name in (PAYMENTS, IDENTITY):
-            p, fs = file_system(self.spark, table_path(self.tables_dir, name))
-            status = fs.getFileStatus(p)
-            size = fs.getContentSummary(p).getLength()
-            parts.append(f"{name}:{size}:{status.getModificationTime()}")
-        return "|".join(parts)
-
     # Preparation -----------------------------------------------------------------
 
     @property

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import features as fx
 from riskloom.functions.split import SPLIT, TRAIN, split_label
+from riskloom.functions.sql_text import ident
 from riskloom.operators import evaluation as ev
 from riskloom.operators import preparation as pp
 from riskloom.operators import training as tr
 from riskloom.operators.profiling import class_balance, weight_column
-from riskloom.operators.scoring import compare_scores, holdout_scores
+from riskloom.operators.scoring import compare_scores, holdout_scores, score
 from riskloom.plans.cleaning import KEPT_COLUMNS_SQL, clean_table
 from riskloom.plans.model_store import ModelStore, load_pipeline, spread
 from riskloom.session import METRICS, OUTPUT, run_path, work_dir
@@ -325,6 +326,38 @@ def threshold_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
         share(2 * tp, 2 * tp + fp + fn).alias("FraudF1"), "caught_amount", "missed_amount")
 
 
+def segment_errors(scored: DataFrame, columns: list[str]) -> DataFrame:
+    """Errors in every segment with a fraud: rows that share the values of one or two of ``columns``.
+
+    ``scored`` has ``isFraud``, ``flagged`` and the columns, without nulls. Rows are first
+    counted by their distinct values, and each pair of columns is summed before the shuffle.
+    """
+    fraud, flagged = F.col(LABEL) == 1, F.col("flagged")
+    counts = scored.groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(fraud).alias("fraud"), F.count_if(fraud & ~flagged).alias("missed"),
+        F.count_if(~fraud & flagged).alias("false_alarms"))
+    sums = ["total", "fraud", "missed", "false_alarms"]
+    pairs = ", ".join(f"named_struct('i', {i}, 'value_1', {ident(a)}, 'j', {j}, 'value_2', {ident(b)})"
+                      for i, a in enumerate(columns) for j, b in enumerate(columns[i:], i))
+    segments = counts.selectExpr(*sums, f"inline(array({pairs}))").groupBy("i", "value_1", "j", "value_2").agg(*[F.sum(c).alias(c) for c in sums])
+    overall = scored.agg(F.try_divide(F.count_if(fraud & ~flagged), F.count_if(fraud)).alias("_share"))  # one row
+    name = lambda at: F.array(*map(F.lit, columns))[F.col(at)]
+    return segments.where("fraud > 0").join(F.broadcast(overall)).select(
+        name("i").alias("column_1"), "value_1", name("j").alias("column_2"), "value_2", *sums,
+        (F.col("missed") - F.col("fraud") * F.col("_share")).alias("excess_missed"))
+
+
+def weak_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kinds of payments, by the values of one or two inputs, in which the forest misses more fraud than elsewhere."""
+    store = ModelStore(spark, tables_dir)
+    columns = store.state().categoricals()
+    joined = pp.labelled_join(read_table(spark, tables_dir, PAYMENTS), read_table(spark, tables_dir, IDENTITY))
+    scored = score(store.scoring_pipeline(tr.FOREST), joined.where(split_label(KEY) != TRAIN), [LABEL, *columns])
+    path = run_path(spark, OUTPUT, "weak_segments")
+    scored.select(LABEL, (F.col("Prediction") == 1).alias("flagged"), *columns).write.parquet(path)
+    return segment_errors(spark.read.parquet(path), columns)
+
+
 def shortest_decimal(value: float) -> str:
     """The shortest plain decimal text that reads back to the same double (7400.0 gives '7400')."""
     text = format(Decimal(repr(float(value))), "f")

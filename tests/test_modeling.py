@@ -328,3 +328,31 @@ def test_medians_of_earlier_steps(spark):
             if values:
                 want[step, name] = values[(len(values) - 1) // 2]
     assert got == want
+
+
+def test_weak_segments_against_plain_python(spark):
+    draw = random.Random(1)
+    rows = [(int(draw.random() < 0.3), draw.random() < 0.4, draw.choice("ab"), draw.choice(["x", "y ", "Unknown"])) for _ in range(200)]
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in mj.segment_errors(
+        spark.createDataFrame(rows, "isFraud int, flagged boolean, one string, `odd two` string"), ["one", "odd two"]).collect()}
+    share = sum(f and not hit for f, hit, *_ in rows) / sum(r[0] for r in rows)
+    want = {}
+    names = ["one", "odd two"]
+    for i, j in ((0, 0), (0, 1), (1, 1)):
+        for values in {(r[2 + i], r[2 + j]) for r in rows}:
+            held = [r for r in rows if (r[2 + i], r[2 + j]) == values]
+            fraud, missed = sum(r[0] for r in held), sum(r[0] and not r[1] for r in held)
+            if fraud:
+                want[names[i], values[0], names[j], values[1]] = (
+                    len(held), fraud, missed, sum(not r[0] and r[1] for r in held), pytest.approx(missed - fraud * share))
+    assert got == want
+
+
+def test_weak_segments_add_up_to_the_holdout(spark, sf001):
+    rows = mj.weak_segments(spark, sf001)
+    forest = mj.train_forest(spark, sf001)
+    whole = forest.agg(F.count_if(F.expr("isFraud = 1")), F.count_if(F.expr("isFraud = 1 AND probability <= 0.5"))).first()
+    sums = rows.groupBy("column_1", "column_2").agg(F.sum("fraud"), F.sum("missed"), F.sum("excess_missed")).collect()
+    n = len(ModelStore(spark, sf001).state().categoricals())
+    assert len(sums) == n * (n + 1) // 2
+    assert all(tuple(r)[2:4] == tuple(whole) and abs(r[4]) < 1e-6 for r in sums)
