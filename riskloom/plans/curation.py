@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.features import time_features
 from riskloom.functions.sql_text import ident, string_literal
 from riskloom.operators.cleaning import normalize_columns
-from riskloom.plans.model_store import artifact_lock, fingerprint, is_complete, mark_complete
+from riskloom.plans.model_store import fingerprint, is_complete, mark_complete
+from riskloom.plans.store_lock import artifact_lock
 from riskloom.session import work_dir
 from riskloom.sources.tables import IDENTITY, NEW_IDENTITY, NEW_PAYMENTS, PAYMENTS, read_table
 
@@ -51,7 +52,7 @@ def payment_store(spark: SparkSession, tables_dir: str) -> str:
     """
     tables = [name for pair in SOURCES.values() for name in pair]
     home = f"{work_dir(spark)}/curated/{hashlib.sha1(fingerprint(spark, tables_dir, tables).encode()).hexdigest()[:12]}"
-    with artifact_lock(home):
+    with artifact_lock(spark, home):
         if not is_complete(spark, home):
             for source, (payments, identity) in SOURCES.items():
                 merged = merge_copies(read_table(spark, tables_dir, payments))

@@ -18,18 +18,13 @@ later job reuses it, and an interrupted write is redone rather than read.
 
 from __future__ import annotations
 
-import contextlib
-import fcntl
 import hashlib
-import os
-import threading
 import time
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timedelta, timezone
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel, GBTClassificationModel, LogisticRegressionModel,
@@ -43,6 +38,7 @@ from riskloom.functions.split import SPLIT, TRAIN
 from riskloom.operators import preparation as pp
 from riskloom.operators import training as tr
 from riskloom.operators.scoring import holdout_scores
+from riskloom.plans.store_lock import artifact_lock, create_once
 from riskloom.session import MODELS, file_system, work_dir
 from riskloom.sources.metrics_store import new_run_stamp
 from riskloom.sources.tables import IDENTITY, PAYMENTS, read_table, table_path
@@ -100,45 +96,6 @@ def fingerprint(spark: SparkSession, tables_dir: str, tables: list[str]) -> str:
     return "|".join(parts)
 
 
-_THREAD_LOCKS: dict[str, threading.Lock] = {}
-_THREAD_LOCKS_GUARD = threading.Lock()
-_HELD = threading.local()
-
-
-@contextlib.contextmanager
-def artifact_lock(home: str):
-    """Serialise artifact creation for one table folder across threads, and across processes when local.
-
-    Jobs on the same tables may start together; only one of them fits and
-    writes each artifact, the others wait and then reuse it. Re-entering
-    from the thread that already holds the lock does not lock again.
-    """
-    held = getattr(_HELD, "homes", None)
-    if held is None:
-        held = _HELD.homes = set()
-    if home in held:
-        yield
-        return
-    with _THREAD_LOCKS_GUARD:
-        lock = _THREAD_LOCKS.setdefault(home, threading.Lock())
-    with lock:
-        held.add(home)
-        try:
-            if home.startswith("/") or home.startswith("file:"):
-                path = home[len("file:"):] if home.startswith("file:") else home
-                os.makedirs(os.path.dirname(path), exist_ok=True)
-                with open(f"{path}.lock", "a") as handle:
-                    fcntl.flock(handle, fcntl.LOCK_EX)
-                    try:
-                        yield
-                    finally:
-                        fcntl.flock(handle, fcntl.LOCK_UN)
-            else:
-                yield
-        finally:
-            held.discard(home)
-
-
 def load_pipeline(spark: SparkSession, path: str) -> PipelineModel:
     """Load a saved scoring pipeline; a missing or partial folder fails, naming the path."""
     if not exists(spark, path):
@@ -176,9 +133,10 @@ class ModelStore:
         """The fitted preparation; prepares and writes the train and holdout sets on first use."""
         if self._prep is not None:
             return self._prep
-        with artifact_lock(self.home):
-            if not is_complete(self.spark, self.preparation_path):
-                self._write_preparation()
+        if not is_complete(self.spark, self.preparation_path):
+            with artifact_lock(self.spark, self.home):
+                if not is_complete(self.spark, self.preparation_path):
+                    self._write_preparation()
         self._prep = PipelineModel.load(self.preparation_path)
         return self._prep
 
@@ -223,16 +181,18 @@ class ModelStore:
         is released after fitting.
         """
         self.preparation()
-        with artifact_lock(self.home):
-            self._fit_missing(names)
+        if self._missing(names):
+            with artifact_lock(self.spark, self.home):
+                self._fit_missing(names)
         if tr.TUNED_FOREST in names:
             self.tuning()
         return {n: CLASSIFIER_TYPES[n].load(self.classifier_path(n)) for n in names}
 
+    def _missing(self, names: list[str]) -> list[str]:
+        return [n for n in names if n != tr.TUNED_FOREST and not is_complete(self.spark, self.classifier_path(n))]
+
     def _fit_missing(self, names: list[str]) -> None:
-        missing = [n for n in names
-                   if n != tr.TUNED_FOREST and not is_complete(self.spark, self.classifier_path(n))]
-        for n, model in self.fit(missing):
+        for n, model in self.fit(self._missing(names)):
             model.write().overwrite().save(self.classifier_path(n))
             mark_complete(self.spark, self.classifier_path(n))
 
@@ -261,11 +221,12 @@ class ModelStore:
     def scored_holdout(self, names: list[str]) -> DataFrame:
         """The holdout rows as each named classifier scores them; scored once, then read."""
         paths = {n: f"{self.home}/scored_holdout/{slug(n)}" for n in names}
-        with artifact_lock(self.home):
-            missing = [n for n in names if not is_complete(self.spark, paths[n])]
-            for n, model in self.classifiers(missing).items():
-                holdout_scores(model, self.holdout_set(), _layout(n), n).write.mode("overwrite").parquet(paths[n])
-                mark_complete(self.spark, paths[n])
+        left = lambda: [n for n in names if not is_complete(self.spark, paths[n])]
+        if left():
+            with artifact_lock(self.spark, self.home):
+                for n, model in self.classifiers(left()).items():
+                    holdout_scores(model, self.holdout_set(), _layout(n), n).write.mode("overwrite").parquet(paths[n])
+                    mark_complete(self.spark, paths[n])
         return self.spark.read.parquet(*paths.values())
 
     # Tuning ------------------------------------------------------------------------
@@ -277,9 +238,10 @@ class ModelStore:
     def tuning(self) -> DataFrame:
         """The cross-validated grid (one row per point); fits it and the best forest on first use."""
         self.preparation()
-        with artifact_lock(self.home):
-            if not is_complete(self.spark, self.tuning_path):
-                self._tune()
+        if not is_complete(self.spark, self.tuning_path):
+            with artifact_lock(self.spark, self.home):
+                if not is_complete(self.spark, self.tuning_path):
+                    self._tune()
         return self.spark.read.parquet(f"{self.tuning_path}/grid")
 
     def _tune(self) -> None:
@@ -339,21 +301,14 @@ class ModelStore:
         now = datetime.now(timezone.utc)
         while True:
             run_id, trained_at = new_run_stamp(now)
-            p, fs = file_system(self.spark, f"{self.home}/runs/{run_id}/_RUN")
-            # Distributed stores create a file for one caller only; local folders need the lock.
-            with artifact_lock(f"{self.home}/runs"):
-                try:
-                    fs.create(p, False).close()
-                    return run_id, trained_at
-                except Py4JJavaError:
-                    if not fs.exists(p):
-                        raise
+            if create_once(self.spark, f"{self.home}/runs/{run_id}/_RUN"):
+                return run_id, trained_at
             now += timedelta(seconds=1)
 
     def calibrated_forest(self) -> PipelineModel:
         """The forest's scoring pipeline and, as its last stage, the correction of its probabilities; saved together."""
         path = f"{self.home}/calibrated/{slug(tr.FOREST)}"
-        with artifact_lock(self.home):
+        with artifact_lock(self.spark, self.home):
             if not is_complete(self.spark, path):
                 correction = tr.fit_calibration(self.scored_holdout([tr.FOREST]))
                 pipeline = PipelineModel(stages=[*self.scoring_pipeline(tr.FOREST).stages, correction])
@@ -389,7 +344,7 @@ class ModelStore:
         Only ``deploy`` changes it. Jobs that must repeat their rows name a version.
         """
         if version is None and self.deployed_version() is None:
-            with artifact_lock(self.home):
+            with artifact_lock(self.spark, self.home):
                 if self.deployed_version() is None:
                     self.deploy(tr.FOREST)
         return load_pipeline(self.spark, f"{self.home}/versions/{version or self.deployed_version()}")
