@@ -53,7 +53,9 @@ def prepare_training_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numeric_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    state = ModelStore(spark, tables_dir).state()
+    """The numeric inputs that cleaning leaves; only missing values have to be counted for them."""
+    joined = pp.labelled_join(read_table(spark, tables_dir, PAYMENTS), read_table(spark, tables_dir, IDENTITY))
+    state = pp.PreparationState(clean_table(joined)[0].dtypes)
     types = dict(state.columns) | FEATURE_TYPES
     rows = [(i + 1, c, types[c]) for i, c in enumerate(state.numeric_inputs())]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")

@@ -222,6 +222,11 @@ def test_encoding_reports_match_sql(spark, sf001, duck001, name):
     assert_same_rows(getattr(mj, name)(spark, sf001), duck001, getattr(mj, f"{name.upper()}_SQL"))
 
 
+def test_numeric_inputs_need_no_prepared_rows(spark, sf001, monkeypatch):
+    monkeypatch.setattr(ModelStore, "preparation", lambda self: pytest.fail("all rows were prepared"))
+    assert mj.numeric_features(spark, sf001).count() > len(mj.FEATURE_TYPES)
+
+
 def test_uploads_with_gaps_score_every_line(spark, sf001, tmp_path):
     from riskloom.sources import uploads as up
 
