@@ -168,6 +168,43 @@ def test_forest_tuning_resumes(spark):
     assert found.best_index == 15 and found.model.getNumTrees == found.grid[15]["numTrees"]
 
 
+def test_one_forest_scores_as_its_smaller_forests(spark):
+    import random
+
+    from pyspark.ml.linalg import Vectors
+
+    from riskloom.operators import training as tr
+
+    draw = random.Random(5)
+    points = [[draw.random() for _ in range(4)] for _ in range(600)]
+    rows = [(int(a + b * c + draw.gauss(0, 0.3) > 0.9), 1.0 + (a > 0.5), Vectors.dense(a, b, c, d)) for a, b, c, d in points]
+    train = spark.createDataFrame(rows, ["isFraud", "classWeight", "features"]).coalesce(1).persist()
+    # With all inputs tried at each node, forests of different depth draw the same rows and nothing else.
+    fit = lambda depth: tr.tunable_forest(numTrees=12, maxDepth=depth, featureSubsetStrategy="all").fit(train)
+    deep = fit(8)
+    got = tr.smaller_forests(deep, train, [(12, 8), (12, 3), (1, 8)]).collect()
+    for i, model in enumerate([deep, fit(3), deep.trees[0]]):
+        want = [r[0] for r in model.transform(train).select(vector_to_array("probability")[1]).collect()]
+        assert [r[i + 1] for r in got] == pytest.approx(want), i
+
+
+def test_tuning_fits_once_for_all_sizes(spark, monkeypatch):
+    from pyspark.ml.classification import RandomForestClassifier
+    from pyspark.ml.linalg import Vectors
+
+    from riskloom.operators import training as tr
+
+    monkeypatch.setattr(tr, "GRID_TREES", [2, 3])
+    monkeypatch.setattr(tr, "GRID_DEPTH", [1, 2])
+    fits, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, *given: fits.append(1) or fit(self, *given))
+    rows = [(i % 2, 1.0, i % tr.FOLDS, Vectors.dense(float(i % 2), float(i % 7))) for i in range(60)]
+    known = {(i, k): 0.5 for i in range(16) for k in range(1, tr.FOLDS)}
+    found = tr.tune_forest(spark.createDataFrame(rows, ["isFraud", "classWeight", "fold", "features"]).coalesce(1), known)
+    assert len(found.avg_metrics) == 16 and len(fits) == 4 + 1
+    assert tr.tuning_partitions(4_000, 12) == 1 and tr.tuning_partitions(480_000, 12) == 3 and tr.tuning_partitions(30_000_000, 12) == 151
+
+
 def test_written_csv_keeps_spaces_and_quotes(spark, tmp_path):
     from riskloom.sources.csv_io import read_scored_csv, write_scored_csv
 
