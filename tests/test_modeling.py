@@ -361,3 +361,11 @@ def test_weak_segments_add_up_to_the_holdout(spark, sf001):
     n = len(ModelStore(spark, sf001).state().categoricals())
     assert len(sums) == n * (n + 1) // 2
     assert all(tuple(r)[2:4] == tuple(whole) and abs(r[4]) < 1e-6 for r in sums)
+
+
+def test_forest_keeps_the_node_of_each_row(spark, sf001):
+    train = ModelStore(spark, sf001).train_set("tree")
+    forest = tr.random_forest(3, 4)
+    assert forest.getCacheNodeIds()
+    without = forest.copy().setCacheNodeIds(False).fit(train)
+    assert forest.fit(train).toDebugString.split("\n")[1:] == without.toDebugString.split("\n")[1:]
