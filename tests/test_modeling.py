@@ -15,7 +15,8 @@ from riskloom.plans import modeling as mj
 from riskloom.plans import serving as sj
 from riskloom.plans.model_store import ModelStore, load_pipeline, spread
 from riskloom.plans.exploration import join_identity_report
-from riskloom.sources.tables import IDENTITY, PAYMENTS, read_table
+from riskloom.sources import requests as rq
+from riskloom.sources.tables import IDENTITY, PAYMENTS, REQUESTS, read_table
 
 
 def test_prepared_rows_and_weights(spark, sf001):
@@ -375,3 +376,11 @@ def test_tasks_of_a_fit_stay_small(spark):
     rows = spark.range(10).withColumnRenamed("id", "TransactionID")
     assert spread(rows, 10).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert spread(rows, 100 * tr.MOST_ROWS_PER_TASK).rdd.getNumPartitions() > 100
+
+
+@pytest.mark.parametrize("name", ["align_numerics", "align_categoricals"])
+def test_aligned_records_need_no_model(spark, sf001, monkeypatch, name):
+    for step in ("preparation", "deployed"):
+        monkeypatch.setattr(ModelStore, step, lambda *_: pytest.fail("a model was fitted"))
+    valid = read_table(spark, sf001, REQUESTS).transform(rq.valid_records).count()
+    assert getattr(sj, name)(spark, sf001).count() == valid > 0
