@@ -384,3 +384,8 @@ def test_aligned_records_need_no_model(spark, sf001, monkeypatch, name):
         monkeypatch.setattr(ModelStore, step, lambda *_: pytest.fail("a model was fitted"))
     valid = read_table(spark, sf001, REQUESTS).transform(rq.valid_records).count()
     assert getattr(sj, name)(spark, sf001).count() == valid > 0
+
+
+def test_sample_sorts_only_its_own_identities(spark, sf001):
+    plan = sj.sample_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
