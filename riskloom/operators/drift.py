@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.sql_text import ident, string_literal
+from riskloom.session import work_dir
 
 QUANTILES = 400
 ACCURACY = 2000
@@ -57,8 +58,10 @@ def column_drift(old: DataFrame, new: DataFrame, categorical: list[str], numeric
     cells = [f"named_struct('column_name', {string_literal(c)}, 'bin', CAST(NULL AS INT), 'text', {ident(c)})" for c in categorical]
     cells += [f"named_struct('column_name', {string_literal(c)}, 'bin', CAST(IF({ident(c)} IS NULL, NULL, _bin{i}) AS INT), 'text', CAST(NULL AS STRING))"
               for i, c in enumerate(numeric)]
+    work_dir(rows.sparkSession)
+    # Used three times below, so the counts are kept instead of counting all cells again.
     counts = rows.selectExpr("side", f"inline(array({', '.join(cells)}))").groupBy("column_name", "bin", "text").agg(
-        F.count_if(F.col("side") == "old").alias("old"), F.count_if(F.col("side") == "new").alias("new"))
+        F.count_if(F.col("side") == "old").alias("old"), F.count_if(F.col("side") == "new").alias("new")).checkpoint()
     filled = F.col("bin").isNotNull() | F.col("text").isNotNull()
     totals = counts.groupBy("column_name").agg(
         F.sum("old").alias("rows_old"), F.sum("new").alias("rows_new"),

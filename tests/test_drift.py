@@ -54,3 +54,9 @@ def test_drift_from_an_empty_table(spark):
     got = column_drift(rows.limit(0), rows, ["odd name"], ["moved"]).collect()
     assert len(got) == 2
     assert all(r.drift is None and r.missing_old is None and r.missing_new is not None for r in got)
+
+
+def test_cells_are_counted_once(spark):
+    rows = spark.createDataFrame(table(1, 20, 0.0), SCHEMA)
+    plan = column_drift(rows, rows, ["odd name"], ["same"])._jdf.queryExecution().executedPlan().toString()
+    assert "Generate" not in plan

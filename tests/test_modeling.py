@@ -389,3 +389,10 @@ def test_aligned_records_need_no_model(spark, sf001, monkeypatch, name):
 def test_sample_sorts_only_its_own_identities(spark, sf001):
     plan = sj.sample_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_feature_drift_needs_no_preparation(spark, sf001, monkeypatch):
+    inputs = ModelStore(spark, sf001).state()
+    monkeypatch.setattr(ModelStore, "trained_columns", lambda self: pytest.fail("medians were fitted"))
+    found = {r["column_name"] for r in sj.feature_drift(spark, sf001).collect()}
+    assert found == {*inputs.categoricals(), *inputs.numeric_inputs()}
