@@ -203,6 +203,16 @@ def test_tuning_fits_once_for_all_sizes(spark, monkeypatch):
     found = tr.tune_forest(spark.createDataFrame(rows, ["isFraud", "classWeight", "fold", "features"]).coalesce(1), known)
     assert len(found.avg_metrics) == 16 and len(fits) == 4 + 1
     assert tr.tuning_partitions(4_000, 12) == 1 and tr.tuning_partitions(480_000, 12) == 3 and tr.tuning_partitions(30_000_000, 12) == 151
+    assert tr.tuning_partitions(4_000, 12, 1) == 1 and tr.tuning_partitions(480_000, 12, 1) == 12
+
+
+def test_tuned_forests_on_many_rows_gather_few_nodes_at_once(spark, monkeypatch):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    from riskloom.operators import training as tr
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, train: self.getMaxMemoryInMB())
+    assert tr.fit(tr.TUNED_FOREST, None, 480_000) <= 16 < tr.fit(tr.TUNED_FOREST, None, 4_000)
 
 
 def test_written_csv_keeps_spaces_and_quotes(spark, tmp_path):
