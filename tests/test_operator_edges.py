@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import features as fx
 from riskloom.operators import cleaning as cl
 from riskloom.operators import profiling as prof
+from riskloom.operators.ranking import lower_medians, span_counts
 
 
 def test_time_features(spark):
@@ -58,6 +61,28 @@ def test_sparse_threshold_is_strict(spark):
     assert kept.columns == ["a"] and found.dropped == ["b"]
 
 
+def test_medians_come_from_counts_of_narrow_spans(spark):
+    """Zeros of both signs, infinities, NaN, gaps, tiny and close values; only counts leave the tasks."""
+    draw = random.Random(5)
+    inf, nan = float("inf"), float("nan")
+    rows = [(draw.choice([-0.0, 0.0, -1e-320, None]), draw.choice([-inf, -inf, inf, nan]), draw.gauss(-100, 0.1), draw.randint(-3, 3), None)
+            for _ in range(501)]
+    df = spark.createDataFrame(rows, "zeros double, ends double, close double, whole int, empty double")
+    want = {}
+    for i, name in enumerate(df.columns):
+        values = sorted(r[i] for r in rows if r[i] is not None and r[i] == r[i])
+        if values:
+            want[name] = (values[(len(values) - 1) // 2], len(values))
+    assert {r["column_name"]: (r["median"], r["values"]) for r in lower_medians(df, df.columns).collect()} == want
+    spans = span_counts(df, df.columns).collect()
+    held = {name: [r for r in spans if r["column_index"] == i] for i, name in enumerate(df.columns)}
+    assert {name: sum(r["n"] for r in found) for name, found in held.items() if found} == {name: n for name, (_, n) in want.items()}
+    assert len(held["close"]) < 10
+    for found in held.values():
+        found.sort(key=lambda r: r["span"])
+        assert all(a["low"] <= a["high"] < b["low"] for a, b in zip(found, found[1:]))
+
+
 def test_lower_median_keeps_int_type_and_fails_on_empty(spark):
     df = spark.createDataFrame([(1, 1.0), (2, None), (3, float("nan")), (10, 5.0), (None, 7.0)], "i int, d double")
     medians = cl.fit_medians(df, ["i", "d"])
